@@ -48,7 +48,11 @@ def sessions_from_raw(raw: DataFrame, products: DataFrame, split_seconds: int =
     runs in the scan stage; the clicks are then shuffled once by (user,
     time slice) for sessionization and once by session for the aggregate.
     """
-    clean = click_ops.clean_clicks(raw)
+    return sessions_from_clean(click_ops.clean_clicks(raw), products, split_seconds)
+
+
+def sessions_from_clean(clean: DataFrame, products: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS) -> DataFrame:
+    """Clean clicks and catalog to one row per session, before the contract."""
     enriched = enrich_clicks(clean, products)
     return build_sessions(sessionize(enriched, split_seconds=split_seconds))
 

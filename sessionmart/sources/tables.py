@@ -101,12 +101,14 @@ def upsert(
     return replace_table(spark, merged, path, schema)
 
 
-def null_safe_match(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
+def anti_join_null_safe(rows: DataFrame, existing: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows with no row in ``existing`` equal in ``columns``, nulls comparing equal."""
+    other = existing.select(*[F.col(c).alias(f"_o_{c}") for c in columns])
     cond = None
     for c in columns:
-        term = left[c].eqNullSafe(right[c])
+        term = F.col(c).eqNullSafe(F.col(f"_o_{c}"))
         cond = term if cond is None else cond & term
-    return cond
+    return rows.join(other, cond, "left_anti")
 
 
 def append_new_rows(
@@ -123,7 +125,7 @@ def append_new_rows(
     """
     ensure_table(spark, path, schema)
     existing = read_table(spark, path, schema).select(*compare).distinct()
-    fresh = rows.alias("n").join(existing.alias("o"), null_safe_match(rows, existing, compare), "left_anti")
+    fresh = anti_join_null_safe(rows, existing, compare)
     for name, value in (stamp or {}).items():
         fresh = fresh.withColumn(name, value)
     fresh.select(*schema.fieldNames()).write.mode("append").parquet(path)
