@@ -23,7 +23,7 @@ SESSION_SETTINGS = {
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "sessionmart") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionmart.functions.time import utc_date
-from sessionmart.operators.sessionize import CLICK_ORDER, DEFAULT_SPLIT_SECONDS, _whole_second_gap, number_runs
-from sessionmart.operators.sessions import _session_values, session_contract
+from sessionmart.operators.sessionize import DEFAULT_SPLIT_SECONDS
+from sessionmart.operators.sessions import session_contract, sessions_from_clicks
 from sessionmart.schemas import SESSION_COLUMNS
 
 
@@ -51,13 +51,7 @@ def refresh_changed_days(prior_gold: DataFrame, new_gold_of_changed: DataFrame,
 
 
 def _sessions_per_run(enriched_runs: DataFrame, split_seconds: int) -> DataFrame:
-    numbered = number_runs(
-        enriched_runs, ["user_id", "_run"], "event_time", _whole_second_gap(1800), CLICK_ORDER, split_seconds
-    )
-    with_ids = numbered.withColumn(
-        "session_id", F.concat_ws("-", F.col("user_id"), F.col("_run_num").cast("string"))
-    )
-    sessions = with_ids.groupBy("_run", "session_id", "user_id").agg(*_session_values())
+    sessions = sessions_from_clicks(enriched_runs, split_seconds=split_seconds, keys=("user_id", "_run"))
     return sessions.filter(session_contract())
 
 
@@ -87,7 +81,15 @@ def replay_daily_loads(
     per row and kept when they are real run dates (a list bounded by the
     calendar, not by the data).
     """
-    landed = enriched.withColumn("_landed_date", utc_date(F.col("landed_at")))
+    landed = enriched.select(
+        "user_id",
+        "event_type",
+        "product_id",
+        "event_time",
+        "category",
+        "price",
+        utc_date(F.col("landed_at")).alias("_landed_date"),
+    )
     if retention_days is None:
         user_runs = landed.select("user_id", F.col("_landed_date").alias("_run")).distinct()
         expanded = landed.join(user_runs, "user_id").filter(F.col("_run") >= F.col("_landed_date"))

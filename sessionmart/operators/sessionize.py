@@ -94,6 +94,49 @@ def number_runs(
     )
 
 
+def local_runs(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    gap_exceeded: Callable[[Column, Column], Column],
+    order_cols: Sequence[str],
+    split_seconds: int = DEFAULT_SPLIT_SECONDS,
+) -> DataFrame:
+    """Add ``_slice`` and ``_local_run``: the run number within the row's (keys, time slice).
+
+    ``_local_run`` starts at 0 for the slice's first time and grows at each
+    gap found inside the slice.  Rows of one (keys, slice, _local_run) form a
+    *piece*: a run, or the part of a run that falls in one slice.
+    """
+    t = F.col(time_col)
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    by_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    prev = F.lag(t).over(by_slice)
+    start = F.when(prev.isNull(), F.lit(0)).otherwise(gap_exceeded(t, prev).cast("int"))
+    return (
+        df.withColumn("_slice", F.floor(whole_seconds(t) / F.lit(split_seconds)))
+        .withColumn("_local_start", start)
+        .withColumn("_local_run", F.sum("_local_start").over(by_slice.rowsBetween(Window.unboundedPreceding, 0)))
+        .drop("_local_start")
+    )
+
+
+def stitch_pieces(pieces: DataFrame, keys: Sequence[str], gap_exceeded: Callable[[Column, Column], Column]) -> DataFrame:
+    """Number runs across pieces: add ``_run_num`` to rows of (keys, _slice, _local_run, _first, _last).
+
+    Pieces of one key are ordered by slice and local run; a piece starts a
+    new run when it is the key's first or when ``gap_exceeded`` holds between
+    its first time and the previous piece's last time.  The window runs over
+    pieces, whose number per key is bounded by its runs plus its slices.
+    """
+    by_key = Window.partitionBy(*keys).orderBy("_slice", "_local_run")
+    prev_last = F.lag("_last").over(by_key)
+    starts = F.when(prev_last.isNull(), F.lit(1)).otherwise(gap_exceeded(F.col("_first"), prev_last).cast("int"))
+    return pieces.withColumn("_piece_start", starts).withColumn(
+        "_run_num", F.sum("_piece_start").over(by_key.rowsBetween(Window.unboundedPreceding, 0)).cast("long")
+    ).drop("_piece_start")
+
+
 def _whole_second_gap(gap_seconds: int) -> Callable[[Column, Column], Column]:
     def exceeded(t: Column, prev: Column) -> Column:
         return (whole_seconds(t) - whole_seconds(prev)) > F.lit(gap_seconds)
@@ -113,6 +156,11 @@ def event_gaps(clean: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS) ->
     )
 
 
+def whole_second_gap(gap_seconds: int = DEFAULT_GAP_SECONDS) -> Callable[[Column, Column], Column]:
+    """New session when the whole-second difference exceeds ``gap_seconds``."""
+    return _whole_second_gap(gap_seconds)
+
+
 def sessionize(
     clean: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,

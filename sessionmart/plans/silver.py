@@ -20,6 +20,7 @@ from sessionmart.operators.sessions import (
     enrich_clicks,
     quarantined_sessions,
     run_counts,
+    sessions_from_clicks,
     valid_sessions,
 )
 from sessionmart.operators.marts import session_funnel as funnel_op
@@ -45,16 +46,15 @@ def sessions_from_raw(raw: DataFrame, products: DataFrame, split_seconds: int =
     """Raw clicks and catalog to one row per session, before the contract.
 
     The lookup join comes first so that, when the catalog is broadcast, it
-    runs in the scan stage; the clicks are then shuffled once by (user,
-    time slice) for sessionization and once by session for the aggregate.
+    runs in the scan stage; the clicks are then shuffled once, by (user,
+    time slice), and reduced to session pieces before anything else moves.
     """
     return sessions_from_clean(click_ops.clean_clicks(raw), products, split_seconds)
 
 
 def sessions_from_clean(clean: DataFrame, products: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS) -> DataFrame:
     """Clean clicks and catalog to one row per session, before the contract."""
-    enriched = enrich_clicks(clean, products)
-    return build_sessions(sessionize(enriched, split_seconds=split_seconds))
+    return sessions_from_clicks(enrich_clicks(clean, products), split_seconds=split_seconds)
 
 
 def silver_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
