@@ -69,3 +69,8 @@ def assert_same_rows(df, lake_dir: str, sql: str, ordered: bool = False) -> None
     missing = Counter(expected) - Counter(got)
     extra = Counter(got) - Counter(expected)
     assert not missing and not extra, {"missing": list(missing.items())[:5], "extra": list(extra.items())[:5]}
+
+
+def same_rows(left, right) -> bool:
+    """Two DataFrames hold the same multiset of rows."""
+    return Counter(spark_rows(left)) == Counter(spark_rows(right))
