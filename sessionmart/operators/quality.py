@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def gold_checks() -> dict[str, Column]:
     """Failure conditions of the gold mart's declared checks, by check name.
 

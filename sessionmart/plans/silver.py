@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from sessionmart.operators import clicks as click_ops
 from sessionmart.operators.sessionize import DEFAULT_SPLIT_SECONDS, event_gaps, sessionize
 from sessionmart.operators.sessions import (
-    build_sessions,
     category_session_windows as category_windows_op,
     enrich_clicks,
     quarantined_sessions,

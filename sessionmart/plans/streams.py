@@ -64,7 +64,7 @@ def run_session_stream(
     the checkpoint and only reads files that arrived since.
     """
     flush_dir = f"{folder}/flush"
-    fs, hpath = tables._fs_path(spark, flush_dir)
+    fs, hpath = tables.filesystem(spark, flush_dir)
     fs.mkdirs(hpath)
     messages = stream_ops.read_message_stream(spark, message_folder, file_glob).unionByName(
         stream_ops.read_message_stream(spark, flush_dir)

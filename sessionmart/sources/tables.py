@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fs_path(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -26,7 +27,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -37,7 +38,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = filesystem(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
 
@@ -135,7 +136,7 @@ def append_new_rows(
 @contextlib.contextmanager
 def run_lock(spark: SparkSession, folder: str) -> Iterator[None]:
     """Allow one run at a time on ``folder`` by creating a lock file exclusively."""
-    fs, hpath = _fs_path(spark, f"{folder}/_run.lock")
+    fs, hpath = filesystem(spark, f"{folder}/_run.lock")
     if not fs.createNewFile(hpath):
         raise RuntimeError(f"another run holds {folder}/_run.lock")
     try:

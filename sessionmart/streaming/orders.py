@@ -31,7 +31,7 @@ def read_change_stream(spark: SparkSession, folder: str, file_glob: str = "*", f
 
 
 def _batch_ids(spark: SparkSession, state_root: str) -> list[int]:
-    fs, hpath = tables._fs_path(spark, state_root)
+    fs, hpath = tables.filesystem(spark, state_root)
     if not fs.exists(hpath):
         return []
     ids = []

@@ -8,11 +8,12 @@ import time
 
 import pytest
 
+from sessionmart.config import build_session
+
+# Python-side datetimes (collected rows) are compared on the UTC clock.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from sessionmart.config import build_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

@@ -7,8 +7,6 @@ import json
 import tempfile
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from sessionmart.operators import cdc
 from sessionmart.schemas import CLICK_MESSAGE_SCHEMA, ORDER_CHANGE_SCHEMA, ORDER_SCHEMA
 from sessionmart.sources.catalog import conform_catalog
@@ -87,7 +85,10 @@ def test_late_rows_follow_the_watermark(spark):
     folder = tempfile.mkdtemp(prefix="sessionmart-late-")
     source = f"{folder}/source"
     cat = conform_catalog(builders.catalog(spark))
-    arrive = lambda minute: dt.datetime(2024, 1, 1, 12, minute, tzinfo=dt.timezone.utc)
+
+    def arrive(minute):
+        return dt.datetime(2024, 1, 1, 12, minute, tzinfo=dt.timezone.utc)
+
     runs = [
         [_message(1, "a", "2024-01-01T10:00:00Z", arrive(0)), _message(2, "a", "2024-01-01T10:30:00Z", arrive(0)),
          _message(3, "b", "2024-01-01T12:00:00Z", arrive(0))],
@@ -135,4 +136,3 @@ def test_dedup_keeps_one_per_sequence(spark):
     query.awaitTermination()
     got = sorted(r[0] for r in spark.read.parquet(f"{folder}/sink").select("sequence_number").collect())
     assert got == ["1", "2"]
-    assert F is not None

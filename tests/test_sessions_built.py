@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
-
 from sessionmart.operators import clicks as click_ops
 from sessionmart.operators.marts import daily_revenue
 from sessionmart.operators.sessionize import event_gaps, sessionize
@@ -136,4 +134,3 @@ def test_price_rounding(spark):
 def test_no_python_in_session_plan(spark):
     plan = sessions_from_clicks(_enriched(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
-import os
 import tempfile
 
 import pytest
@@ -132,7 +131,10 @@ def test_late_bridge_repair(spark):
 
 def _landing_rows():
     """Made-up clicks landing over four days, with late arrivals that merge and renumber sessions."""
-    d = lambda day, hour=1: dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc)
+
+    def d(day, hour=1):
+        return dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc)
+
     return [
         ("a", "view", "p1", "2024-01-01T10:00:00Z", d(1)),
         ("a", "purchase", "p1", "2024-01-01T11:00:00Z", d(1)),
@@ -176,4 +178,3 @@ def test_approx_users_accuracy(spark, lake_mid):
     errors = [abs(r["approx_users"] - r["users"]) / r["users"] for r in rows]
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
-    assert os.environ["TEST_DATA_DIR"]
