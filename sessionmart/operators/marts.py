@@ -172,18 +172,27 @@ def reconcile_gold_to_silver(silver: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
-def customer_cohorts(sessions: DataFrame) -> DataFrame:
-    """Weekly cohorts by first-seen week: cohort size, active users, retention and revenue.
+def customer_cohorts(sessions: DataFrame, period: str = "week") -> DataFrame:
+    """Cohorts by first-seen week (or month): cohort size, active users, retention and revenue.
+
+    Weeks start on Monday, UTC; with ``period="month"`` the columns keep
+    their names but count calendar months.
 
     The first-seen week comes from a per-user aggregate joined back on
     user_id; unlike a window over each user, this aggregates partially and
     lets adaptive execution split a hot user in the join.
     """
-    with_week = sessions.withColumn("_week", week_start(utc_date(F.col("session_start"))))
+    if period not in ("week", "month"):
+        raise ValueError("period must be 'week' or 'month'")
+    day = utc_date(F.col("session_start"))
+    with_week = sessions.withColumn("_week", week_start(day) if period == "week" else F.trunc(day, "month"))
     firsts = with_week.groupBy("user_id").agg(F.min("_week").alias("cohort_week"))
-    tagged = with_week.join(firsts, "user_id").withColumn(
-        "weeks_since", (F.datediff(F.col("_week"), F.col("cohort_week")) / 7).cast("int")
+    since = (
+        (F.datediff(F.col("_week"), F.col("cohort_week")) / 7).cast("int")
+        if period == "week"
+        else F.months_between(F.col("_week"), F.col("cohort_week")).cast("int")
     )
+    tagged = with_week.join(firsts, "user_id").withColumn("weeks_since", since)
     sizes = firsts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
     activity = tagged.groupBy("cohort_week", "weeks_since").agg(
         F.count_distinct("user_id").alias("active_users"),

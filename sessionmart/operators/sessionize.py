@@ -161,6 +161,12 @@ def whole_second_gap(gap_seconds: int = DEFAULT_GAP_SECONDS) -> Callable[[Column
     return _whole_second_gap(gap_seconds)
 
 
+def session_starts(gaps: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Flag, on event_gaps rows, a user's first event and any event after more than ``gap_seconds``."""
+    starts = F.col("prev_event_time").isNull() | (F.col("gap_seconds") > F.lit(gap_seconds))
+    return gaps.withColumn("is_new_session", starts.cast("int"))
+
+
 def sessionize(
     clean: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,

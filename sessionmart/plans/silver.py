@@ -24,7 +24,7 @@ from sessionmart.operators.sessions import (
 )
 from sessionmart.operators.marts import session_funnel as funnel_op
 from sessionmart.plans.lake import instant, prepare, run_folder, table
-from sessionmart.schemas import QUARANTINE_SCHEMA, RAW_CLICK_COLUMNS, SESSION_COLUMNS, SESSION_SCHEMA
+from sessionmart.schemas import QUARANTINE_SCHEMA, RAW_CLICK_COLUMNS, SESSION_SCHEMA
 from sessionmart.sources import clicks as clicks_zone
 from sessionmart.sources import tables
 from sessionmart.sources.catalog import conform_catalog
@@ -91,14 +91,7 @@ def run_bronze_to_silver(
         tables.ensure_table(spark, silver_path, SESSION_SCHEMA)
         tables.ensure_table(spark, quarantine_path, QUARANTINE_SCHEMA)
         silver = tables.upsert(spark, valid_sessions(sessions), silver_path, ["session_id"], SESSION_SCHEMA)
-        quarantine = tables.append_new_rows(
-            spark,
-            quarantined_sessions(sessions),
-            quarantine_path,
-            SESSION_COLUMNS,
-            QUARANTINE_SCHEMA,
-            stamp={"quarantined_at": run_at},
-        )
+        quarantine = tables.append_quarantine(spark, quarantined_sessions(sessions), quarantine_path, run_at)
     finally:
         sessions.unpersist()
     counts_df = spark.createDataFrame(

@@ -54,6 +54,11 @@ def retain_bronze(raw: DataFrame, as_of: Column, days: int = 30) -> DataFrame:
     return kept
 
 
+def evolve_schema(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of an older and a newer layout as one table; columns the old layout lacks are null."""
+    return new.unionByName(old, allowMissingColumns=True).select(*new.columns)
+
+
 def read_evolving_clicks(spark: SparkSession, *paths: str) -> DataFrame:
     """Read click tables written in older and newer layouts as one table.
 

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sessionmart.schemas import QUARANTINE_SCHEMA, SESSION_COLUMNS
+
 
 def filesystem(spark: SparkSession, path: str):
     """The Hadoop file system holding ``path``, and the path as a Hadoop path."""
@@ -43,9 +45,12 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Scan a table with its declared schema (no footer inference)."""
-    return spark.read.schema(schema).parquet(path)
+def read_table(
+    spark: SparkSession, path: str, schema: T.StructType, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Scan a table with its declared schema (no footer inference), optionally only ``columns``."""
+    df = spark.read.schema(schema).parquet(path)
+    return df.select(*columns) if columns else df
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -133,6 +138,17 @@ def append_new_rows(
     return read_table(spark, path, schema)
 
 
+def append_quarantine(spark: SparkSession, failed: DataFrame, path: str, at: Column) -> DataFrame:
+    """Append failed sessions stamped ``quarantined_at = at``, skipping sessions already held.
+
+    Sessions are compared on all seven session columns, nulls equal, so a
+    rerun on the same input appends nothing.
+    """
+    return append_new_rows(
+        spark, failed, path, SESSION_COLUMNS, QUARANTINE_SCHEMA, stamp={"quarantined_at": at}
+    )
+
+
 @contextlib.contextmanager
 def run_lock(spark: SparkSession, folder: str) -> Iterator[None]:
     """Allow one run at a time on ``folder`` by creating a lock file exclusively."""

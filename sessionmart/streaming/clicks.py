@@ -66,6 +66,11 @@ def enrich_stream(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     return clean.join(lookup, "product_id", "left").select(*TYPED_COLUMNS, "category", "price")
 
 
+def watermark_clicks(clicks: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Bound event-time disorder: state older than the latest event time minus ``delay`` may be closed."""
+    return clicks.withWatermark("event_time", delay)
+
+
 def stream_sessions(enriched: DataFrame, gap: str = DEFAULT_GAP, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Per user and category session windows behind an event-time watermark.
 
@@ -76,7 +81,7 @@ def stream_sessions(enriched: DataFrame, gap: str = DEFAULT_GAP, delay: str = DE
     keyed = enriched.withColumn("category", F.coalesce(F.col("category"), F.lit("unknown")))
     revenue = F.when(F.col("event_type") == "purchase", F.col("price")).otherwise(F.lit(0).cast("decimal(10,2)"))
     windows = (
-        keyed.withWatermark("event_time", delay)
+        watermark_clicks(keyed, delay)
         .groupBy("user_id", "category", F.session_window("event_time", gap).alias("w"))
         .agg(
             F.count(F.lit(1)).alias("event_count"),
