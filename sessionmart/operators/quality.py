@@ -81,15 +81,10 @@ def freshness_check_row(fresh: DataFrame) -> DataFrame:
 
 
 def gold_violations(candidate: DataFrame, names: list[str], value_columns: list[str]) -> DataFrame:
-    """One row per candidate row and failed check among ``names``."""
+    """One row per candidate row and failed check among ``names``, from one pass over the candidate."""
     checks = gold_checks()
-    parts = [
-        candidate.filter(F.coalesce(checks[name], F.lit(False))).select(
-            F.lit(name).alias("check_name"), "activity_date", "category", *value_columns
-        )
-        for name in names
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    failed = F.array(*[F.when(F.coalesce(checks[name], F.lit(False)), F.lit(name)) for name in names])
+    return (
+        candidate.withColumn("check_name", F.explode(F.array_compact(failed)))
+        .select("check_name", "activity_date", "category", *value_columns)
+    )

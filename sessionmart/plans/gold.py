@@ -108,13 +108,13 @@ def silver_freshness_check(spark: SparkSession, lake_dir: str, as_of: str = DEFA
 
 def gold_quality_report(spark: SparkSession, lake_dir: str, as_of: str = DEFAULT_FRESHNESS_AS_OF) -> DataFrame:
     """Failure counts of the gold checks and the silver freshness check."""
-    silver = silver_plans.silver_rows(spark, lake_dir)
+    silver = silver_plans.silver_table(spark, lake_dir)
     return check_report(marts.daily_revenue(silver), silver, instant(as_of))
 
 
 def publish_gold_if_clean(spark: SparkSession, lake_dir: str, as_of: str = DEFAULT_FRESHNESS_AS_OF) -> DataFrame:
     """Gate a freshly built candidate into a new gold folder; returns the check report."""
-    silver = silver_plans.silver_rows(spark, lake_dir)
+    silver = silver_plans.silver_table(spark, lake_dir)
     path = f"{run_folder(spark, 'gold')}/daily_revenue"
     return publish_if_clean(spark, marts.daily_revenue(silver), silver, path, instant(as_of)).report
 
@@ -141,7 +141,7 @@ def dashboard_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def weighted_kpi_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
-    silver = silver_plans.silver_rows(spark, lake_dir)
+    silver = silver_plans.silver_table(spark, lake_dir)
     return marts.weighted_kpi_totals(marts.daily_revenue(silver), silver)
 
 
@@ -170,12 +170,12 @@ def approx_daily_users(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def reconcile_gold_to_silver(spark: SparkSession, lake_dir: str) -> DataFrame:
-    silver = silver_plans.silver_rows(spark, lake_dir)
+    silver = silver_plans.silver_table(spark, lake_dir)
     return marts.reconcile_gold_to_silver(silver, marts.daily_revenue(silver))
 
 
 def customer_cohorts(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return marts.customer_cohorts(silver_plans.silver_rows(spark, lake_dir))
+    return marts.customer_cohorts(silver_plans.silver_table(spark, lake_dir))
 
 
 def gold_not_null_violations(spark: SparkSession, lake_dir: str) -> DataFrame:

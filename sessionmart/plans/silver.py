@@ -17,12 +17,12 @@ from sessionmart.operators.sessionize import DEFAULT_SPLIT_SECONDS, event_gaps,
 from sessionmart.operators.sessions import (
     category_session_windows as category_windows_op,
     enrich_clicks,
+    funnel_from_clicks,
     quarantined_sessions,
     run_counts,
     sessions_from_clicks,
     valid_sessions,
 )
-from sessionmart.operators.marts import session_funnel as funnel_op
 from sessionmart.plans.lake import instant, prepare, run_folder, table
 from sessionmart.schemas import QUARANTINE_SCHEMA, RAW_CLICK_COLUMNS, SESSION_SCHEMA
 from sessionmart.sources import clicks as clicks_zone
@@ -61,6 +61,17 @@ def silver_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
     return valid_sessions(sessions_from_raw(raw_clicks(spark, lake_dir), catalog(spark, lake_dir)))
 
 
+def silver_table(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The valid sessions written once as a silver table in a fresh run folder, and read back.
+
+    Jobs that read silver more than once use this, so the click-to-session
+    pipeline runs once and later reads scan the compact table.
+    """
+    path = f"{run_folder(spark, 'silver')}/sessions"
+    tables.materialize(silver_rows(spark, lake_dir), path)
+    return tables.read_table(spark, path, SESSION_SCHEMA)
+
+
 @dataclass
 class SilverRun:
     """What one bronze-to-silver run produced."""
@@ -174,7 +185,7 @@ def category_session_windows(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def session_funnel(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Sessions per day reaching view, then cart, then purchase."""
-    return funnel_op(sessionize_clicks(spark, lake_dir))
+    return funnel_from_clicks(click_ops.clean_clicks(raw_clicks(spark, lake_dir)))
 
 
 def dedup_click_events(spark: SparkSession, lake_dir: str) -> DataFrame:

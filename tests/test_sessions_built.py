@@ -134,3 +134,12 @@ def test_price_rounding(spark):
 def test_no_python_in_session_plan(spark):
     plan = sessions_from_clicks(_enriched(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("split", [1, 3600])
+def test_funnel_from_pieces_equals_row_level(spark, split):
+    from sessionmart.operators.marts import session_funnel
+    from sessionmart.operators.sessions import funnel_from_clicks
+
+    clean = click_ops.clean_clicks(builders.raw_clicks(spark, _random_clicks(n=600, seed=11)))
+    assert same_rows(funnel_from_clicks(clean, split_seconds=split), session_funnel(sessionize(clean)))
