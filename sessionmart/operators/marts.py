@@ -154,13 +154,14 @@ def reconcile_gold_to_silver(silver: DataFrame, gold: DataFrame) -> DataFrame:
             F.sum("revenue").cast("decimal(32,2)").alias("silver_revenue"),
         )
     )
-    gold_daily = gold.groupBy("activity_date").agg(
+    gold_daily = gold.groupBy(F.col("activity_date").alias("_gold_date")).agg(
         F.sum("sessions").cast("long").alias("gold_sessions"),
         F.sum("revenue").cast("decimal(32,2)").alias("gold_revenue"),
     )
-    joined = silver_daily.join(gold_daily, "activity_date", "full_outer")
+    # Null-safe, so a null date on both sides is one date, not two.
+    joined = silver_daily.join(gold_daily, F.col("activity_date").eqNullSafe(F.col("_gold_date")), "full_outer")
     return joined.select(
-        "activity_date",
+        F.coalesce("activity_date", "_gold_date").alias("activity_date"),
         F.coalesce("silver_sessions", F.lit(0)).cast("long").alias("silver_sessions"),
         F.coalesce("gold_sessions", F.lit(0)).cast("long").alias("gold_sessions"),
         "silver_revenue",

@@ -44,9 +44,15 @@ def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
     return removed.unionByName(added).select(utc_date(F.col("session_start")).alias("activity_date")).distinct()
 
 
+def on_days(df: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    """Semi- or anti-join ``df`` to a set of days; a null date matches a null day."""
+    other = days.select(F.col("activity_date").alias("_day"))
+    return df.join(other, F.col("activity_date").eqNullSafe(F.col("_day")), how)
+
+
 def refresh_changed_days(prior_gold: DataFrame, new_gold_of_changed: DataFrame, days: DataFrame) -> DataFrame:
     """Prior gold rows of unchanged days, untouched, plus rebuilt rows of the changed days."""
-    kept = prior_gold.join(days, "activity_date", "left_anti")
+    kept = on_days(prior_gold, days, "left_anti")
     return kept.unionByName(new_gold_of_changed.select(*prior_gold.columns))
 
 

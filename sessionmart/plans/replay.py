@@ -72,8 +72,8 @@ def incremental_gold_refresh(spark: SparkSession, lake_dir: str, since: str = DE
     )
     before = tables.read_table(spark, prior_snapshot, SESSION_SCHEMA)
     days = replay_ops.changed_days(before, repaired)
-    changed_sessions = repaired.withColumn("activity_date", utc_date(F.col("session_start"))).join(
-        days, "activity_date", "left_semi"
+    changed_sessions = replay_ops.on_days(
+        repaired.withColumn("activity_date", utc_date(F.col("session_start"))), days, "left_semi"
     ).drop("activity_date")
     refreshed = replay_ops.refresh_changed_days(
         tables.read_table(spark, gold_path, GOLD_SCHEMA), daily_revenue(changed_sessions), days
