@@ -8,6 +8,7 @@ folder under the session's checkpoint folder and return the table read back.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,12 +92,16 @@ def run_bronze_to_silver(
 ) -> SilverRun:
     """The batch job: sessionize, enrich, aggregate, split by contract, upsert and quarantine.
 
-    Sessions are computed once and persisted, because the counts, the upsert
-    and the quarantine all read them.  Silver is upserted by session_id and
+    Sessions are computed once and written to a staging table next to
+    silver, because the counts, the upsert and the quarantine all read
+    them; the written copy cuts the lineage, so a lost executor never sends
+    the job back to the raw clicks.  Silver is upserted by session_id and
     never loses rows; quarantine only gains sessions it does not hold yet,
     so a rerun on the same input changes neither table.
     """
-    sessions = sessions_from_raw(raw, products).persist()
+    staging = f"{silver_path}.__sessions-{uuid.uuid4().hex[:12]}"
+    sessions_from_raw(raw, products).write.mode("overwrite").parquet(staging)
+    sessions = tables.read_table(spark, staging, SESSION_SCHEMA)
     try:
         counts = run_counts(sessions).collect()[0]
         tables.ensure_table(spark, silver_path, SESSION_SCHEMA)
@@ -104,7 +109,7 @@ def run_bronze_to_silver(
         silver = tables.upsert(spark, valid_sessions(sessions), silver_path, ["session_id"], SESSION_SCHEMA)
         quarantine = tables.append_quarantine(spark, quarantined_sessions(sessions), quarantine_path, run_at)
     finally:
-        sessions.unpersist()
+        tables.remove_own_folder(spark, staging)
     counts_df = spark.createDataFrame(
         [(counts["valid_sessions"], counts["quarantined_sessions"])],
         "valid_sessions bigint, quarantined_sessions bigint",
