@@ -143,3 +143,15 @@ def test_funnel_from_pieces_equals_row_level(spark, split):
 
     clean = click_ops.clean_clicks(builders.raw_clicks(spark, _random_clicks(n=600, seed=11)))
     assert same_rows(funnel_from_clicks(clean, split_seconds=split), session_funnel(sessionize(clean)))
+
+
+def test_start_ids_survive_expiry(spark):
+    enriched = _enriched(spark)
+    by_start = sessions_from_clicks(enriched, id_style="start")
+    ordinal = sessions_from_clicks(enriched)
+    assert by_start.count() == ordinal.count()
+    ids = {r["session_id"] for r in by_start.filter("user_id = 'u1'").collect()}
+    assert ids == {"u1-2024-01-01T10:00:00.000000", "u1-2024-01-01T11:00:01.000000"}
+    later = enriched.filter("event_time > '2024-01-01 10:45:00'")
+    kept = {r["session_id"] for r in sessions_from_clicks(later, id_style="start").filter("user_id = 'u1'").collect()}
+    assert kept == {"u1-2024-01-01T11:00:01.000000"}
