@@ -7,16 +7,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall clock for dates, ANSI on (bad text is
-# handled with try_* functions, never by silent casts), adaptive execution for
-# runtime skew splitting and partition coalescing.
+# Runtime settings the jobs rely on: ANSI on (bad text is handled with try_*
+# functions, never by silent casts) and adaptive execution for runtime skew
+# splitting and partition coalescing.  The jobs compute dates and text on the
+# UTC clock whatever the session time zone, so that is left to the caller.
 SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -25,6 +24,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     builder = SparkSession.builder.master(master).appName(app_name)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    # New sessions display timestamps in UTC, the lake's clock.
+    builder = builder.config("spark.sql.session.timeZone", "UTC")
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionmart.functions.time import parse_iso_instant
 from sessionmart.schemas import SESSION_COLUMNS
 
 
@@ -63,7 +64,7 @@ def rollback_commit(history: DataFrame, at: Column, snapshot_id: int, committed_
     for every session that is current now but absent from the target state.
     """
     target = sessions_as_of(history, at)
-    current = sessions_as_of(history, F.lit("9999-12-31 00:00:00").cast("timestamp"))
+    current = sessions_as_of(history, parse_iso_instant(F.lit("9999-12-31T00:00:00Z")))
     gone = current.select("session_id", "user_id").join(target.select("session_id"), "session_id", "left_anti")
     written = target.withColumn("deleted", F.lit(False))
     markers = gone.select(

@@ -121,7 +121,7 @@ def load_days_in_order(
     dates = [r["run_date"] for r in replay_ops.landing_dates(raw).orderBy("run_date").collect()]
     tables.ensure_table(spark, silver_path, SESSION_SCHEMA)
     for day in dates:
-        end = F.lit(day).cast("timestamp") + F.expr("INTERVAL 1 DAY")
+        end = instant(f"{day.isoformat()}T00:00:00Z") + F.expr("INTERVAL 1 DAY")
         window = raw.filter(F.col("landed_at") < end)
         if retention_days is not None:
             window = window.filter(F.col("landed_at") >= end - F.expr(f"INTERVAL {retention_days * 24} HOURS"))
