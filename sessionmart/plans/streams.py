@@ -88,12 +88,19 @@ def finish_session_stream(spark: SparkSession, message_folder: str, file_glob: s
 
 
 def stream_session_windows(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Closed per user and category session windows from the whole click stream."""
+    """Closed per user and category session windows from the whole click stream.
+
+    The whole table is one input, so the end-of-input marker goes in with
+    it: the first batch sees every record (none is late, as no watermark
+    exists yet), and the batch that follows, run because the watermark
+    moved, emits every closed window.
+    """
     prepare(spark)
     folder = run_folder(spark, "stream-sessions")
     catalog = silver_plans.catalog(spark, lake_dir)
+    stream_ops.flush_record(spark).write.mode("append").parquet(f"{folder}/flush")
     run_session_stream(spark, lake_dir, MESSAGES, catalog, folder)
-    return finish_session_stream(spark, lake_dir, MESSAGES, catalog, folder)
+    return spark.read.parquet(f"{folder}/sessions").filter(F.col("user_id") != "flush")
 
 
 def stream_late_click_drops(spark: SparkSession, lake_dir: str) -> DataFrame:
