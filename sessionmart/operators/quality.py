@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionmart.functions.time import utc_date
+
 
 def gold_checks() -> dict[str, Column]:
     """Failure conditions of the gold mart's declared checks, by check name.
@@ -80,6 +82,31 @@ def freshness_check_row(fresh: DataFrame) -> DataFrame:
     )
 
 
+def failure_reason() -> Column:
+    """The first rule of the session contract a session breaks, or null when it passes."""
+    return (
+        F.when(F.col("user_id").isNull(), F.lit("missing_user_id"))
+        .when(F.col("session_id").isNull(), F.lit("missing_session_id"))
+        .when(~(F.col("event_count") > 0), F.lit("no_events"))
+        .when(F.col("revenue").isNull(), F.lit("null_revenue"))
+        .when(F.col("revenue") < 0, F.lit("negative_revenue"))
+    )
+
+
+def quarantine_reasons(sessions: DataFrame) -> DataFrame:
+    """Failed sessions per UTC start date and first failing rule: sessions, users and revenue."""
+    failed = sessions.withColumn("reason", failure_reason()).filter(F.col("reason").isNotNull())
+    return (
+        failed.withColumn("activity_date", utc_date(F.col("session_start")))
+        .groupBy("activity_date", "reason")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_distinct("user_id").alias("users"),
+            F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
+        )
+    )
+
+
 def gold_violations(candidate: DataFrame, names: list[str], value_columns: list[str]) -> DataFrame:
     """One row per candidate row and failed check among ``names``, from one pass over the candidate."""
     checks = gold_checks()

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from sessionmart.operators import clicks as click_ops
+from sessionmart.operators import quality
 from sessionmart.operators.sessionize import DEFAULT_SPLIT_SECONDS, event_gaps, sessionize
 from sessionmart.operators.sessions import (
     category_session_windows as category_windows_op,
@@ -89,6 +90,7 @@ def run_bronze_to_silver(
     silver_path: str,
     quarantine_path: str,
     run_at: Column,
+    dedup: bool = False,
 ) -> SilverRun:
     """The batch job: sessionize, enrich, aggregate, split by contract, upsert and quarantine.
 
@@ -97,8 +99,11 @@ def run_bronze_to_silver(
     them; the written copy cuts the lineage, so a lost executor never sends
     the job back to the raw clicks.  Silver is upserted by session_id and
     never loses rows; quarantine only gains sessions it does not hold yet,
-    so a rerun on the same input changes neither table.
+    so a rerun on the same input changes neither table.  With ``dedup``,
+    redelivered copies of an event (same five event fields) count once.
     """
+    if dedup:
+        raw = click_ops.dedup_events(raw)
     staging = f"{silver_path}.__sessions-{uuid.uuid4().hex[:12]}"
     sessions_from_raw(raw, products).write.mode("overwrite").parquet(staging)
     sessions = tables.read_table(spark, staging, SESSION_SCHEMA)
@@ -183,6 +188,11 @@ def quarantine_failed_sessions(spark: SparkSession, lake_dir: str, run_at: str =
     return _run(spark, lake_dir, run_at).quarantine
 
 
+def quarantine_reasons(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Why sessions were quarantined: failed sessions per day and first failing rule."""
+    return quality.quarantine_reasons(build_sessions_job(spark, lake_dir))
+
+
 def category_session_windows(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Batch per user and category session windows, for comparison with the stream job."""
     return category_windows_op(enrich_clicks_job(spark, lake_dir))

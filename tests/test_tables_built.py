@@ -178,3 +178,15 @@ def test_approx_users_accuracy(spark, lake_mid):
     errors = [abs(r["approx_users"] - r["users"]) / r["users"] for r in rows]
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_optional_dedup_counts_copies_once(spark):
+    folder = _folder()
+    rows = builders.EDGE_CLICKS + builders.EDGE_CLICKS[:3]
+    raw = builders.raw_clicks(spark, rows)
+    cat = conform_catalog(builders.catalog(spark))
+    plain = silver_plans.run_bronze_to_silver(spark, raw, cat, f"{folder}/a", f"{folder}/qa", run_at())
+    once = silver_plans.run_bronze_to_silver(spark, raw, cat, f"{folder}/b", f"{folder}/qb", run_at(), dedup=True)
+    counts = {r["session_id"]: r["event_count"] for r in plain.silver.collect()}
+    deduped = {r["session_id"]: r["event_count"] for r in once.silver.collect()}
+    assert counts["u1-1"] == 4 and deduped["u1-1"] == 2
