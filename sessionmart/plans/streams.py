@@ -84,7 +84,8 @@ def finish_session_stream(spark: SparkSession, message_folder: str, file_glob: s
     # marker's watermark are emitted whatever the trigger's idle behaviour.
     stream_ops.flush_record(spark, "2999-01-02T00:00:00Z").write.mode("append").parquet(f"{folder}/flush")
     run_session_stream(spark, message_folder, file_glob, catalog, folder)
-    return spark.read.parquet(f"{folder}/sessions").filter(F.col("user_id") != "flush")
+    sessions = spark.read.parquet(f"{folder}/sessions")
+    return sessions.filter(~stream_ops.is_marker_window(sessions))
 
 
 def stream_session_windows(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -100,7 +101,8 @@ def stream_session_windows(spark: SparkSession, lake_dir: str) -> DataFrame:
     catalog = silver_plans.catalog(spark, lake_dir)
     stream_ops.flush_record(spark).write.mode("append").parquet(f"{folder}/flush")
     run_session_stream(spark, lake_dir, MESSAGES, catalog, folder)
-    return spark.read.parquet(f"{folder}/sessions").filter(F.col("user_id") != "flush")
+    sessions = spark.read.parquet(f"{folder}/sessions")
+    return sessions.filter(~stream_ops.is_marker_window(sessions))
 
 
 def stream_late_click_drops(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -117,7 +117,18 @@ def write_session_stream(sessions: DataFrame, path: str, checkpoint: str, trigge
     )
 
 
-def flush_record(spark: SparkSession, at: str = "2999-01-01T00:00:00Z") -> DataFrame:
+# User id and time of the end-of-input marker; the NUL character keeps the id
+# apart from any id a client can send.
+MARKER_USER = "\u0000end-of-input"
+MARKER_TIME = "2999-01-01T00:00:00Z"
+
+
+def is_marker_window(sessions: DataFrame) -> Column:
+    """True for a window made by end-of-input markers."""
+    return (F.col("user_id") == F.lit(MARKER_USER)) & (F.col("session_start") >= parse_iso_instant(F.lit(MARKER_TIME)))
+
+
+def flush_record(spark: SparkSession, at: str = MARKER_TIME) -> DataFrame:
     """A far-future end-of-input marker record.
 
     Session windows close only when the watermark passes them, so a finite
@@ -126,13 +137,14 @@ def flush_record(spark: SparkSession, at: str = "2999-01-01T00:00:00Z") -> DataF
     never emitted.
     """
     return spark.createDataFrame(
-        [("flush", "flush", "flush", None)], "sequence_number string, shard_id string, partition_key string, arrival_time timestamp"
+        [("end-of-input", "end-of-input", MARKER_USER, None)],
+        "sequence_number string, shard_id string, partition_key string, arrival_time timestamp",
     ).select(
         "sequence_number",
         "shard_id",
         "partition_key",
-        F.lit(at).try_cast("timestamp").alias("arrival_time"),
-        F.lit('{"user_id": "flush", "event_time": "' + at + '"}').alias("data"),
+        parse_iso_instant(F.lit(at)).alias("arrival_time"),
+        F.to_json(F.struct(F.lit(MARKER_USER).alias("user_id"), F.lit(at).alias("event_time"))).alias("data"),
     )
 
 
