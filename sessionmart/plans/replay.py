@@ -26,19 +26,19 @@ def repair_late_users(
 
     Their sessions are rebuilt from all their clean clicks, whenever those
     landed; every old row of theirs goes, so merged or renumbered sessions
-    leave nothing stale.  Other users' rows are copied unchanged.
+    leave nothing stale.  Only the user buckets holding affected users are
+    read and rewritten; other users' rows are not touched.
     """
     clean = click_ops.clean_clicks(raw)
     users = replay_ops.affected_users(clean, instant(since_text))
     theirs = clean.join(users, "user_id", "left_semi")
     rebuilt = valid_sessions(silver_plans.sessions_from_clean(theirs, products))
-    target = tables.read_table(spark, silver_path, SESSION_SCHEMA)
-    return tables.replace_table(spark, replay_ops.replay_users(target, rebuilt, users), silver_path, SESSION_SCHEMA)
+    return tables.replace_user_rows(spark, rebuilt, users, silver_path, SESSION_SCHEMA)
 
 
 def _silver_copy(spark: SparkSession, lake_dir: str, folder: str) -> str:
     path = f"{folder}/sessions"
-    tables.materialize(history_plans.current_silver(spark, lake_dir), path)
+    tables.write_bucketed(history_plans.current_silver(spark, lake_dir), path, SESSION_SCHEMA)
     return path
 
 
@@ -119,14 +119,14 @@ def load_days_in_order(
     what an operator runs day by day, and the tests hold the two equal.
     """
     dates = [r["run_date"] for r in replay_ops.landing_dates(raw).orderBy("run_date").collect()]
-    tables.ensure_table(spark, silver_path, SESSION_SCHEMA)
+    tables.ensure_bucketed_table(spark, silver_path, SESSION_SCHEMA)
     for day in dates:
         end = instant(f"{day.isoformat()}T00:00:00Z") + F.expr("INTERVAL 1 DAY")
         window = raw.filter(F.col("landed_at") < end)
         if retention_days is not None:
             window = window.filter(F.col("landed_at") >= end - F.expr(f"INTERVAL {retention_days * 24} HOURS"))
         staged = valid_sessions(silver_plans.sessions_from_raw(window, products))
-        tables.upsert(spark, staged, silver_path, ["session_id"], SESSION_SCHEMA)
+        tables.upsert_sessions_by_bucket(spark, staged, silver_path, SESSION_SCHEMA)
     return tables.read_table(spark, silver_path, SESSION_SCHEMA)
 
 
@@ -135,4 +135,4 @@ def upsert_sessions(spark: SparkSession, lake_dir: str) -> DataFrame:
     folder = run_folder(spark, "upsert")
     path = _silver_copy(spark, lake_dir, folder)
     staged = silver_plans.silver_rows(spark, lake_dir)
-    return tables.upsert(spark, staged, path, ["session_id"], SESSION_SCHEMA)
+    return tables.upsert_sessions_by_bucket(spark, staged, path, SESSION_SCHEMA)

@@ -109,9 +109,9 @@ def run_bronze_to_silver(
     sessions = tables.read_table(spark, staging, SESSION_SCHEMA)
     try:
         counts = run_counts(sessions).collect()[0]
-        tables.ensure_table(spark, silver_path, SESSION_SCHEMA)
+        tables.ensure_bucketed_table(spark, silver_path, SESSION_SCHEMA)
         tables.ensure_table(spark, quarantine_path, QUARANTINE_SCHEMA)
-        silver = tables.upsert(spark, valid_sessions(sessions), silver_path, ["session_id"], SESSION_SCHEMA)
+        silver = tables.upsert_sessions_by_bucket(spark, valid_sessions(sessions), silver_path, SESSION_SCHEMA)
         quarantine = tables.append_quarantine(spark, quarantined_sessions(sessions), quarantine_path, run_at)
     finally:
         tables.remove_own_folder(spark, staging)

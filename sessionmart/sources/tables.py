@@ -5,6 +5,11 @@ rewrite goes through a staging folder next to the table: the new content is
 written there first, read back, and only then copied over the table.  The
 final copy is not atomic for concurrent readers; runs are serialised with a
 lock file instead (see ``run_lock``).
+
+Session tables are partitioned by a hash bucket of ``user_id``
+(``user_bucket``), so all sessions of a user sit in one bucket.  An upsert or
+a per-user repair then reads and rewrites only the buckets its users hash
+to (dynamic partition overwrite), not the whole table.
 """
 
 from __future__ import annotations
@@ -48,9 +53,133 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Scan a table with its declared schema (no footer inference), optionally only ``columns``."""
+    """Scan a table with its declared schema (no footer inference), optionally only ``columns``.
+
+    Partition columns of the layout (such as ``user_bucket``) are not part
+    of the declared schema and are left out.
+    """
     df = spark.read.schema(schema).parquet(path)
-    return df.select(*columns) if columns else df
+    return df.select(*(columns or schema.fieldNames()))
+
+
+BUCKET_COLUMN = "user_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(column: str = "user_id", buckets: int = DEFAULT_BUCKETS) -> Column:
+    """The hash bucket of a key column, 0 to ``buckets`` - 1."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
+def _bucketed_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
+
+
+def _read_bucketed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(_bucketed_schema(schema)).parquet(path)
+
+
+def write_bucketed(df: DataFrame, path: str, schema: T.StructType, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace a session table in full, partitioned by the bucket of ``user_id``."""
+    (
+        df.select(*schema.fieldNames())
+        .withColumn(BUCKET_COLUMN, bucket_of("user_id", buckets))
+        .write.mode("overwrite")
+        .partitionBy(BUCKET_COLUMN)
+        .parquet(path)
+    )
+
+
+def ensure_bucketed_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Create an empty bucketed session table unless it already exists."""
+    if not table_exists(spark, path):
+        write_bucketed(spark.createDataFrame([], schema), path, schema)
+
+
+def _present_buckets(spark: SparkSession, path: str) -> set[int]:
+    fs, hpath = filesystem(spark, path)
+    if not fs.exists(hpath):
+        return set()
+    prefix = f"{BUCKET_COLUMN}="
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return {int(n[len(prefix):]) for n in names if n.startswith(prefix)}
+
+
+def _assert_bucketed(spark: SparkSession, path: str) -> None:
+    """Refuse a table whose data files are not laid out in ``user_bucket`` folders."""
+    fs, hpath = filesystem(spark, path)
+    if fs.exists(hpath) and any(s.getPath().getName().endswith(".parquet") for s in fs.listStatus(hpath)):
+        raise ValueError(f"{path} is not partitioned by {BUCKET_COLUMN}; rewrite it with write_bucketed first")
+
+
+def _replace_buckets(
+    spark: SparkSession, merged: DataFrame, path: str, schema: T.StructType, touched: set[int] | None
+) -> DataFrame:
+    """Write ``merged`` (rows of the touched buckets, with ``user_bucket``) over those buckets only.
+
+    Dynamic partition overwrite leaves a bucket alone when no row is written
+    to it, so if a touched bucket ends up empty the table is rebuilt in full
+    from its other buckets and the staged ones.
+    """
+    staging = f"{path}.__staging-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
+    staged = _read_bucketed(spark, staging, schema)
+    emptied = (touched or set()) - _present_buckets(spark, staging)
+    if not emptied:
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(path)
+    else:
+        rebuilt = f"{path}.__rebuilt-{uuid.uuid4().hex[:12]}"
+        others = _read_bucketed(spark, path, schema).filter(~F.col(BUCKET_COLUMN).isin(*sorted(touched)))
+        others.unionByName(staged).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(rebuilt)
+        _read_bucketed(spark, rebuilt, schema).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
+        remove_own_folder(spark, rebuilt)
+    remove_own_folder(spark, staging)
+    return read_table(spark, path, schema)
+
+
+def upsert_sessions_by_bucket(
+    spark: SparkSession, staged: DataFrame, path: str, schema: T.StructType, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Upsert sessions by ``session_id`` into a bucketed table, rewriting only the staged users' buckets.
+
+    A session id belongs to one user (it starts with the user id), so its
+    current row lives in the same bucket as the staged row.  The target is
+    narrowed with a semi-join on the bucket column, which Spark turns into
+    dynamic partition pruning, so untouched buckets are neither read nor
+    written.  Staged input with a repeated session_id is refused.
+    """
+    assert_unique_keys(staged, ["session_id"])
+    ensure_bucketed_table(spark, path, schema)
+    _assert_bucketed(spark, path)
+    incoming = staged.select(*schema.fieldNames()).withColumn(BUCKET_COLUMN, bucket_of("user_id", buckets))
+    target = _read_bucketed(spark, path, schema).join(
+        incoming.select(BUCKET_COLUMN).distinct(), BUCKET_COLUMN, "left_semi"
+    )
+    merged = target.join(incoming.select("session_id"), "session_id", "left_anti").unionByName(incoming)
+    return _replace_buckets(spark, merged, path, schema, None)
+
+
+def replace_user_rows(
+    spark: SparkSession,
+    rows: DataFrame,
+    users: DataFrame,
+    path: str,
+    schema: T.StructType,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Replace every row of ``users`` in a bucketed table by ``rows``; other users keep theirs.
+
+    Only the buckets of ``users`` are read and rewritten.  Their ids are
+    collected to the driver: at most ``buckets`` small integers.
+    """
+    _assert_bucketed(spark, path)
+    touched = {
+        r[0] for r in users.select(bucket_of("user_id", buckets).alias("b")).distinct().collect()
+    }
+    target = _read_bucketed(spark, path, schema).filter(F.col(BUCKET_COLUMN).isin(*sorted(touched)))
+    kept = target.join(users.select("user_id"), "user_id", "left_anti")
+    fresh = rows.select(*schema.fieldNames()).withColumn(BUCKET_COLUMN, bucket_of("user_id", buckets))
+    return _replace_buckets(spark, kept.unionByName(fresh), path, schema, touched)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:

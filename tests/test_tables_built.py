@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 import tempfile
 
@@ -96,6 +97,32 @@ def test_gate_never_publishes_a_failing_first_candidate(spark):
     assert not tables.table_exists(spark, f"{folder}/gold")
 
 
+def test_bucketed_writes_touch_only_their_buckets(spark):
+    path = f"{_folder()}/silver"
+    ts = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    users = [f"u{i}" for i in range(40)]
+    rows = [(f"{u}-1", u, "x", 1, Decimal("1.00"), ts, ts) for u in users]
+    tables.write_bucketed(spark.createDataFrame(rows, SESSION_SCHEMA), path, SESSION_SCHEMA)
+    before = {p: os.path.getmtime(os.path.join(path, p)) for p in os.listdir(path) if p.startswith("user_bucket=")}
+    staged = spark.createDataFrame([("u3-1", "u3", "y", 2, Decimal("2.00"), ts, ts)], SESSION_SCHEMA)
+    after_upsert = tables.upsert_sessions_by_bucket(spark, staged, path, SESSION_SCHEMA)
+    assert after_upsert.count() == 40
+    assert after_upsert.filter("session_id = 'u3-1'").collect()[0]["category"] == "y"
+    changed = [p for p, t in before.items() if os.path.getmtime(os.path.join(path, p)) != t]
+    assert len(changed) == 1
+    # Removing every session of the users of one bucket empties it; the table stays right.
+    target_bucket = changed[0]
+    gone = spark.createDataFrame([], SESSION_SCHEMA)
+    ids = [r["user_id"] for r in spark.read.parquet(os.path.join(path, target_bucket)).select("user_id").collect()]
+    bucket_users = spark.createDataFrame([(u,) for u in ids], "user_id string")
+    replaced = tables.replace_user_rows(spark, gone, bucket_users, path, SESSION_SCHEMA)
+    assert replaced.count() == 40 - bucket_users.count()
+    with pytest.raises(ValueError):
+        plain = f"{_folder()}/plain"
+        spark.createDataFrame(rows, SESSION_SCHEMA).write.parquet(plain)
+        tables.upsert_sessions_by_bucket(spark, staged, plain, SESSION_SCHEMA)
+
+
 def test_lock_allows_one_run(spark):
     folder = _folder()
     with tables.run_lock(spark, folder):
@@ -117,7 +144,7 @@ def test_late_bridge_repair(spark):
     everything = first.unionByName(late)
 
     plain = f"{_folder()}/silver"
-    tables.materialize(tables.read_table(spark, f"{folder}/silver", SESSION_SCHEMA), plain)
+    tables.write_bucketed(tables.read_table(spark, f"{folder}/silver", SESSION_SCHEMA), plain, SESSION_SCHEMA)
     upserted = silver_plans.run_bronze_to_silver(spark, everything, cat, plain, f"{folder}/q2", run_at()).silver
     assert str(upserted.agg(F.sum("revenue")).collect()[0][0]) == "71.00"
 
