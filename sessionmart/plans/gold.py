@@ -73,18 +73,25 @@ def refresh_lake(
     folder: str,
     run_at: Column,
     as_of: Column,
+    since: Column | None = None,
 ) -> DataFrame:
     """One scheduled refresh: bronze to silver, quarantine, then gated gold; returns published gold.
 
     Holds a lock on ``folder`` so only one run proceeds at a time.  Every
     step is idempotent, so a rerun on unchanged input changes nothing; a run
-    failing part way leaves the previous gold published.
+    failing part way leaves the previous gold published.  With ``since``
+    (the previous run's landing high-water mark) only users with clicks
+    landed after it are rebuilt; without it every user is.
     """
     gold_path = f"{folder}/gold/daily_revenue"
+    silver_path, quarantine_path = f"{folder}/silver/sessions", f"{folder}/silver/quarantine_sessions"
     with tables.run_lock(spark, folder):
-        run = silver_plans.run_bronze_to_silver(
-            spark, raw, products, f"{folder}/silver/sessions", f"{folder}/silver/quarantine_sessions", run_at
-        )
+        if since is None:
+            run = silver_plans.run_bronze_to_silver(spark, raw, products, silver_path, quarantine_path, run_at)
+        else:
+            run = silver_plans.run_silver_increment(
+                spark, raw, products, silver_path, quarantine_path, run_at, since
+            )
         publish_if_clean(spark, marts.daily_revenue(run.silver), run.silver, gold_path, as_of)
     return tables.read_table(spark, gold_path, GOLD_SCHEMA) if tables.table_exists(spark, gold_path) else (
         spark.createDataFrame([], GOLD_SCHEMA)

@@ -12,6 +12,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionmart.operators import clicks as click_ops
 from sessionmart.operators import quality
@@ -122,6 +123,49 @@ def run_bronze_to_silver(
     return SilverRun(silver, quarantine, counts_df)
 
 
+def run_silver_increment(
+    spark: SparkSession,
+    raw: DataFrame,
+    products: DataFrame,
+    silver_path: str,
+    quarantine_path: str,
+    run_at: Column,
+    since: Column,
+) -> SilverRun:
+    """The incremental batch job: rebuild only users with clean clicks landed after ``since``.
+
+    Session ids are ordinals over a user's whole history, so a changed user
+    is rebuilt from all of their clicks and every silver row of theirs is
+    replaced (only their user buckets are rewritten); failed sessions of
+    those users go to quarantine as in the full job.  Other users are not
+    read past the key scan that finds the changed users.
+    """
+    clean = click_ops.clean_clicks(raw)
+    users = clean.filter(F.col("landed_at") > since).select("user_id").distinct()
+    staging = f"{silver_path}.__sessions-{uuid.uuid4().hex[:12]}"
+    users_path = f"{staging}-users"
+    users.write.mode("overwrite").parquet(users_path)
+    changed_users = spark.read.schema("user_id string").parquet(users_path)
+    sessions_from_clean(clean.join(changed_users, "user_id", "left_semi"), products).write.mode("overwrite").parquet(
+        staging
+    )
+    sessions = tables.read_table(spark, staging, SESSION_SCHEMA)
+    try:
+        counts = run_counts(sessions).collect()[0]
+        tables.ensure_bucketed_table(spark, silver_path, SESSION_SCHEMA)
+        tables.ensure_table(spark, quarantine_path, QUARANTINE_SCHEMA)
+        silver = tables.replace_user_rows(spark, valid_sessions(sessions), changed_users, silver_path, SESSION_SCHEMA)
+        quarantine = tables.append_quarantine(spark, quarantined_sessions(sessions), quarantine_path, run_at)
+    finally:
+        tables.remove_own_folder(spark, staging)
+        tables.remove_own_folder(spark, users_path)
+    counts_df = spark.createDataFrame(
+        [(counts["valid_sessions"], counts["quarantined_sessions"])],
+        "valid_sessions bigint, quarantined_sessions bigint",
+    )
+    return SilverRun(silver, quarantine, counts_df)
+
+
 def _run(spark: SparkSession, lake_dir: str, run_at: str = DEFAULT_RUN_AT) -> SilverRun:
     folder = run_folder(spark, "silver")
     return run_bronze_to_silver(

@@ -79,9 +79,9 @@ def _random_clicks(n_users=6, n=400, seed=7):
 @pytest.mark.parametrize("split", [1, 60, 1800, 3600, 86400])
 def test_slices_do_not_change_results(spark, split):
     enriched = _enriched(spark, _random_clicks())
-    reference = build_sessions(sessionize(enriched, split_seconds=10**9))
-    assert same_rows(sessions_from_clicks(enriched, split_seconds=split), reference)
-    assert same_rows(build_sessions(sessionize(enriched, split_seconds=split)), reference)
+    whole_user = build_sessions(sessionize(enriched, split_seconds=10**9))
+    assert same_rows(sessions_from_clicks(enriched, split_seconds=split), whole_user)
+    assert same_rows(build_sessions(sessionize(enriched, split_seconds=split)), whole_user)
     assert same_rows(event_gaps(enriched, split_seconds=split), event_gaps(enriched, split_seconds=10**9))
     assert same_rows(
         category_session_windows(enriched, split_seconds=split), category_session_windows(enriched, split_seconds=10**9)

@@ -217,3 +217,22 @@ def test_optional_dedup_counts_copies_once(spark):
     counts = {r["session_id"]: r["event_count"] for r in plain.silver.collect()}
     deduped = {r["session_id"]: r["event_count"] for r in once.silver.collect()}
     assert counts["u1-1"] == 4 and deduped["u1-1"] == 2
+
+
+def test_incremental_refresh_equals_full_rebuild(spark):
+    cat = conform_catalog(builders.catalog(spark))
+    rows = _landing_rows()
+    day2_end = dt.datetime(2024, 1, 2, 23, 59, tzinfo=dt.timezone.utc)
+    early = builders.raw_clicks(spark, [r for r in rows if r[4] <= day2_end])
+    everything = builders.raw_clicks(spark, rows)
+    folder = _folder()
+    as_of = parse_iso_instant(F.lit("2024-01-02T06:00:00Z"))
+    gold_plans.refresh_lake(spark, early, cat, folder, run_at(), as_of)
+    since = parse_iso_instant(F.lit("2024-01-03T00:00:00Z"))
+    for _ in range(2):
+        gold_plans.refresh_lake(spark, everything, cat, folder, run_at(), as_of, since=since)
+    silver = tables.read_table(spark, f"{folder}/silver/sessions", SESSION_SCHEMA)
+    full = valid_sessions(silver_plans.sessions_from_raw(everything, cat))
+    assert same_rows(silver, full)
+    quarantine = tables.read_table(spark, f"{folder}/silver/quarantine_sessions", tables.QUARANTINE_SCHEMA)
+    assert quarantine.count() == quarantine.dropDuplicates(["session_id", "revenue", "event_count"]).count()
