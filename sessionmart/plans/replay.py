@@ -29,11 +29,8 @@ def repair_late_users(
     leave nothing stale.  Only the user buckets holding affected users are
     read and rewritten; other users' rows are not touched.
     """
-    clean = click_ops.clean_clicks(raw)
-    users = replay_ops.affected_users(clean, instant(since_text))
-    theirs = clean.join(users, "user_id", "left_semi")
-    rebuilt = valid_sessions(silver_plans.sessions_from_clean(theirs, products))
-    return tables.replace_user_rows(spark, rebuilt, users, silver_path, SESSION_SCHEMA)
+    since = instant(since_text)
+    return silver_plans.run_silver_increment(spark, raw, products, silver_path, None, since, since).silver
 
 
 def _silver_copy(spark: SparkSession, lake_dir: str, folder: str) -> str:

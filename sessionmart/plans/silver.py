@@ -128,7 +128,7 @@ def run_silver_increment(
     raw: DataFrame,
     products: DataFrame,
     silver_path: str,
-    quarantine_path: str,
+    quarantine_path: str | None,
     run_at: Column,
     since: Column,
 ) -> SilverRun:
@@ -137,8 +137,10 @@ def run_silver_increment(
     Session ids are ordinals over a user's whole history, so a changed user
     is rebuilt from all of their clicks and every silver row of theirs is
     replaced (only their user buckets are rewritten); failed sessions of
-    those users go to quarantine as in the full job.  Other users are not
-    read past the key scan that finds the changed users.
+    those users go to quarantine as in the full job (skipped when
+    ``quarantine_path`` is None).  The changed users are written once to a
+    small staging table, so the raw clicks are scanned once to find them and
+    once to gather their clicks.
     """
     clean = click_ops.clean_clicks(raw)
     users = clean.filter(F.col("landed_at") > since).select("user_id").distinct()
@@ -153,9 +155,11 @@ def run_silver_increment(
     try:
         counts = run_counts(sessions).collect()[0]
         tables.ensure_bucketed_table(spark, silver_path, SESSION_SCHEMA)
-        tables.ensure_table(spark, quarantine_path, QUARANTINE_SCHEMA)
         silver = tables.replace_user_rows(spark, valid_sessions(sessions), changed_users, silver_path, SESSION_SCHEMA)
-        quarantine = tables.append_quarantine(spark, quarantined_sessions(sessions), quarantine_path, run_at)
+        quarantine = None
+        if quarantine_path is not None:
+            tables.ensure_table(spark, quarantine_path, QUARANTINE_SCHEMA)
+            quarantine = tables.append_quarantine(spark, quarantined_sessions(sessions), quarantine_path, run_at)
     finally:
         tables.remove_own_folder(spark, staging)
         tables.remove_own_folder(spark, users_path)
