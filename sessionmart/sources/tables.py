@@ -79,11 +79,19 @@ def _read_bucketed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(_bucketed_schema(schema)).parquet(path)
 
 
+def _rebalanced(df: DataFrame) -> DataFrame:
+    """Group rows by bucket before a partitioned write, so each bucket gets few files.
+
+    The rebalance hint lets adaptive execution coalesce small partitions and
+    split a skewed bucket (one holding a hot user) across several tasks.
+    """
+    return df.hint("rebalance", BUCKET_COLUMN)
+
+
 def write_bucketed(df: DataFrame, path: str, schema: T.StructType, buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace a session table in full, partitioned by the bucket of ``user_id``."""
     (
-        df.select(*schema.fieldNames())
-        .withColumn(BUCKET_COLUMN, bucket_of("user_id", buckets))
+        _rebalanced(df.select(*schema.fieldNames()).withColumn(BUCKET_COLUMN, bucket_of("user_id", buckets)))
         .write.mode("overwrite")
         .partitionBy(BUCKET_COLUMN)
         .parquet(path)
@@ -122,7 +130,7 @@ def _replace_buckets(
     from its other buckets and the staged ones.
     """
     staging = f"{path}.__staging-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
+    _rebalanced(merged).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
     staged = _read_bucketed(spark, staging, schema)
     emptied = (touched or set()) - _present_buckets(spark, staging)
     if not emptied:
