@@ -23,11 +23,15 @@ def read_clicks(spark: SparkSession, path: str, schema: T.StructType = RAW_CLICK
 def land_bronze(raw: DataFrame, path: str, records_per_file: int = 1_000_000) -> None:
     """Append raw clicks as gzip JSON lines under ``ingest_date=YYYY-MM-DD`` folders.
 
-    Append mode never touches files already landed; capping records per file
-    keeps files splittable across tasks (gzip itself does not split).
+    Append mode never touches files already landed.  Rows are rebalanced by
+    landing date first, so each date gets few, full files (adaptive
+    execution splits a date with unusual volume), and capping records per
+    file keeps the files small enough to spread over tasks when read back,
+    as gzip itself does not split.
     """
     (
         raw.withColumn("ingest_date", utc_date(F.col("landed_at")))
+        .hint("rebalance", "ingest_date")
         .write.mode("append")
         .partitionBy("ingest_date")
         .option("compression", "gzip")
