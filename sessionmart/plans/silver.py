@@ -236,6 +236,11 @@ def quarantine_failed_sessions(spark: SparkSession, lake_dir: str, run_at: str =
     return _run(spark, lake_dir, run_at).quarantine
 
 
+def session_funnel_by_category(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Sessions per day and session category reaching view, then cart, then purchase."""
+    return funnel_from_clicks(enrich_clicks_job(spark, lake_dir), by_category=True)
+
+
 def quarantine_reasons(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Why sessions were quarantined: failed sessions per day and first failing rule."""
     return quality.quarantine_reasons(build_sessions_job(spark, lake_dir))
