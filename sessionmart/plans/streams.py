@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionmart.operators.sessions import valid_sessions
+from sessionmart.operators.sessions import category_session_windows, valid_sessions
 from sessionmart.plans import silver as silver_plans
 from sessionmart.plans.history import shop_orders
 from sessionmart.plans.lake import prepare, run_folder
@@ -105,6 +105,39 @@ def stream_session_windows(spark: SparkSession, lake_dir: str) -> DataFrame:
     return sessions.filter(~stream_ops.is_marker_window(sessions))
 
 
+def compare_windows(stream: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per (session_id, category) window from either side: present in each, and whether the values agree."""
+    cols = ["user_id", "event_count", "revenue", "session_start", "session_end"]
+    s = stream.select("session_id", "category", *[F.col(c).alias(f"stream_{c}") for c in cols])
+    b = batch.select("session_id", "category", *[F.col(c).alias(f"batch_{c}") for c in cols])
+    s = s.withColumn("_in_stream", F.lit(True))
+    b = b.withColumn("_in_batch", F.lit(True))
+    joined = s.join(b, ["session_id", "category"], "full_outer")
+    agree = None
+    for c in cols:
+        term = F.col(f"stream_{c}").eqNullSafe(F.col(f"batch_{c}"))
+        agree = term if agree is None else agree & term
+    return joined.select(
+        "session_id",
+        "category",
+        F.coalesce("_in_stream", F.lit(False)).alias("in_stream"),
+        F.coalesce("_in_batch", F.lit(False)).alias("in_batch"),
+        F.coalesce("stream_event_count", F.lit(0)).cast("long").alias("stream_events"),
+        F.coalesce("batch_event_count", F.lit(0)).cast("long").alias("batch_events"),
+        (F.coalesce("_in_stream", F.lit(False)) & F.coalesce("_in_batch", F.lit(False)) & agree).alias("matches"),
+    )
+
+
+def stream_windows_vs_batch(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Session windows of the stream job beside the batch windows over the same clean streamed clicks."""
+    prepare(spark)
+    messages = spark.read.parquet(f"{lake_dir.rstrip('/')}/{MESSAGES}")
+    enriched = stream_ops.enrich_stream(
+        stream_ops.clean_stream(stream_ops.type_click_records(messages)), silver_plans.catalog(spark, lake_dir)
+    )
+    return compare_windows(stream_session_windows(spark, lake_dir), category_session_windows(enriched))
+
+
 def stream_late_click_drops(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Clean streamed clicks the session stream would discard behind its watermark (arrival order, 60 s batches)."""
     prepare(spark)

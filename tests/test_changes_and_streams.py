@@ -136,3 +136,10 @@ def test_dedup_keeps_one_per_sequence(spark):
     query.awaitTermination()
     got = sorted(r[0] for r in spark.read.parquet(f"{folder}/sink").select("sequence_number").collect())
     assert got == ["1", "2"]
+
+
+def test_stream_and_batch_windows_agree(spark, lake_small):
+    compared = stream_plans.stream_windows_vs_batch(spark, lake_small)
+    rows = compared.collect()
+    assert rows and all(r["matches"] for r in rows)
+    assert {r["session_id"] for r in rows} == {r["session_id"] for r in rows if r["in_stream"] and r["in_batch"]}
