@@ -15,6 +15,8 @@ size; the tests check that against a whole-user window.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,8 +50,12 @@ def number_runs(
     t = F.col(time_col)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     by_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    # Keys and slice are never null here (the join below would drop such
+    # rows anyway); saying so up front keeps both uses of ``local`` identical,
+    # so Spark shuffles the rows once and reuses that exchange for both.
     local = (
         df.withColumn("_slice", F.floor(whole_seconds(t) / F.lit(split_seconds)))
+        .filter(reduce(and_, [F.col(c).isNotNull() for c in [*keys, "_slice"]]))
         .withColumn("_prev_local", F.lag(t).over(by_slice))
         .withColumn(
             "_local_start",
