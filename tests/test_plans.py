@@ -37,3 +37,21 @@ def test_scans_read_only_needed_columns(spark, lake_small):
     unmatched = _plan(silver.unmatched_product_events(spark, lake_small))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", unmatched)
     assert all("referrer" not in s and "url" not in s for s in schemas), schemas
+
+
+def _click_shuffles(plan: str) -> int:
+    """Shuffles keyed by time slice: the ones that move click rows."""
+    return sum("_slice" in s for s in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan))
+
+
+def test_session_jobs_move_clicks_once(spark, lake_small):
+    for job in (silver.session_funnel, silver.category_session_windows):
+        assert _click_shuffles(_plan(job(spark, lake_small))) == 1, job.__name__
+
+
+def test_row_level_numbering_reuses_its_click_shuffle(spark, lake_small):
+    df = silver.sessionize_clicks(spark, lake_small)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    assert final.count("FileScan parquet") == 1
