@@ -44,19 +44,23 @@ def catalog(spark: SparkSession, lake_dir: str) -> DataFrame:
     return conform_catalog(table(spark, lake_dir, "product_catalog").select("product_id", "category", "price"))
 
 
-def sessions_from_raw(raw: DataFrame, products: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS) -> DataFrame:
+def sessions_from_raw(
+    raw: DataFrame, products: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS, id_style: str = "ordinal"
+) -> DataFrame:
     """Raw clicks and catalog to one row per session, before the contract.
 
     The lookup join comes first so that, when the catalog is broadcast, it
     runs in the scan stage; the clicks are then shuffled once, by (user,
     time slice), and reduced to session pieces before anything else moves.
     """
-    return sessions_from_clean(click_ops.clean_clicks(raw), products, split_seconds)
+    return sessions_from_clean(click_ops.clean_clicks(raw), products, split_seconds, id_style)
 
 
-def sessions_from_clean(clean: DataFrame, products: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS) -> DataFrame:
+def sessions_from_clean(
+    clean: DataFrame, products: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS, id_style: str = "ordinal"
+) -> DataFrame:
     """Clean clicks and catalog to one row per session, before the contract."""
-    return sessions_from_clicks(enrich_clicks(clean, products), split_seconds=split_seconds)
+    return sessions_from_clicks(enrich_clicks(clean, products), split_seconds=split_seconds, id_style=id_style)
 
 
 def silver_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -92,6 +96,7 @@ def run_bronze_to_silver(
     quarantine_path: str,
     run_at: Column,
     dedup: bool = False,
+    id_style: str = "ordinal",
 ) -> SilverRun:
     """The batch job: sessionize, enrich, aggregate, split by contract, upsert and quarantine.
 
@@ -102,11 +107,13 @@ def run_bronze_to_silver(
     never loses rows; quarantine only gains sessions it does not hold yet,
     so a rerun on the same input changes neither table.  With ``dedup``,
     redelivered copies of an event (same five event fields) count once.
+    ``id_style="start"`` names sessions by their start instant instead of
+    an ordinal, so ids stay stable when raw retention expires older clicks.
     """
     if dedup:
         raw = click_ops.dedup_events(raw)
     staging = f"{silver_path}.__sessions-{uuid.uuid4().hex[:12]}"
-    sessions_from_raw(raw, products).write.mode("overwrite").parquet(staging)
+    sessions_from_raw(raw, products, id_style=id_style).write.mode("overwrite").parquet(staging)
     sessions = tables.read_table(spark, staging, SESSION_SCHEMA)
     try:
         counts = run_counts(sessions).collect()[0]

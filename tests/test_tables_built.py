@@ -236,3 +236,25 @@ def test_incremental_refresh_equals_full_rebuild(spark):
     assert same_rows(silver, full)
     quarantine = tables.read_table(spark, f"{folder}/silver/quarantine_sessions", tables.QUARANTINE_SCHEMA)
     assert quarantine.count() == quarantine.dropDuplicates(["session_id", "revenue", "event_count"]).count()
+
+
+def test_start_ids_keep_history_under_retention(spark):
+    folder = _folder()
+    cat = conform_catalog(builders.catalog(spark))
+    rows = _landing_rows()
+    full = builders.raw_clicks(spark, rows)
+    first = silver_plans.run_bronze_to_silver(
+        spark, full, cat, f"{folder}/s", f"{folder}/q", run_at(), id_style="start"
+    ).silver
+    starts = {r["session_id"]: r["session_start"] for r in first.collect()}
+    kept = set(starts)
+    retained = builders.raw_clicks(spark, [r for r in rows if r[4].day >= 2])
+    second = silver_plans.run_bronze_to_silver(
+        spark, retained, cat, f"{folder}/s", f"{folder}/q", run_at(), id_style="start"
+    ).silver
+    after = {r["session_id"]: r["session_start"] for r in second.collect()}
+    assert kept <= set(after)
+    # An id always names the same session start, so no row is overwritten
+    # by a different session (ordinal ids would renumber user a here).
+    assert all(after[sid] == start for sid, start in starts.items())
+    assert all("-2024-" in sid for sid in kept)
