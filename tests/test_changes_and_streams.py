@@ -143,3 +143,14 @@ def test_stream_and_batch_windows_agree(spark, lake_small):
     rows = compared.collect()
     assert rows and all(r["matches"] for r in rows)
     assert {r["session_id"] for r in rows} == {r["session_id"] for r in rows if r["in_stream"] and r["in_batch"]}
+
+
+def test_landing_stream_restart_lands_nothing_twice(spark, lake_small):
+    folder = tempfile.mkdtemp(prefix="sessionmart-landing-")
+    for _ in range(2):
+        messages = stream_ops.read_message_stream(spark, lake_small, "click_messages.parquet")
+        query = stream_ops.land_stream(messages, f"{folder}/bronze", f"{folder}/error", f"{folder}/ckpt", trigger=None)
+        query.awaitTermination()
+    landed = stream_ops.read_landed_records(spark, f"{folder}/bronze").count()
+    errors = stream_ops.read_landed_records(spark, f"{folder}/error").count()
+    assert landed + errors == spark.read.parquet(f"{lake_small}/click_messages.parquet").count()
