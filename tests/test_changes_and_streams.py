@@ -154,3 +154,18 @@ def test_landing_stream_restart_lands_nothing_twice(spark, lake_small):
     landed = stream_ops.read_landed_records(spark, f"{folder}/bronze").count()
     errors = stream_ops.read_landed_records(spark, f"{folder}/error").count()
     assert landed + errors == spark.read.parquet(f"{lake_small}/click_messages.parquet").count()
+
+
+def test_dedup_catches_redelivery_in_a_later_batch(spark):
+    folder = tempfile.mkdtemp(prefix="sessionmart-redelivery-")
+    now = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+    first = [_message(i, "a", "2024-01-01T10:00:00Z", now + dt.timedelta(seconds=i)) for i in (1, 2, 3)]
+    # The consumer restarted: record 2 comes again, identical, with a new one.
+    second = [first[1], _message(4, "a", "2024-01-01T10:00:00Z", now + dt.timedelta(seconds=4))]
+    for part in (first, second):
+        spark.createDataFrame(part, CLICK_MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/source")
+    deduped = stream_ops.dedup_stream(stream_ops.read_message_stream(spark, f"{folder}/source", files_per_trigger=1))
+    query = stream_ops.write_append(deduped, f"{folder}/sink", f"{folder}/ckpt")
+    query.awaitTermination()
+    got = sorted(r[0] for r in spark.read.parquet(f"{folder}/sink").select("sequence_number").collect())
+    assert got == ["1", "2", "3", "4"]
