@@ -169,3 +169,15 @@ def test_dedup_catches_redelivery_in_a_later_batch(spark):
     query.awaitTermination()
     got = sorted(r[0] for r in spark.read.parquet(f"{folder}/sink").select("sequence_number").collect())
     assert got == ["1", "2", "3", "4"]
+
+
+def test_change_stream_restarts_mid_log(spark):
+    folder = tempfile.mkdtemp(prefix="sessionmart-cdc-restart-")
+    source, state = f"{folder}/source", f"{folder}/state"
+    order_stream.start_state(_orders(spark), state)
+    for part in (CHANGES[4:], CHANGES[:4]):
+        spark.createDataFrame(part, ORDER_CHANGE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        query = order_stream.merge_change_stream(order_stream.read_change_stream(spark, source), state, f"{folder}/ckpt")
+        query.awaitTermination()
+    expected = cdc.apply_changes(_orders(spark), spark.createDataFrame(CHANGES, ORDER_CHANGE_SCHEMA))
+    assert same_rows(order_stream.current_orders(spark, state), expected)
