@@ -46,11 +46,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     local mode an unset value is filled with a fresh temporary folder, since
     the driver and executors share one machine.
     """
-    sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    configured = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running sessionmart jobs")
     folder = tempfile.mkdtemp(prefix="sessionmart-ckpt-")
     sc.setCheckpointDir(folder)
