@@ -15,13 +15,17 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
 # A blank at an end of the text or beside other white space.
 _WHITE = r"[\s\x0B\x{85}\p{Z}]"
 _LOOSE_BLANK = f"(?:^|{_WHITE}) | (?:$|{_WHITE})"
 _LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_CACHED_WORDS = 400_000
+# The split pattern of byte-level BPE, used here on words of plain characters without a special token.
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PLAIN = re.compile(r"(?:[\x00-;=-ÿ]|<(?!\|))*")
+_CACHED_PIECES = 300_000
 
 
 def _byte_characters() -> dict[int, str]:
@@ -37,23 +41,30 @@ class ByteBpe:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.characters = _byte_characters()
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.recent: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
+
+    def _piece(self, piece: str) -> tuple[int, ...]:
+        """Ids of a run that the split pattern keeps whole; the pieces used last stay known."""
+        found = self.recent.get(piece)
+        if found is None:
+            found = self.older.get(piece)
+            if found is None:
+                spelled = piece.encode().decode("latin-1").translate(self.characters)
+                found = tuple([token.id for token in self.tokenizer.model.tokenize(spelled)])
+            if len(self.recent) >= _CACHED_PIECES:
+                self.older, self.recent = self.recent, {}
+            self.recent[piece] = found
+        return found
 
     def _word(self, word: str) -> tuple[int, ...]:
-        found = self.known.get(word)
-        if found is not None:
-            return found
+        if _LETTERS.fullmatch(word):
+            return self._piece(word)
         if word[-1:] in (".", ",") and _LETTERS.fullmatch(word, 0, len(word) - 1):
-            return self._word(word[:-1]) + self._word(word[-1])
-        if _LETTERS.fullmatch(word):  # one piece of the split pattern
-            spelled = word.encode().decode("latin-1").translate(self.characters)
-            found = tuple(token.id for token in self.tokenizer.model.tokenize(spelled))
-        else:
-            found = tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        if len(self.known) >= _CACHED_WORDS:
-            self.known.clear()
-        self.known[word] = found
-        return found
+            return self._piece(word[:-1]) + self._piece(word[-1])
+        if _PLAIN.fullmatch(word):
+            return tuple(chain.from_iterable(map(self._piece, _PIECES.findall(word))))
+        return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids): text i has ids[offsets[i]:offsets[i + 1]], as the library encodes it whole.  Null counts as empty."""
