@@ -4,10 +4,11 @@ Two texts link when |A and B| / |A or B| of their distinct shingles reaches a
 threshold.  The join is exact: no cap on candidates, and no link is lost.
 
 1. Equal sets share a node, so copies of a text cost nothing further.
-2. Put shingles in any fixed order: similar sets then share one among the first
-   few of each.  Shingles that very many texts have come last in that order.
-   Nodes that share such a key and fit in size are chained together; the
-   connected groups of candidates hold every possible link.
+2. Similar sets of one size level differ in k shingles at most.  Hashes deal the
+   shingles of a set to more than k parts, so two similar sets have at least one
+   part in common, which is a key.  Nodes that share a key and fit in size are
+   chained together; the connected groups of candidates hold every possible link.
+   A key covers several shingles, so a passage that many texts quote links nothing.
 3. The texts of a candidate group meet in a tile; large groups are cut into
    tiles by size band and blocks.  In a tile, counts of differing bits between
    hashed bitmap signatures bound each overlap from above, and only pairs that
@@ -31,10 +32,11 @@ from sessionmart.llm.words import hash_strings, mix, split_words, text_slices
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-COMMON_SHINGLES = 1 << 14
-COMMON_IN_SLICE = 4
+LEVEL_STEP = 2
+SPARE_PARTS = 1.2
 SIGNATURE_BITS = 1024
-TILE_NODES = 2048
+TILE_NODES = 8192
+TILE_SHINGLES = 4_000_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,47 +72,61 @@ def node_of(shingles: np.ndarray) -> int:
 
 
 def _describe(size: int):
-    """(doc_id, n_shingles, node) of each text; the first row of a slice also has the shingles common in it."""
+    """(doc_id, n_shingles, node) of each text; the node of an empty set is null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text"), size)
             nodes = [node_of(s) if len(s) else None for s in sets]
-            distinct = dict(zip(nodes, sets))
-            shingles, texts = np.unique(np.concatenate(list(distinct.values())), return_counts=True)
-            common = texts >= COMMON_IN_SLICE
-            pairs = [{"shingle": s, "texts": n} for s, n in zip(shingles[common].view(np.int64).tolist(), texts[common].tolist())]
-            kind = pa.list_(pa.struct([("shingle", pa.int64()), ("texts", pa.int64())]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64()), pa.array([pairs] + [None] * (len(sets) - 1), kind)],
-                ["doc_id", "n_shingles", "node", "common"],
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64())], ["doc_id", "n_shingles", "node"])
 
     return run
 
 
-def _keys(size: int, percent: int, common):
-    """(key, node, n) of the shingles that come first in each set; sets that repeat in a slice count once."""
+def levels_of(n: int, percent: int) -> list[tuple[int, int]]:
+    """(level, largest size in it) where a set of n shingles can meet similar ones."""
+    step = (100 / percent) ** LEVEL_STEP
+    level = max(0, math.ceil(math.log(n) / math.log(step)) - 1)
+    while math.floor(step**level) < n:
+        level += 1
+    top = math.floor(step**level)
+    reaches_next = 100 * n >= percent * (top + 1)
+    return [(level, top)] + ([(level + 1, math.floor(step ** (level + 1)))] if reaches_next else [])
+
+
+def set_keys(own: np.ndarray, mixed: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a sorted set (and its mixed hashes): any similar, unequal set has one of them too.
+
+    Hash ranges are the parts.  With more than k parts in use, one of them is
+    free of differences.  A set with fewer gives its first shingles as keys as
+    well, as many as differ at most and one more: two such sets share one.
+    """
+    keys = []
+    for level, top in levels_of(len(own), percent):
+        differing = 2 * top * (100 - percent) // (100 + percent)
+        if not differing:
+            continue  # only equal sets are similar
+        parts = math.ceil(SPARE_PARTS * (differing + 1))
+        part = ((own >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        starts = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1])
+        keys.append(np.add.reduceat(mixed, starts) + part[starts] * MULTIPLIER + np.uint64(level))
+        if len(starts) <= differing:
+            keys.append(own[: differing + 1] * MULTIPLIER + np.uint64(level))
+    return mix(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
+
+
+def _keys(size: int, percent: int):
+    """(key, node, n) of each set; sets that repeat in a slice count once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        late = common.value
         for batch in text_slices(batches):
             distinct = {node_of(s): s for s in shingle_sets(batch.column("text"), size) if len(s)}
             if not distinct:
                 continue
-            sets = list(distinct.values())
-            joined = np.concatenate(sets)
-            is_late = late[np.minimum(np.searchsorted(late, joined), len(late) - 1)] == joined if len(late) else np.zeros(len(joined), bool)
-            keys, start = [], 0
-            for own in sets:
-                mask = is_late[start : start + len(own)]
-                start += len(own)
-                first = len(own) - (percent * len(own) + 99) // 100 + 1
-                early = own[~mask][:first] if mask.any() else own[:first]
-                keys.append(early if len(early) == first else np.concatenate([early, own[mask][: first - len(early)]]))
+            keys = [set_keys(s, mix(s), percent) for s in distinct.values()]
             counts = list(map(len, keys))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(list(distinct), np.int64), counts)), pa.array(np.repeat([len(s) for s in sets], counts))],
+                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(list(distinct), np.int64), counts)), pa.array(np.repeat([len(s) for s in distinct.values()], counts))],
                 ["key", "node", "n"],
             )
 
@@ -183,25 +199,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     spark: SparkSession = docs.sparkSession
     docs = docs.select("doc_id", "text")
     folder = scratch_folder(spark, "near-duplicates")
-    common_type = "array<struct<shingle: bigint, texts: bigint>>"
-    docs.mapInArrow(_describe(shingle_words), f"doc_id long, n_shingles long, node long, common {common_type}").write.parquet(folder)
+    docs.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, node long").write.parquet(folder)
     described = spark.read.parquet(folder)
 
-    shingles = described.where("common is not null").select(F.inline("common")).groupBy("shingle").agg(F.sum("texts").alias("texts"))
-    latest = shingles.orderBy(F.desc("texts"), "shingle").limit(COMMON_SHINGLES).toArrow()["shingle"].to_numpy()
-    common = spark.sparkContext.broadcast(np.sort(latest.view(np.uint64)))
-    keys = docs.mapInArrow(_keys(shingle_words, percent, common), "key long, node long, n long")
+    keys = docs.mapInArrow(_keys(shingle_words, percent), "key long, node long, n long")
     edges = keys.repartition("key").sortWithinPartitions("key", "n", "node").mapInArrow(_chain(percent), "a long, b long")
     groups = components(edges).withColumnRenamed("component", "candidates")
 
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
-    tiled = nodes.join(groups, "node").join(groups.groupBy("candidates").agg(F.count("*").alias("size")), "candidates")
-    blocks = F.ceil(F.col("size") / tile_nodes)
+    tiled = nodes.join(groups, "node")
+    needed = F.ceil(F.greatest(F.count("*") / tile_nodes, F.sum("n") / TILE_SHINGLES))
+    tiled = tiled.join(tiled.groupBy("candidates").agg(needed.alias("blocks")), "candidates")
+    blocks = F.col("blocks")
     block = F.pmod(F.xxhash64("node"), blocks)
     band = F.floor(F.log("n") / math.log(100 / percent)).cast("long")
-    whole = tiled.where(F.col("size") <= tile_nodes).select("doc_id", "node", "candidates", F.lit(0).cast("long").alias("band"), F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high"))
+    whole = tiled.where("blocks = 1").select("doc_id", "node", "candidates", F.lit(0).cast("long").alias("band"), F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high"))
     cut = (
-        tiled.where(F.col("size") > tile_nodes)
+        tiled.where("blocks > 1")
         .withColumn("block", block)
         .withColumn("band", F.explode(F.array(band, band + 1)))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
