@@ -8,8 +8,8 @@ where the pair occurs nowhere else: a document's own pairs don't count for it.
 2. Every document becomes its distinct word pairs, dealt to buckets by hash.
    A pair crosses the network once per document that has it.
 3. A bucket has all rows of its pairs: it counts them, joins the counts back to
-   the documents' pairs, and returns a sum for each document.
-4. The sums of a document are added up.
+   the documents' pairs, and returns their sums, packed for each slice of documents.
+4. The sums of a slice's documents are added up.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,8 @@ START, OTHER = 65534, 65535
 VOCABULARY = START
 SLICE_BYTES = 16 << 20
 BUCKET_WORDS = 4_000_000
-PAIRS_SCHEMA = "bucket long, doc_ids array<long>, pairs binary, owners binary, times binary"
+PAIRS_SCHEMA = "bucket long, slice long, doc_ids array<long>, pairs binary, owners binary, times binary"
+SUMS_SCHEMA = "slice long, doc_ids array<long>, owners binary, words binary, sums binary"
 
 
 @dataclass
@@ -86,44 +88,51 @@ def _document_pairs(batch: pa.RecordBatch, unigrams: Unigrams) -> tuple[np.ndarr
 def score_documents(docs: DataFrame, unigrams: Unigrams) -> DataFrame:
     """(doc_id, words, log_score, mean_log_score) of every document.
 
-    Null and empty texts have no words, score 0 and a null mean.  ``doc_id`` is
-    the key: rows that share one, also null, are scored as one document's parts.
+    Null and empty texts have no words, score 0 and a null mean.  Every input row
+    gives a row, also where ids repeat or are null.
     """
     shared = docs.sparkSession.sparkContext.broadcast(unigrams)
     buckets = 1 + unigrams.words // BUCKET_WORDS
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=SLICE_BYTES):
+        first = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(text_slices(batches, limit=SLICE_BYTES), first):
             pair, row, times = _document_pairs(batch, shared.value)
             bucket = mix(pair) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
             ids = batch.column("doc_id").to_pylist()
-            narrow = np.uint16 if len(ids) <= 1 << 16 else np.uint32
             for n in np.flatnonzero(np.diff(bounds)).tolist():
                 own = order[bounds[n] : bounds[n + 1]]
-                present, owner = np.unique(row[own], return_inverse=True)
-                yield pa.RecordBatch.from_pylist([{"bucket": n, "doc_ids": [ids[k] for k in present], "pairs": pair[own].tobytes(), "owners": owner.astype(narrow).tobytes(), "times": times[own].tobytes()}])
+                owners = row[own].astype(np.uint16 if batch.num_rows <= 1 << 16 else np.uint32)
+                yield pa.RecordBatch.from_pydict({"bucket": [n], "slice": [number], "doc_ids": pa.array([ids], pa.list_(pa.int64())), "pairs": [pair[own].tobytes()], "owners": [owners.tobytes()], "times": [times[own].tobytes()]})
+                ids = None  # the first row of a slice carries them
 
     def score(table: pa.Table) -> pa.Table:
-        known, sizes = shared.value, [len(p) // 4 for p in table["pairs"].to_pylist()]
-        pairs = np.concatenate([np.frombuffer(p, np.uint32) for p in table["pairs"].to_pylist()])
-        times = np.concatenate([np.frombuffer(t, np.uint32) for t in table["times"].to_pylist()]).astype(np.int64)
+        known, packed = shared.value, table["pairs"].to_pylist()
+        pairs = np.frombuffer(b"".join(packed), np.uint32)
+        times = np.frombuffer(b"".join(table["times"].to_pylist()), np.uint32).astype(np.int64)
         _, place = np.unique(pairs, return_inverse=True)
         elsewhere = np.bincount(place, times)[place] - times
         backed_off = BACKOFF * known.counts[pairs & np.uint32(0xFFFF)] / max(known.words, 1)
         scores = np.where(elsewhere > 0, elsewhere / np.maximum(known.counts[pairs >> np.uint32(16)], 1), backed_off)
         sums = times * np.log(np.where(times > 0, scores, 1))
-        columns, start = [], 0
-        for size, owners, ids in zip(sizes, table["owners"].to_pylist(), table["doc_ids"].to_pylist()):
-            owner = np.frombuffer(owners, np.uint16 if len(owners) == 2 * size else np.uint32)
-            own = slice(start, start + size)
-            columns.append((pa.array(ids, pa.int64()), pa.array(np.bincount(owner, times[own]).astype(np.int64)), pa.array(np.bincount(owner, sums[own]))))
-            start += size
-        return pa.table([pa.chunked_array(c) for c in zip(*columns)], names=["doc_id", "words", "log_score"])
-
-    parts = docs.select("doc_id", "text").mapInArrow(deal, PAIRS_SCHEMA).groupBy("bucket").applyInArrow(score, "doc_id long, words long, log_score double")
-    summed = parts.groupBy("doc_id").agg(F.sum("words").alias("words"), F.sum("log_score").alias("log_score"))
+        found, end = [], 0
+        for part, owners in zip(packed, table["owners"].to_pylist()):
+            start, end = end, end + len(part) // 4
+            rows, own = np.unique(np.frombuffer(owners, np.uint16 if 2 * len(owners) == len(part) else np.uint32), return_inverse=True)
+            found.append((rows.astype(np.uint32).tobytes(), np.bincount(own, times[start:end]).tobytes(), np.bincount(own, sums[start:end]).tobytes()))
+        owners, words, totals = (pa.array(c, pa.binary()) for c in zip(*found))
+        return pa.table({"slice": table["slice"], "doc_ids": table["doc_ids"], "owners": owners, "words": words, "sums": totals})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        ids = next(x for x in table["doc_ids"].to_pylist() if x is not None)
+        owners = np.frombuffer(b"".join(table["owners"].to_pylist()), np.uint32)
+        words, sums = (np.bincount(owners, np.frombuffer(b"".join(table[c].to_pylist())), len(ids)) for c in ("words", "sums"))
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "words": words.astype(np.int64), "log_score": sums})
+
+    pairs = docs.select("doc_id", "text").mapInArrow(deal, PAIRS_SCHEMA)
+    summed = pairs.groupBy("bucket").applyInArrow(score, SUMS_SCHEMA).groupBy("slice").applyInArrow(add_up, "doc_id long, words long, log_score double")
     return summed.withColumn("mean_log_score", F.when(F.col("words") > 0, F.col("log_score") / F.col("words")))
 
 
