@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -35,6 +36,49 @@ def _byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
 
 
+def encode_by_word(texts: pa.Array, encode_words: Callable[[list[str]], list], encode_text: Callable[[str], list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """(offsets, ids): text i has ids[offsets[i]:offsets[i + 1]].  Null counts as empty.
+
+    Texts whose blanks stand alone between words are cut before each blank and
+    every distinct piece is encoded once; ``encode_text`` gets the others whole.
+    """
+    texts = pc.fill_null(texts, "")
+    whole = np.flatnonzero(pc.match_substring_regex(texts, _LOOSE_BLANK).to_numpy(zero_copy_only=False))
+    lists = pc.split_pattern(texts, " ")
+    pieces = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    coded = lists.flatten().dictionary_encode()
+    words = coded.dictionary.to_pylist()
+    first = np.concatenate([[0], np.cumsum(pieces)])
+    codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    codes[first[:-1]] += len(words)  # the first piece has no blank before it
+    used = np.zeros(2 * len(words), bool)
+    keep = np.ones(len(codes), bool)
+    for row in whole:
+        keep[first[row] : first[row + 1]] = False
+    used[codes[keep]] = True
+    encoded = encode_words([words[k - len(words)] if k >= len(words) else " " + words[k] for k in np.flatnonzero(used).tolist()])
+    place = np.cumsum(used) - 1
+    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    table = np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())
+    starts = np.cumsum(sizes) - sizes
+    chosen = place[codes[keep]]
+    lengths = sizes[chosen]
+    ends = np.cumsum(lengths)
+    ids = table[np.repeat(starts[chosen] - ends + lengths, lengths) + np.arange(lengths.sum())]
+    per_piece = np.zeros(len(codes), np.int64)
+    per_piece[keep] = lengths
+    counts = np.add.reduceat(per_piece, first[:-1]) if len(texts) else np.zeros(0, np.int64)
+    if len(whole):
+        before = np.concatenate([[0], np.cumsum(counts)])
+        parts, last = [], 0
+        for row in whole.tolist():
+            own = np.array(encode_text(texts[row].as_py()), np.uint32)
+            parts += [ids[last : before[row]], own]
+            last, counts[row] = before[row], len(own)
+        ids = np.concatenate([*parts, ids[last:]])
+    return np.concatenate([[0], np.cumsum(counts)]), ids
+
+
 class ByteBpe:
     """Encodes Arrow texts to ids; ``definition`` is the content of a tokenizers JSON file."""
 
@@ -67,42 +111,12 @@ class ByteBpe:
         return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(offsets, ids): text i has ids[offsets[i]:offsets[i + 1]], as the library encodes it whole.  Null counts as empty."""
-        texts = pc.fill_null(texts, "")
-        whole = np.flatnonzero(pc.match_substring_regex(texts, _LOOSE_BLANK).to_numpy(zero_copy_only=False))
-        lists = pc.split_pattern(texts, " ")
-        pieces = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
-        coded = lists.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        first = np.concatenate([[0], np.cumsum(pieces)])
-        codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        codes[first[:-1]] += len(words)  # the first piece has no blank before it
-        used = np.zeros(2 * len(words), bool)
-        keep = np.ones(len(codes), bool)
-        for row in whole:
-            keep[first[row] : first[row + 1]] = False
-        used[codes[keep]] = True
-        encoded = [(self._word(words[k - len(words)] if k >= len(words) else " " + words[k])) for k in np.flatnonzero(used).tolist()]
-        place = np.cumsum(used) - 1
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        table = np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())
-        starts = np.cumsum(sizes) - sizes
-        chosen = place[codes[keep]]
-        lengths = sizes[chosen]
-        ends = np.cumsum(lengths)
-        ids = table[np.repeat(starts[chosen] - ends + lengths, lengths) + np.arange(lengths.sum())]
-        per_piece = np.zeros(len(codes), np.int64)
-        per_piece[keep] = lengths
-        counts = np.add.reduceat(per_piece, first[:-1]) if len(texts) else np.zeros(0, np.int64)
-        if len(whole):
-            before = np.concatenate([[0], np.cumsum(counts)])
-            parts, last = [], 0
-            for row in whole.tolist():
-                own = np.array(self.tokenizer.encode(texts[row].as_py(), add_special_tokens=False).ids, np.uint32)
-                parts += [ids[last : before[row]], own]
-                last, counts[row] = before[row], len(own)
-            ids = np.concatenate([*parts, ids[last:]])
-        return np.concatenate([[0], np.cumsum(counts)]), ids
+        """(offsets, ids) of texts, as the library encodes each whole."""
+        return encode_by_word(
+            texts,
+            lambda words: [self._word(word) for word in words],
+            lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids,
+        )
 
 
 @lru_cache(maxsize=1)

@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sessionmart.llm.byte_bpe import encode_by_word
 from sessionmart.llm.words import column_of, text_slices
 
 GIANT_CHARS = 1 << 16
@@ -55,10 +57,15 @@ def cut_text(text: str, size: int = PART_CHARS) -> list[str]:
     return [*parts, text[start:]]
 
 
-def _encode(model: bytes, texts: pa.Array) -> pa.Array:
-    ids = processor(model).encode([text or "" for text in texts.to_pylist()], num_threads=1)
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.array(x, np.int32) for x in ids] or [np.zeros(0, np.int32)])))
+def _encode(model: bytes, cuttable: bool, texts: pa.Array) -> pa.Array:
+    """Ids of each text; a model whose texts can be cut encodes each distinct word once."""
+    encode = partial(processor(model).encode, num_threads=1)
+    if cuttable:
+        offsets, ids = encode_by_word(texts, lambda words: encode([word.removeprefix(" ") for word in words]), processor(model).encode)
+    else:
+        lists = encode([text or "" for text in texts.to_pylist()])
+        offsets, ids = np.cumsum([0, *map(len, lists)]), np.array(list(chain.from_iterable(lists)))
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
 
 
 def encode_texts(docs: DataFrame, model: bytes, giant_chars: int = GIANT_CHARS) -> DataFrame:
@@ -70,7 +77,7 @@ def encode_texts(docs: DataFrame, model: bytes, giant_chars: int = GIANT_CHARS)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "record.text"):
-            yield pa.RecordBatch.from_arrays([batch.column("record"), _encode(shared.value, column_of(batch, "record.text"))], ["record", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("record"), _encode(shared.value, cuttable, column_of(batch, "record.text"))], ["record", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
@@ -83,7 +90,7 @@ def encode_texts(docs: DataFrame, model: bytes, giant_chars: int = GIANT_CHARS)
 
     def encode_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("record", "row", "part")), _encode(shared.value, batch.column("text"))], ["record", "row", "part", "ids"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("record", "row", "part")), _encode(shared.value, cuttable, batch.column("text"))], ["record", "row", "part", "ids"])
 
     ids = T.StructField("ids", T.ArrayType(T.IntegerType()))
     numbers = [T.StructField("row", T.LongType()), T.StructField("part", T.LongType())]
