@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is a complete JSON object; false for truncated JSON,
-    arrays, scalars and non-JSON text such as keep-alive pings."""
-    return F.json_object_keys(text).isNotNull()
+    arrays, scalars, non-JSON text such as keep-alive pings, and an object with
+    anything but white space after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def salted_sha256(value: Column, salt: str) -> Column:

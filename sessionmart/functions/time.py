@@ -29,8 +29,13 @@ def parse_iso_instant(text: Column) -> Column:
 
 
 def utc_wall_clock(ts: Column) -> Column:
-    """The UTC wall-clock reading of an instant, as TIMESTAMP_NTZ."""
-    return F.convert_timezone(None, F.lit("UTC"), ts)
+    """The UTC wall-clock reading of an instant, as TIMESTAMP_NTZ.
+
+    Counted from the epoch, so an hour that the session's zone has twice is read right.
+    """
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 def utc_date(ts: Column) -> Column:

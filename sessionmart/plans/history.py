@@ -66,7 +66,7 @@ def rollback(spark: SparkSession, history_path: str, silver_path: str, at_text:
     commit = hist.rollback_commit(history, instant(at_text), snapshot, F.current_timestamp())
     commit.write.mode("append").parquet(history_path)
     restored = hist.sessions_as_of(tables.read_table(spark, history_path, SESSION_LOAD_SCHEMA), instant(END_OF_TIME))
-    tables.materialize(restored, silver_path)
+    tables.write_bucketed(restored, silver_path, SESSION_SCHEMA)
     return tables.read_table(spark, silver_path, SESSION_SCHEMA)
 
 

@@ -14,26 +14,26 @@ from pyspark.sql import functions as F
 from sessionmart.operators.sessions import category_session_windows, valid_sessions
 from sessionmart.plans import silver as silver_plans
 from sessionmart.plans.history import shop_orders
-from sessionmart.plans.lake import prepare, run_folder
+from sessionmart.plans.lake import prepare, run_folder, stream_files, table
 from sessionmart.schemas import RAW_CLICK_COLUMNS
 from sessionmart.sources import tables
 from sessionmart.streaming import clicks as stream_ops
 from sessionmart.streaming import orders as order_stream
 
-MESSAGES = "click_messages.parquet"
-CHANGES = "order_changes.parquet"
+MESSAGES = "click_messages"
+CHANGES = "order_changes"
 
 
 def _messages(spark: SparkSession, lake_dir: str) -> DataFrame:
     prepare(spark)
-    return stream_ops.read_message_stream(spark, lake_dir, MESSAGES)
+    return stream_ops.read_message_stream(spark, *stream_files(spark, lake_dir, MESSAGES))
 
 
 def _run_to_sink(df: DataFrame, folder: str) -> DataFrame:
     spark = df.sparkSession
     query = stream_ops.write_append(df, f"{folder}/sink", f"{folder}/_checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/sink")
+    return spark.read.schema(df.schema).parquet(f"{folder}/sink")
 
 
 def read_click_stream(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def stream_session_windows(spark: SparkSession, lake_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream-sessions")
     catalog = silver_plans.catalog(spark, lake_dir)
     stream_ops.flush_record(spark).write.mode("append").parquet(f"{folder}/flush")
-    run_session_stream(spark, lake_dir, MESSAGES, catalog, folder)
+    run_session_stream(spark, *stream_files(spark, lake_dir, MESSAGES), catalog, folder)
     sessions = spark.read.parquet(f"{folder}/sessions")
     return sessions.filter(~stream_ops.is_marker_window(sessions))
 
@@ -131,7 +131,7 @@ def compare_windows(stream: DataFrame, batch: DataFrame) -> DataFrame:
 def stream_windows_vs_batch(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Session windows of the stream job beside the batch windows over the same clean streamed clicks."""
     prepare(spark)
-    messages = spark.read.parquet(f"{lake_dir.rstrip('/')}/{MESSAGES}")
+    messages = table(spark, lake_dir, MESSAGES)
     enriched = stream_ops.enrich_stream(
         stream_ops.clean_stream(stream_ops.type_click_records(messages)), silver_plans.catalog(spark, lake_dir)
     )
@@ -141,7 +141,7 @@ def stream_windows_vs_batch(spark: SparkSession, lake_dir: str) -> DataFrame:
 def stream_late_click_drops(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Clean streamed clicks the session stream would discard behind its watermark (arrival order, 60 s batches)."""
     prepare(spark)
-    messages = spark.read.parquet(f"{lake_dir.rstrip('/')}/{MESSAGES}")
+    messages = table(spark, lake_dir, MESSAGES)
     enriched = stream_ops.enrich_stream(
         stream_ops.clean_stream(stream_ops.type_click_records(messages)), silver_plans.catalog(spark, lake_dir)
     )
@@ -211,7 +211,7 @@ def stream_apply_order_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
     state = f"{folder}/state"
     order_stream.start_state(shop_orders(spark, lake_dir), state)
     query = order_stream.merge_change_stream(
-        order_stream.read_change_stream(spark, lake_dir, CHANGES), state, f"{folder}/_checkpoint"
+        order_stream.read_change_stream(spark, *stream_files(spark, lake_dir, CHANGES)), state, f"{folder}/_checkpoint"
     )
     query.awaitTermination()
     return order_stream.current_orders(spark, state)

@@ -1,10 +1,10 @@
 """Parquet tables addressed by path: create, upsert, append and replace.
 
-Plain Parquet cannot be overwritten while it is being read, so every
-rewrite goes through a staging folder next to the table: the new content is
-written there first, read back, and only then copied over the table.  The
-final copy is not atomic for concurrent readers; runs are serialised with a
-lock file instead (see ``run_lock``).
+A table is never deleted before its replacement is complete: new content is
+written to a folder beside the table, which then takes the table's place by
+renaming.  The version it replaces stays beside it as ``<table>.__replaced-*``
+until retention clears it.  Runs are serialised with a lock file (see
+``run_lock``).
 
 Session tables are partitioned by a hash bucket of ``user_id``
 (``user_bucket``), so all sessions of a user sit in one bucket.  An upsert or
@@ -15,6 +15,7 @@ to (dynamic partition overwrite), not the whole table.
 from __future__ import annotations
 
 import contextlib
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 
@@ -50,6 +51,20 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def put_in_place(spark: SparkSession, written: str, path: str) -> None:
+    """Make the finished folder ``written`` the table at ``path``; the old version moves aside."""
+    fs, target = filesystem(spark, path)
+    _, source = filesystem(spark, written)
+    _, aside = filesystem(spark, f"{path}.__replaced-{uuid.uuid4().hex[:12]}")
+    had_table = fs.exists(target)
+    if had_table and not fs.rename(target, aside):
+        raise OSError(f"cannot move {path} aside")
+    if not fs.rename(source, target):
+        if had_table:
+            fs.rename(aside, target)
+        raise OSError(f"cannot put {written} in place of {path}")
+
+
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -90,12 +105,13 @@ def _rebalanced(df: DataFrame) -> DataFrame:
 
 def write_bucketed(df: DataFrame, path: str, schema: T.StructType, buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace a session table in full, partitioned by the bucket of ``user_id``."""
+    written = f"{path}.__written-{uuid.uuid4().hex[:12]}"
     (
         _rebalanced(df.select(*schema.fieldNames()).withColumn(BUCKET_COLUMN, bucket_of("user_id", buckets)))
-        .write.mode("overwrite")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(path)
+        .write.partitionBy(BUCKET_COLUMN)
+        .parquet(written)
     )
+    put_in_place(df.sparkSession, written, path)
 
 
 def ensure_bucketed_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -139,8 +155,7 @@ def _replace_buckets(
         rebuilt = f"{path}.__rebuilt-{uuid.uuid4().hex[:12]}"
         others = _read_bucketed(spark, path, schema).filter(~F.col(BUCKET_COLUMN).isin(*sorted(touched)))
         others.unionByName(staged).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(rebuilt)
-        _read_bucketed(spark, rebuilt, schema).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
-        remove_own_folder(spark, rebuilt)
+        put_in_place(spark, rebuilt, path)
     remove_own_folder(spark, staging)
     return read_table(spark, path, schema)
 
@@ -197,23 +212,18 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table in full with ``df`` (which must not read from ``path``)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Replace a table in full with ``df`` ; a failed write leaves the old table."""
+    written = f"{path}.__written-{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(*partition_by).parquet(written)
+    put_in_place(df.sparkSession, written, path)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
     """Replace the table at ``path`` with ``df`` even when ``df`` reads from it.
 
-    ``df`` is written to a staging folder first; the table is then rebuilt
-    from the staged copy, which also cuts ``df``'s lineage.
+    ``df`` is written beside the table before that moves aside.
     """
-    staging = f"{path}.__staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(staging)
-    materialize(read_table(spark, staging, schema), path)
-    remove_own_folder(spark, staging)
+    materialize(df, path)
     return read_table(spark, path, schema)
 
 
@@ -286,10 +296,19 @@ def append_quarantine(spark: SparkSession, failed: DataFrame, path: str, at: Col
     )
 
 
+LOCK_HOURS = 12
+
+
 @contextlib.contextmanager
-def run_lock(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Allow one run at a time on ``folder`` by creating a lock file exclusively."""
+def run_lock(spark: SparkSession, folder: str, expires_hours: float = LOCK_HOURS) -> Iterator[None]:
+    """Allow one run at a time on ``folder`` by creating a lock file exclusively.
+
+    A lock older than ``expires_hours`` was left by a run that died; it is
+    moved aside, which only one waiting run can do.
+    """
     fs, hpath = filesystem(spark, f"{folder}/_run.lock")
+    if fs.exists(hpath) and time.time() - fs.getFileStatus(hpath).getModificationTime() / 1000 > expires_hours * 3600:
+        fs.rename(hpath, filesystem(spark, f"{folder}/_run.lock.expired-{uuid.uuid4().hex[:12]}")[1])
     if not fs.createNewFile(hpath):
         raise RuntimeError(f"another run holds {folder}/_run.lock")
     try:
