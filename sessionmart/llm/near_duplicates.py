@@ -9,11 +9,13 @@ threshold.  The join is exact: no cap on candidates, and no link is lost.
    part in common, which is a key.  Nodes that share a key and fit in size are
    chained together; the connected groups of candidates hold every possible link.
    A key covers several shingles, so a passage that many texts quote links nothing.
-3. The texts of a candidate group meet in a tile; large groups are cut into
-   tiles by size band and blocks.  In a tile, counts of differing bits between
-   hashed bitmap signatures bound each overlap from above, and only pairs that
-   can still link are compared exactly, best first, until their groups connect.
-4. Tiles' links are joined to components.
+3. The hashed bitmap signatures of a candidate group meet in tiles, cut by size
+   band and blocks where a group is large.  Counts of differing bits bound each
+   overlap from above; groups fall apart where no pair can still link.
+4. Only the texts of the groups that remain are moved.  They meet in tiles of the
+   same kind, where pairs that can still link are compared exactly, best first,
+   until their groups connect.
+5. Tiles' links are joined to components.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmart.config import scratch_folder
@@ -35,6 +37,7 @@ PERCENT = 80
 LEVEL_STEP = 2
 SPARE_PARTS = 1.2
 SIGNATURE_BITS = 1024
+TILE_SIGNATURES = 32768
 TILE_NODES = 8192
 TILE_SHINGLES = 4_000_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -72,13 +75,17 @@ def node_of(shingles: np.ndarray) -> int:
 
 
 def _describe(size: int):
-    """(doc_id, n_shingles, node) of each text; the node of an empty set is null."""
+    """(doc_id, n_shingles, node, signature) of each text; the node of an empty set is null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text"), size)
             nodes = [node_of(s) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64())], ["doc_id", "n_shingles", "node"])
+            signatures = pa.array([row.tobytes() for row in _signatures(sets)], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64()), signatures],
+                ["doc_id", "n_shingles", "node", "signature"],
+            )
 
     return run
 
@@ -163,25 +170,43 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
+def _hopeful(sizes: np.ndarray, signatures: np.ndarray, at: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places before ``at`` (sets in ascending size) that can link with it, and the most similar they can be."""
+    first = np.searchsorted(sizes, -(-percent * sizes[at] // 100))
+    differing = np.bitwise_count(signatures[first:at] ^ signatures[at]).sum(axis=1, dtype=np.int64)
+    total = sizes[first:at] + sizes[at]
+    possible = np.minimum((total - differing) // 2, sizes[first:at])
+    hopeful = np.flatnonzero(100 * possible >= percent * (total - possible))
+    return first + hopeful, possible[hopeful] / total[hopeful]
+
+
+def possible_groups(sizes: np.ndarray, signatures: np.ndarray, percent: int) -> np.ndarray:
+    """For each signature of a tile the number of one set that chains of possible links lead to."""
+    order = np.argsort(sizes, kind="stable")
+    sizes, signatures, group = sizes[order], signatures[order], np.arange(len(order))
+    for at in range(1, len(order)):
+        joined = np.unique(group[_hopeful(sizes, signatures, at, percent)[0]])
+        if len(joined) > 1:
+            group[:at][np.isin(group[:at], joined[1:])] = joined[0]
+        if len(joined):
+            group[at] = joined[0]
+    result = np.empty(len(order), np.int64)
+    result[order] = order[group]
+    return result
+
+
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set of a tile the number of the first set that links lead to."""
+    """For each set of a tile the number of one set that links lead to."""
     order = np.argsort([len(s) for s in sets], kind="stable")
     sizes = np.array([len(s) for s in sets])[order]
     signatures, group = _signatures([sets[k] for k in order]), np.arange(len(sets))
     for at in range(1, len(sets)):
-        first = np.searchsorted(sizes, -(-percent * sizes[at] // 100))
-        if first >= at:
-            continue
-        differing = np.bitwise_count(signatures[first:at] ^ signatures[at]).sum(axis=1, dtype=np.int64)
-        total = sizes[first:at] + sizes[at]
-        possible = np.minimum((total - differing) // 2, sizes[first:at])
-        hopeful = np.flatnonzero(100 * possible >= percent * (total - possible))
-        for near in hopeful[np.argsort(-possible[hopeful] / total[hopeful], kind="stable")]:
-            other = first + near
+        others, similar = _hopeful(sizes, signatures, at, percent)
+        for other in others[np.argsort(-similar, kind="stable")]:
             if group[other] == group[at]:
                 continue
             shared = len(np.intersect1d(sets[order[other]], sets[order[at]], assume_unique=True))
-            if 100 * shared >= percent * (total[near] - shared):
+            if 100 * shared >= percent * (sizes[other] + sizes[at] - shared):
                 low, high = sorted((group[other], group[at]))
                 group[group == high] = low
     result = np.empty(len(sets), np.int64)
@@ -189,7 +214,26 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return result
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT, tile_nodes: int = TILE_NODES) -> DataFrame:
+def _tiles(nodes: DataFrame, groups: DataFrame, blocks: Column, percent: int) -> DataFrame:
+    """``nodes`` of the groups of (node, component), once for each tile: (component, band, low, high).
+
+    A group of one block is one tile.  In larger ones every two blocks meet,
+    for each size band together with the next smaller one.
+    """
+    grouped = nodes.join(groups, "node")
+    grouped = grouped.join(grouped.groupBy("component").agg(F.ceil(blocks).alias("blocks")), "component")
+    block, band = F.pmod(F.xxhash64("node"), F.col("blocks")), F.floor(F.log("n") / math.log(100 / percent)).cast("long")
+    bands = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array(band, band + 1))
+    return (
+        grouped.withColumn("block", block)
+        .withColumn("band", F.explode(bands))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("block", "other", "blocks")
+    )
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT, tile_nodes: int = TILE_NODES, tile_signatures: int = TILE_SIGNATURES) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document of (doc_id, text).
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, itself
@@ -199,28 +243,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     spark: SparkSession = docs.sparkSession
     docs = docs.select("doc_id", "text")
     folder = scratch_folder(spark, "near-duplicates")
-    docs.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, node long").write.parquet(folder)
+    docs.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, node long, signature binary").write.parquet(folder)
     described = spark.read.parquet(folder)
 
     keys = docs.mapInArrow(_keys(shingle_words, percent), "key long, node long, n long")
     edges = keys.repartition("key").sortWithinPartitions("key", "n", "node").mapInArrow(_chain(percent), "a long, b long")
-    groups = components(edges).withColumnRenamed("component", "candidates")
-
-    nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
-    tiled = nodes.join(groups, "node")
-    needed = F.ceil(F.greatest(F.count("*") / tile_nodes, F.sum("n") / TILE_SHINGLES))
-    tiled = tiled.join(tiled.groupBy("candidates").agg(needed.alias("blocks")), "candidates")
-    blocks = F.col("blocks")
-    block = F.pmod(F.xxhash64("node"), blocks)
-    band = F.floor(F.log("n") / math.log(100 / percent)).cast("long")
-    whole = tiled.where("blocks = 1").select("doc_id", "node", "candidates", F.lit(0).cast("long").alias("band"), F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high"))
-    cut = (
-        tiled.where("blocks > 1")
-        .withColumn("block", block)
-        .withColumn("band", F.explode(F.array(band, band + 1)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .select("doc_id", "node", "candidates", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
+    nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), F.min("signature").alias("signature"))
+
+    def separate(tile: pa.Table) -> pa.Table:
+        names = tile["node"].to_numpy()
+        signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint64).reshape(len(names), -1)
+        return pa.table({"a": names, "b": names[possible_groups(tile["n"].to_numpy(), signatures, percent)]})
+
+    tile = ["component", "band", "low", "high"]
+    small = _tiles(nodes, components(edges), F.count("*") / tile_signatures, percent)
+    groups = components(small.select("node", "n", "signature", *tile).groupBy(tile).applyInArrow(separate, "a long, b long"))
 
     def compare(tile: pa.Table) -> pa.Table:
         texts = tile["text"].combine_chunks()
@@ -231,8 +268,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         names = np.array(list(found), np.int64)
         return pa.table({"a": names, "b": names[linked_groups(list(found.values()), percent)] if len(names) else names})
 
-    tiles = docs.join(whole.union(cut), "doc_id").groupBy("candidates", "band", "low", "high")
-    links = components(tiles.applyInArrow(compare, "a long, b long"))
+    nodes = nodes.drop("signature")
+    full = _tiles(nodes, groups, F.greatest(F.count("*") / tile_nodes, F.sum("n") / TILE_SHINGLES), percent)
+    links = components(docs.join(full, "doc_id").groupBy(tile).applyInArrow(compare, "a long, b long"))
 
     named = nodes.join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

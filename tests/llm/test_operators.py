@@ -82,7 +82,7 @@ def test_near_duplicates(docs, size, percent, tile):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and first[a] != first[b]:
             low, high = sorted((first[a], first[b]))
             first = [low if x == high else x for x in first]
-    found = near_duplicates.near_duplicates(docs, size, percent, tile).collect()
+    found = near_duplicates.near_duplicates(docs, size, percent, tile, tile).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(s), first[k]) for k, s in enumerate(sets)}
 
 
