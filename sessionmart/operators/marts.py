@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionmart.functions.numeric import rate_half_up
 from sessionmart.functions.time import utc_date, week_start
+from sessionmart.operators.sessions import session_contract
 from sessionmart.schemas import GOLD_COLUMNS
 
 
-def daily_revenue(sessions: DataFrame) -> DataFrame:
+def daily_revenue(sessions: DataFrame, by: Sequence[str] = ("category",)) -> DataFrame:
     """The gold mart: per UTC start date and category, sessions, users, revenue and conversion.
 
+    ``by`` names the columns that share the date's sessions out.
+
     Silver holds one row per session_id (the upsert refuses repeated keys),
     so counting session ids is the distinct count; only users need a
     distinct aggregate, which keeps the plan to a single distinct group
@@ -21,7 +26,7 @@ def daily_revenue(sessions: DataFrame) -> DataFrame:
     """
     daily = (
         sessions.withColumn("activity_date", utc_date(F.col("session_start")))
-        .groupBy("activity_date", "category")
+        .groupBy("activity_date", *by)
         .agg(
             F.count("session_id").alias("sessions"),
             F.count_distinct("user_id").alias("users"),
@@ -31,7 +36,26 @@ def daily_revenue(sessions: DataFrame) -> DataFrame:
     )
     return daily.withColumn(
         "conversion_rate", rate_half_up(F.col("converting_sessions"), F.col("sessions"))
-    ).select(*GOLD_COLUMNS)
+    ).select("activity_date", *by, *[c for c in GOLD_COLUMNS if c not in ("activity_date", "category")])
+
+
+def gap_comparison(sessions: DataFrame, gaps: Sequence[int]) -> DataFrame:
+    """Totals of the sessions that each of the ``gaps`` gives (column ``gap_minutes``); one row per gap, even without sessions."""
+    ok = session_contract()
+    totals = sessions.groupBy("gap_minutes").agg(
+        F.count_if(ok).alias("valid_sessions"),
+        F.count_if(~ok).alias("quarantined_sessions"),
+        F.sum("event_count").alias("clicks"),
+        F.sum(F.when(ok, F.col("revenue"))).cast("decimal(32,2)").alias("revenue"),
+        F.count_if(ok & (F.col("revenue") > 0)).alias("converting_sessions"),
+    )
+    every_gap = sessions.sparkSession.createDataFrame([(g,) for g in gaps], "gap_minutes int")
+    counts = ["valid_sessions", "quarantined_sessions", "clicks", "converting_sessions"]
+    return (
+        every_gap.join(totals, "gap_minutes", "left")
+        .fillna(0, counts)
+        .withColumn("conversion_rate", rate_half_up(F.col("converting_sessions"), F.col("valid_sessions")))
+    )
 
 
 def approx_daily_revenue(sessions: DataFrame, relative_error: float = 0.01) -> DataFrame:

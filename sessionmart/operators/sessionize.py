@@ -143,7 +143,7 @@ def stitch_pieces(pieces: DataFrame, keys: Sequence[str], gap_exceeded: Callable
     ).drop("_piece_start")
 
 
-def _whole_second_gap(gap_seconds: int) -> Callable[[Column, Column], Column]:
+def _whole_second_gap(gap_seconds: int | Column) -> Callable[[Column, Column], Column]:
     def exceeded(t: Column, prev: Column) -> Column:
         return (whole_seconds(t) - whole_seconds(prev)) > F.lit(gap_seconds)
 
@@ -162,7 +162,7 @@ def event_gaps(clean: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS) ->
     )
 
 
-def whole_second_gap(gap_seconds: int = DEFAULT_GAP_SECONDS) -> Callable[[Column, Column], Column]:
+def whole_second_gap(gap_seconds: int | Column = DEFAULT_GAP_SECONDS) -> Callable[[Column, Column], Column]:
     """New session when the whole-second difference exceeds ``gap_seconds``."""
     return _whole_second_gap(gap_seconds)
 
