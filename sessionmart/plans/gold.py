@@ -108,9 +108,12 @@ def build_daily_revenue(spark: SparkSession, lake_dir: str) -> DataFrame:
     return tables.read_table(spark, path, GOLD_SCHEMA)
 
 
-def silver_freshness_check(spark: SparkSession, lake_dir: str, as_of: str = DEFAULT_FRESHNESS_AS_OF) -> DataFrame:
+def silver_freshness_check(
+    spark: SparkSession, lake_dir: str, as_of: str = DEFAULT_FRESHNESS_AS_OF, warn_hours: int = 6, error_hours: int = 24
+) -> DataFrame:
     """Age grade of the newest silver session."""
-    return quality.freshness(silver_plans.silver_rows(spark, lake_dir), instant(as_of))
+    silver = silver_plans.silver_rows(spark, lake_dir)
+    return quality.freshness(silver, instant(as_of), warn_hours=warn_hours, error_hours=error_hours)
 
 
 def gold_quality_report(spark: SparkSession, lake_dir: str, as_of: str = DEFAULT_FRESHNESS_AS_OF) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sessionmart.operators import clicks as click_ops
 from sessionmart.operators import quality
-from sessionmart.operators.sessionize import DEFAULT_SPLIT_SECONDS, event_gaps, sessionize
+from sessionmart.operators.sessionize import DEFAULT_GAP_SECONDS, DEFAULT_SPLIT_SECONDS, event_gaps, sessionize
 from sessionmart.operators.sessions import (
     category_session_windows as category_windows_op,
     enrich_clicks,
@@ -45,7 +45,11 @@ def catalog(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def sessions_from_raw(
-    raw: DataFrame, products: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS, id_style: str = "ordinal"
+    raw: DataFrame,
+    products: DataFrame,
+    split_seconds: int = DEFAULT_SPLIT_SECONDS,
+    id_style: str = "ordinal",
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
 ) -> DataFrame:
     """Raw clicks and catalog to one row per session, before the contract.
 
@@ -53,14 +57,18 @@ def sessions_from_raw(
     runs in the scan stage; the clicks are then shuffled once, by (user,
     time slice), and reduced to session pieces before anything else moves.
     """
-    return sessions_from_clean(click_ops.clean_clicks(raw), products, split_seconds, id_style)
+    return sessions_from_clean(click_ops.clean_clicks(raw), products, split_seconds, id_style, gap_seconds)
 
 
 def sessions_from_clean(
-    clean: DataFrame, products: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS, id_style: str = "ordinal"
+    clean: DataFrame,
+    products: DataFrame,
+    split_seconds: int = DEFAULT_SPLIT_SECONDS,
+    id_style: str = "ordinal",
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
 ) -> DataFrame:
     """Clean clicks and catalog to one row per session, before the contract."""
-    return sessions_from_clicks(enrich_clicks(clean, products), split_seconds=split_seconds, id_style=id_style)
+    return sessions_from_clicks(enrich_clicks(clean, products), gap_seconds, split_seconds, id_style=id_style)
 
 
 def silver_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -97,6 +105,7 @@ def run_bronze_to_silver(
     run_at: Column,
     dedup: bool = False,
     id_style: str = "ordinal",
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
 ) -> SilverRun:
     """The batch job: sessionize, enrich, aggregate, split by contract, upsert and quarantine.
 
@@ -109,11 +118,13 @@ def run_bronze_to_silver(
     redelivered copies of an event (same five event fields) count once.
     ``id_style="start"`` names sessions by their start instant instead of
     an ordinal, so ids stay stable when raw retention expires older clicks.
+    A session ends after more than ``gap_seconds`` without a click; runs into
+    one silver table must all use the same gap.
     """
     if dedup:
         raw = click_ops.dedup_events(raw)
     staging = f"{silver_path}.__sessions-{uuid.uuid4().hex[:12]}"
-    sessions_from_raw(raw, products, id_style=id_style).write.mode("overwrite").parquet(staging)
+    sessions_from_raw(raw, products, id_style=id_style, gap_seconds=gap_seconds).write.mode("overwrite").parquet(staging)
     sessions = tables.read_table(spark, staging, SESSION_SCHEMA)
     try:
         counts = run_counts(sessions).collect()[0]
@@ -213,9 +224,9 @@ def event_gaps_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     return event_gaps(click_ops.clean_clicks(raw_clicks(spark, lake_dir)))
 
 
-def sessionize_clicks(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Clean clicks with their session number and id (30-minute inactivity gap)."""
-    return sessionize(click_ops.clean_clicks(raw_clicks(spark, lake_dir)))
+def sessionize_clicks(spark: SparkSession, lake_dir: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Clean clicks with their session number and id; a session ends after more than ``gap_seconds`` without a click."""
+    return sessionize(click_ops.clean_clicks(raw_clicks(spark, lake_dir)), gap_seconds)
 
 
 def enrich_clicks_job(spark: SparkSession, lake_dir: str) -> DataFrame:

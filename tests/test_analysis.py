@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sessionmart.plans import analysis, gold, named_tables, silver
-from sessionmart.plans.lake import run_folder
+from sessionmart.plans.lake import instant, run_folder
 from sessionmart.schemas import GOLD_SCHEMA
 from sessionmart.sources import tables
 from tests.helpers import assert_same_rows, plan_sql, same_rows
@@ -44,3 +44,24 @@ def test_names_show_later_refreshes(spark, lake_small):
     tables.materialize(rows, f"{folder}/gold/daily_revenue")
     named_tables.register_tables(spark, folder, prefix)
     assert spark.sql(query).schema.names == GOLD_SCHEMA.names and same_rows(spark.sql(query), rows)
+
+
+def test_gap_reaches_the_whole_batch_job(spark, lake_small):
+    folder = run_folder(spark, "gap")
+    raw, products = silver.raw_clicks(spark, lake_small), silver.catalog(spark, lake_small)
+    run = silver.run_bronze_to_silver(
+        spark, raw, products, f"{folder}/sessions", f"{folder}/failed", instant("2024-04-20T00:00:00Z"), gap_seconds=3600
+    )
+    compared = analysis.compare_session_gaps(spark, lake_small, (60,)).first()
+    assert run.silver.count() == compared.valid_sessions
+    sessions = silver.sessionize_clicks(spark, lake_small, gap_seconds=3600).select("session_id").distinct().count()
+    assert sessions == compared.valid_sessions + compared.quarantined_sessions
+
+
+def test_freshness_limits(spark, lake_small):
+    def grade(**limits):
+        return gold.silver_freshness_check(spark, lake_small, **limits).first().status
+
+    assert grade() == "error"
+    assert grade(error_hours=24 * 365) == "warn"
+    assert grade(warn_hours=24 * 365, error_hours=24 * 366) == "pass"
