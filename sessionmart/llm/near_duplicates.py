@@ -12,8 +12,8 @@ threshold.  The join is exact: no cap on candidates, and no link is lost.
 3. The hashed bitmap signatures of a candidate group meet in tiles, cut by size
    band and blocks where a group is large.  Counts of differing bits bound each
    overlap from above; groups fall apart where no pair can still link.
-4. Only the texts of the groups that remain are moved.  They meet in tiles of the
-   same kind, where pairs that can still link are compared exactly, best first,
+4. Only the texts of the groups that remain are moved; a filter of fixed size keeps
+   the others back where they are read.  They meet in tiles of the same kind, where pairs that can still link are compared exactly, best first,
    until their groups connect.
 5. Tiles' links are joined to components.
 """
@@ -40,6 +40,7 @@ SIGNATURE_BITS = 1024
 TILE_SIGNATURES = 32768
 TILE_NODES = 8192
 TILE_SHINGLES = 4_000_000
+FILTER_WORDS = 1 << 18  # of 64 bits each: 4 MB in all, whatever the number of documents
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -233,6 +234,18 @@ def _tiles(nodes: DataFrame, groups: DataFrame, blocks: Column, percent: int) ->
     )
 
 
+def likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is in ``wanted``, and some others: those whose hash names a bit that a wanted key has set.
+
+    The bits have a fixed size, so they are broadcast at any scale.  The more
+    keys are wanted, the more other rows pass.
+    """
+    place = F.xxhash64(key)
+    word, bit = F.pmod(F.shiftright(place, 6), F.lit(FILTER_WORDS)), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
+    bits = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bits), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT, tile_nodes: int = TILE_NODES, tile_signatures: int = TILE_SIGNATURES) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document of (doc_id, text).
 
@@ -270,7 +283,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
     nodes = nodes.drop("signature")
     full = _tiles(nodes, groups, F.greatest(F.count("*") / tile_nodes, F.sum("n") / TILE_SHINGLES), percent)
-    links = components(docs.join(full, "doc_id").groupBy(tile).applyInArrow(compare, "a long, b long"))
+    texts = likely_in(docs, full, "doc_id")
+    links = components(texts.join(full, "doc_id").groupBy(tile).applyInArrow(compare, "a long, b long"))
 
     named = nodes.join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
