@@ -36,8 +36,9 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 LEVEL_STEP = 2
 SPARE_PARTS = 1.2
-SIGNATURE_BITS = 1024
+SIGNATURE_BITS = 1024  # at least; more for larger sets
 TILE_SIGNATURES = 32768
+TILE_SIGNATURE_BYTES = 64 << 20
 TILE_NODES = 8192
 TILE_SHINGLES = 4_000_000
 FILTER_WORDS = 1 << 18  # of 64 bits each: 4 MB in all, whatever the number of documents
@@ -82,7 +83,7 @@ def _describe(size: int):
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text"), size)
             nodes = [node_of(s) if len(s) else None for s in sets]
-            signatures = pa.array([row.tobytes() for row in _signatures(sets)], pa.binary())
+            signatures = pa.array([signature(s).tobytes() for s in sets], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64()), signatures],
                 ["doc_id", "n_shingles", "node", "signature"],
@@ -160,33 +161,50 @@ def _chain(percent: int):
     return run
 
 
-def _signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """A bitmap for each set in which every shingle flips the bit that its hash names.
+def signature(own: np.ndarray) -> np.ndarray:
+    """A bitmap of a set in which every shingle flips the bit that its hash names.
 
-    Sets that differ in d shingles differ in d bits at most.
+    Sets that differ in d shingles differ in d bits at most.  The width is a
+    power of two and follows the size, so that long texts tell apart as well.
     """
-    bits = np.zeros((len(sets), SIGNATURE_BITS), np.uint8)
-    for row, own in enumerate(sets):
-        bits[row] = np.bincount((own >> np.uint64(20)) % np.uint64(SIGNATURE_BITS), minlength=SIGNATURE_BITS) & 1
-    return np.packbits(bits, axis=1).view(np.uint64)
-
-
-def _hopeful(sizes: np.ndarray, signatures: np.ndarray, at: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places before ``at`` (sets in ascending size) that can link with it, and the most similar they can be."""
-    first = np.searchsorted(sizes, -(-percent * sizes[at] // 100))
-    differing = np.bitwise_count(signatures[first:at] ^ signatures[at]).sum(axis=1, dtype=np.int64)
-    total = sizes[first:at] + sizes[at]
-    possible = np.minimum((total - differing) // 2, sizes[first:at])
-    hopeful = np.flatnonzero(100 * possible >= percent * (total - possible))
-    return first + hopeful, possible[hopeful] / total[hopeful]
-
-
-def possible_groups(sizes: np.ndarray, signatures: np.ndarray, percent: int) -> np.ndarray:
+    width = max(SIGNATURE_BITS, 1 << (len(own) - 1).bit_length()) if len(own) else SIGNATURE_BITS
+    flips = np.bincount(((own >> np.uint64(20)) % np.uint64(width)).view(np.int64), minlength=width)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.uint64)
+
+
+class SizedSignatures:
+    """Sets in ascending size with their signatures, one matrix for each width."""
+
+    def __init__(self, sizes: np.ndarray, signatures: list[np.ndarray]):
+        self.sizes, self.own = sizes, signatures
+        widths = np.array(list(map(len, signatures)))
+        starts = [0, *(np.flatnonzero(np.diff(widths)) + 1).tolist()]
+        self.runs = [(start, np.stack(signatures[start:end])) for start, end in zip(starts, [*starts[1:], len(widths)])]
+
+    def differing(self, first: int, at: int) -> np.ndarray:
+        """In how many bits each set from ``first`` differs from set ``at``, which is folded to the width of smaller ones."""
+        counts = [np.zeros(0, np.int64)]
+        for start, rows in self.runs:
+            if start < at and first < start + len(rows):
+                folded = np.bitwise_xor.reduce(self.own[at].reshape(-1, rows.shape[1]), axis=0)
+                counts.append(np.bitwise_count(rows[max(first - start, 0) : at - start] ^ folded).sum(axis=1, dtype=np.int64))
+        return np.concatenate(counts)
+
+    def hopeful(self, at: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places before ``at`` that can link with it, and the most similar they can be."""
+        first = min(np.searchsorted(self.sizes, -(-percent * self.sizes[at] // 100)), at)
+        total = self.sizes[first:at] + self.sizes[at]
+        possible = np.minimum((total - self.differing(first, at)) // 2, self.sizes[first:at])
+        hopeful = np.flatnonzero(100 * possible >= percent * (total - possible))
+        return first + hopeful, possible[hopeful] / total[hopeful]
+
+
+def possible_groups(sizes: np.ndarray, signatures: list[np.ndarray], percent: int) -> np.ndarray:
     """For each signature of a tile the number of one set that chains of possible links lead to."""
     order = np.argsort(sizes, kind="stable")
-    sizes, signatures, group = sizes[order], signatures[order], np.arange(len(order))
+    sized, group = SizedSignatures(sizes[order], [signatures[k] for k in order]), np.arange(len(order))
     for at in range(1, len(order)):
-        joined = np.unique(group[_hopeful(sizes, signatures, at, percent)[0]])
+        joined = np.unique(group[sized.hopeful(at, percent)[0]])
         if len(joined) > 1:
             group[:at][np.isin(group[:at], joined[1:])] = joined[0]
         if len(joined):
@@ -200,9 +218,9 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set of a tile the number of one set that links lead to."""
     order = np.argsort([len(s) for s in sets], kind="stable")
     sizes = np.array([len(s) for s in sets])[order]
-    signatures, group = _signatures([sets[k] for k in order]), np.arange(len(sets))
+    sized, group = SizedSignatures(sizes, [signature(sets[k]) for k in order]), np.arange(len(sets))
     for at in range(1, len(sets)):
-        others, similar = _hopeful(sizes, signatures, at, percent)
+        others, similar = sized.hopeful(at, percent)
         for other in others[np.argsort(-similar, kind="stable")]:
             if group[other] == group[at]:
                 continue
@@ -265,11 +283,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
     def separate(tile: pa.Table) -> pa.Table:
         names = tile["node"].to_numpy()
-        signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint64).reshape(len(names), -1)
+        signatures = [np.frombuffer(bits, np.uint64) for bits in tile["signature"].to_pylist()]
         return pa.table({"a": names, "b": names[possible_groups(tile["n"].to_numpy(), signatures, percent)]})
 
     tile = ["component", "band", "low", "high"]
-    small = _tiles(nodes, components(edges), F.count("*") / tile_signatures, percent)
+    small = _tiles(nodes, components(edges), F.greatest(F.count("*") / tile_signatures, F.sum(F.length("signature")) / TILE_SIGNATURE_BYTES), percent)
     groups = components(small.select("node", "n", "signature", *tile).groupBy(tile).applyInArrow(separate, "a long, b long"))
 
     def compare(tile: pa.Table) -> pa.Table:

@@ -86,6 +86,18 @@ def test_near_duplicates(docs, size, percent, tile):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(s), first[k]) for k, s in enumerate(sets)}
 
 
+def test_signatures_bound_differences_across_widths():
+    draw = np.random.default_rng(5)
+    base = draw.integers(0, 1 << 63, 2300, np.uint64)
+    sets = [np.unique(np.concatenate([base[:n], draw.integers(0, 1 << 63, 40, np.uint64)])) for n in (800, 990, 1010, 1900, 2100, 2200)]
+    sized = near_duplicates.SizedSignatures(np.array(list(map(len, sets))), list(map(near_duplicates.signature, sets)))
+    assert len(sized.runs) == 3
+    for at in range(1, len(sets)):
+        for first in range(at):
+            real = [len(np.setxor1d(other, sets[at])) for other in sets[first:at]]
+            assert (sized.differing(first, at) <= real).all() and len(real) == len(sized.differing(first, at))
+
+
 def test_near_duplicates_of_nothing(empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
