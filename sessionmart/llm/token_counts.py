@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionmart.config import scratch_folder
 from sessionmart.llm.byte_bpe import byte_bpe, read_definition
 from sessionmart.llm.words import text_slices
 
@@ -40,8 +41,12 @@ def length_table(lengths: DataFrame) -> DataFrame:
     ``tokens_below`` shorter ones; ``truncated_total`` is the total when every
     document is cut to this length, and ``share_up_to`` the share of documents
     no longer than it.  Lengths are summed in blocks, then within each block, so
-    no task sorts them all.
+    no task sorts them all.  They are used twice, so they are written to the
+    shared folder first: texts are encoded once.
     """
+    folder = scratch_folder(lengths.sparkSession, "token-lengths")
+    lengths.write.parquet(folder)
+    lengths = lengths.sparkSession.read.schema(lengths.schema).parquet(folder)
     blocks = (
         lengths.groupBy(F.floor(F.col("length") / BLOCK).alias("block"))
         .agg(F.sum("documents").alias("d"), F.sum(F.col("length") * F.col("documents")).alias("t"))
