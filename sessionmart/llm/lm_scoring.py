@@ -3,12 +3,15 @@
 A word scores count(previous, word) / count(previous), or 0.4 * count(word) / N
 where the pair occurs nowhere else: a document's own pairs don't count for it.
 
-1. Words are counted; the commonest get numbers, all others share one (the
-   usual closed vocabulary), so word counts are small enough to broadcast.
-2. Every document becomes its distinct word pairs, dealt to buckets by hash.
-   A pair crosses the network once per document that has it.
-3. A bucket has all rows of its pairs: it counts them, joins the counts back to
-   the documents' pairs, and returns their sums, packed for each slice of documents.
+1. Words are counted.  The commonest get numbers and their counts are broadcast;
+   all others are rare, go by 64-bit hashes and are counted in step 3.
+2. Every document becomes its distinct word pairs, dealt to buckets: a pair of
+   common words by its own hash, any other by the hash of its rare word.  A pair
+   of two rare words goes to the buckets of both.
+3. A bucket has all rows of its pairs and all occurrences of its rare words: it
+   counts them, and returns the sums of the documents' log scores, packed for
+   each slice of documents.  Of two rare words, the one whose count the score
+   needs adds it.
 4. The sums of a slice's documents are added up.
 """
 
@@ -23,21 +26,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionmart.llm.words import hash_strings, mix, split_words, text_slices
+from sessionmart.llm.words import Words, hash_strings, mix, split_words, text_slices
 
 BACKOFF = 0.4
-# Word numbers take 16 bits: two are for the start of a text and for words outside the vocabulary.
-START, OTHER = 65534, 65535
+# Common words have numbers of 16 bits: two are for the start of a text and for rare words.
+START, RARE = 65534, 65535
 VOCABULARY = START
 SLICE_BYTES = 16 << 20
 BUCKET_WORDS = 4_000_000
-PAIRS_SCHEMA = "bucket long, slice long, doc_ids array<long>, pairs binary, owners binary, times binary"
-SUMS_SCHEMA = "slice long, doc_ids array<long>, owners binary, words binary, sums binary"
+PAIRS_SCHEMA = "bucket long, slice long, doc_ids array<long>, words array<long>, pairs binary, seconds binary, firsts binary, owners binary, times binary"
+SUMS_SCHEMA = "slice long, doc_ids array<long>, words array<long>, owners binary, sums binary"
 
 
 @dataclass
 class Unigrams:
-    """Sorted hashes of the vocabulary, their word numbers, and the count of each word number."""
+    """Sorted hashes of the common words, their numbers, and the count of each number (0 for rare words)."""
 
     hashes: np.ndarray
     numbers: np.ndarray
@@ -45,15 +48,25 @@ class Unigrams:
     words: int
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
-        """Word numbers of word hashes."""
+        """The numbers of common words; rare ones keep their hashes."""
         if not len(self.hashes):
-            return np.full(len(hashes), OTHER, np.uint32)
+            return hashes
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.numbers[at], OTHER).astype(np.uint32)
+        return np.where(self.hashes[at] == hashes, self.numbers[at], hashes)
+
+    def count(self, numbers: np.ndarray) -> np.ndarray:
+        """How often common words occur; 0 for rare ones."""
+        return self.counts[np.minimum(numbers, RARE)]
+
+    def log_scores(self, elsewhere: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Log scores of pairs from their counts in other documents and those of their words; 0 where the count needed is 0."""
+        seen = elsewhere > 0
+        scores = np.where(seen, elsewhere / np.maximum(before, 1), BACKOFF * after / max(self.words, 1))
+        return np.log(np.where(np.where(seen, before, after) > 0, scores, 1))
 
 
 def count_words(docs: DataFrame, vocabulary: int = VOCABULARY) -> Unigrams:
-    """Count all words of all texts; ties at the end of the vocabulary go by hash."""
+    """Count all words of all texts and keep the commonest; where to stop affects speed, not scores."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=2 * SLICE_BYTES):
@@ -64,25 +77,40 @@ def count_words(docs: DataFrame, vocabulary: int = VOCABULARY) -> Unigrams:
     counted = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     common = counted.orderBy(F.desc("n"), "word").limit(min(vocabulary, VOCABULARY)).toArrow()
     total = docs.select(F.count("*").alias("docs"), F.coalesce(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))), F.lit(0)).alias("words")).first()
-    counts = np.zeros(OTHER + 1, np.int64)
+    counts = np.zeros(RARE + 1, np.int64)
     counts[: len(common)] = common["n"].to_numpy()
-    counts[START], counts[OTHER] = total["docs"], total["words"] - counts[:START].sum()
+    counts[START] = total["docs"]
     hashes = common["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return Unigrams(hashes[order], order.astype(np.uint32), counts, total["words"])
+    return Unigrams(hashes[order], order.astype(np.uint64), counts, total["words"])
+
 
+def _document_pairs(words: Words, unigrams: Unigrams) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(pair, row, times) of the distinct pairs of each text: of common words, with a rare second word, with a rare first word.
 
-def _document_pairs(batch: pa.RecordBatch, unigrams: Unigrams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(pair, row, times) of the distinct pairs of each text; a text without words has the pair of two starts, no times."""
-    words = split_words(batch.column("text"))
-    numbers = unigrams.number(hash_strings(words.vocabulary))[words.codes]
-    before = np.concatenate([[START], numbers[:-1]]).astype(np.uint32) if len(numbers) else numbers
-    filled = words.counts() > 0
+    Common words make one number; otherwise a pair has two columns, the rare word
+    first.  A text without words has the pair of two starts, no times.
+    """
+    word = unigrams.number(hash_strings(words.vocabulary))[words.codes]
+    filled, row = words.counts() > 0, words.rows().astype(np.uint64)
+    before = np.roll(word, 1)
     before[words.offsets[:-1][filled]] = START
-    pairs, times = np.unique((words.rows().astype(np.uint64) << np.uint64(32)) | (before << np.uint32(16) | numbers), return_counts=True)
+    rare = np.maximum(before, word) >= RARE
+    pairs, times = np.unique((row[~rare] << np.uint64(32)) | (before[~rare] << np.uint64(16)) | word[~rare], return_counts=True)
     empty = np.flatnonzero(~filled)
     pair = np.concatenate([pairs.astype(np.uint32), np.full(len(empty), START << 16 | START, np.uint32)])
-    return pair, np.concatenate([(pairs >> np.uint64(32)).astype(np.uint32), empty.astype(np.uint32)]), np.concatenate([times, np.zeros(len(empty), int)]).astype(np.uint32)
+    common = pair, np.concatenate([pairs >> np.uint64(32), empty.astype(np.uint64)]), np.concatenate([times, np.zeros(len(empty), int)])
+    row, before, word = row[rare], before[rare], word[rare]
+    _, at, times = np.unique(mix(mix(mix(row) + before) + word), return_index=True, return_counts=True)
+    row, before, word = row[at], before[at], word[at]
+    second, first = word >= RARE, before >= RARE
+    return [common, (np.stack([word, before], axis=1)[second], row[second], times[second]), (np.stack([before, word], axis=1)[first], row[first], times[first])]
+
+
+def _elsewhere(pairs: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """How often each pair occurs in other rows."""
+    _, place = np.unique(pairs, return_inverse=True)
+    return np.bincount(place, times)[place] - times
 
 
 def score_documents(docs: DataFrame, unigrams: Unigrams) -> DataFrame:
@@ -97,39 +125,53 @@ def score_documents(docs: DataFrame, unigrams: Unigrams) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(text_slices(batches, limit=SLICE_BYTES), first):
-            pair, row, times = _document_pairs(batch, shared.value)
-            bucket = mix(pair) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            ids = batch.column("doc_id").to_pylist()
-            for n in np.flatnonzero(np.diff(bounds)).tolist():
-                own = order[bounds[n] : bounds[n + 1]]
-                owners = row[own].astype(np.uint16 if batch.num_rows <= 1 << 16 else np.uint32)
-                yield pa.RecordBatch.from_pydict({"bucket": [n], "slice": [number], "doc_ids": pa.array([ids], pa.list_(pa.int64())), "pairs": [pair[own].tobytes()], "owners": [owners.tobytes()], "times": [times[own].tobytes()]})
-                ids = None  # the first row of a slice carries them
+            words = split_words(batch.column("text"))
+            owner = np.uint16 if batch.num_rows <= 1 << 16 else np.uint32
+            kinds, bounds = [], []
+            for pair, row, times in _document_pairs(words, shared.value):
+                bucket = mix(pair if pair.ndim == 1 else pair[:, 0]) % np.uint64(buckets)
+                order = np.argsort(bucket, kind="stable")
+                bounds.append(np.searchsorted(bucket[order], np.arange(buckets + 1)))
+                kinds.append((pair[order], row[order].astype(owner), times[order].astype(np.uint32)))
+            ids, counts = batch.column("doc_id").to_pylist(), words.counts()
+            for n in np.flatnonzero(np.diff(bounds).sum(axis=0)).tolist():
+                pairs, owners, times = zip(*[[column[b[n] : b[n + 1]].tobytes() for column in kind] for kind, b in zip(kinds, bounds)])
+                packed = dict(zip(("pairs", "seconds", "firsts"), pairs)) | {"owners": b"".join(owners), "times": b"".join(times)}
+                lists = {"doc_ids": pa.array([ids], pa.list_(pa.int64())), "words": pa.array([counts], pa.list_(pa.int64()))}
+                yield pa.RecordBatch.from_pydict({"bucket": [n], "slice": [number]} | lists | {c: [v] for c, v in packed.items()})
+                ids = counts = None  # the first row of a slice carries them
 
     def score(table: pa.Table) -> pa.Table:
-        known, packed = shared.value, table["pairs"].to_pylist()
-        pairs = np.frombuffer(b"".join(packed), np.uint32)
+        known, kinds = shared.value, [table[c].to_pylist() for c in ("pairs", "seconds", "firsts")]
+        sizes = np.array([[len(part) // width for part in kind] for kind, width in zip(kinds, (4, 16, 16))]).T
+        kind = np.repeat(np.tile(np.arange(3), len(sizes)), sizes.ravel())
         times = np.frombuffer(b"".join(table["times"].to_pylist()), np.uint32).astype(np.int64)
-        _, place = np.unique(pairs, return_inverse=True)
-        elsewhere = np.bincount(place, times)[place] - times
-        backed_off = BACKOFF * known.counts[pairs & np.uint32(0xFFFF)] / max(known.words, 1)
-        scores = np.where(elsewhere > 0, elsewhere / np.maximum(known.counts[pairs >> np.uint32(16)], 1), backed_off)
-        sums = times * np.log(np.where(times > 0, scores, 1))
+        sums = np.empty(len(times))
+
+        pairs, n = np.frombuffer(b"".join(kinds[0]), np.uint32), times[kind == 0]
+        sums[kind == 0] = n * known.log_scores(_elsewhere(pairs, n), known.count(pairs >> np.uint32(16)), known.count(pairs & np.uint32(0xFFFF)))
+
+        seconds, firsts = (np.frombuffer(b"".join(k), np.uint64).reshape(-1, 2) for k in kinds[1:])
+        rare, place = np.unique(np.concatenate([seconds[:, 0], firsts[:, 0]]), return_inverse=True)
+        counts = np.bincount(place[: len(seconds)], times[kind == 1], len(rare))[place]  # every occurrence is second in a pair
+        for k, own, count in ((1, seconds, counts[: len(seconds)]), (2, firsts, counts[len(seconds) :])):
+            n, other = times[kind == k], known.count(own[:, 1])
+            before, after = (other, count) if k == 1 else (count, other)
+            sums[kind == k] = n * known.log_scores(_elsewhere(mix(mix(own[:, 0]) + own[:, 1]), n), before, after)
+
         found, end = [], 0
-        for part, owners in zip(packed, table["owners"].to_pylist()):
-            start, end = end, end + len(part) // 4
-            rows, own = np.unique(np.frombuffer(owners, np.uint16 if 2 * len(owners) == len(part) else np.uint32), return_inverse=True)
-            found.append((rows.astype(np.uint32).tobytes(), np.bincount(own, times[start:end]).tobytes(), np.bincount(own, sums[start:end]).tobytes()))
-        owners, words, totals = (pa.array(c, pa.binary()) for c in zip(*found))
-        return pa.table({"slice": table["slice"], "doc_ids": table["doc_ids"], "owners": owners, "words": words, "sums": totals})
+        for size, owners in zip(sizes.sum(axis=1).tolist(), table["owners"].to_pylist()):
+            start, end = end, end + size
+            rows, own = np.unique(np.frombuffer(owners, np.uint16 if len(owners) == 2 * size else np.uint32), return_inverse=True)
+            found.append((rows.astype(np.uint32).tobytes(), np.bincount(own, sums[start:end]).tobytes()))
+        owners, totals = (pa.array(c, pa.binary()) for c in zip(*found))
+        return pa.table({"slice": table["slice"], "doc_ids": table["doc_ids"], "words": table["words"], "owners": owners, "sums": totals})
 
     def add_up(table: pa.Table) -> pa.Table:
-        ids = next(x for x in table["doc_ids"].to_pylist() if x is not None)
+        ids, words = (next(x for x in table[c].to_pylist() if x is not None) for c in ("doc_ids", "words"))
         owners = np.frombuffer(b"".join(table["owners"].to_pylist()), np.uint32)
-        words, sums = (np.bincount(owners, np.frombuffer(b"".join(table[c].to_pylist())), len(ids)) for c in ("words", "sums"))
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "words": words.astype(np.int64), "log_score": sums})
+        sums = np.bincount(owners, np.frombuffer(b"".join(table["sums"].to_pylist())), len(ids))
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "words": pa.array(words, pa.int64()), "log_score": sums})
 
     pairs = docs.select("doc_id", "text").mapInArrow(deal, PAIRS_SCHEMA)
     summed = pairs.groupBy("bucket").applyInArrow(score, SUMS_SCHEMA).groupBy("slice").applyInArrow(add_up, "doc_id long, words long, log_score double")

@@ -108,11 +108,13 @@ def test_components(spark):
     assert found == {(k, 0) for k in range(51)} | {(100, 60), (80, 60), (60, 60)}
 
 
-def test_lm_scores(docs, empty):
+@pytest.mark.parametrize("common", [lm_scoring.VOCABULARY, 30, 0])
+def test_lm_scores(docs, empty, common):
+    """Every word and pair has its own count, however few words are common."""
     own = [Counter(zip([None, *w], w)) for w in map(_words, TEXTS)]
     pairs, words = sum(own, Counter()), Counter(w for t in TEXTS for w in _words(t))
     before, total = words | Counter({None: len(TEXTS)}), sum(words.values())
-    found = {r.doc_id: r for r in lm_scoring.score_documents(docs, lm_scoring.count_words(docs)).collect()}
+    found = {r.doc_id: r for r in lm_scoring.score_documents(docs, lm_scoring.count_words(docs, common)).collect()}
     for k, counted in enumerate(own):
         expected = sum(n * math.log((pairs[p] - n) / before[p[0]] if pairs[p] > n else 0.4 * words[p[1]] / total) for p, n in counted.items())
         assert found[k].words == sum(counted.values()) and math.isclose(found[k].log_score, expected, abs_tol=1e-6)
