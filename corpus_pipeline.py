@@ -29,7 +29,7 @@ def keep_dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's documents as often as its weight asks; a second pass gives rows of its own."""
+    """Take each source's documents as often as its weight asks; each pass and each run of adjacent words gives a row of its own."""
     return mixing.mixed_documents(docs)
 
 

@@ -139,16 +139,26 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The mix as documents: a row for each pass that takes words of a document, with the columns of ``docs``.
+    """The mix as documents, with the columns of ``docs``: a row for each run of adjacent words that a pass takes.
 
-    The text has the words taken, in their order and with the white space after each.
+    So a document taken whole is one row for each pass, and no text is joined
+    across words left out.  The text keeps the white space after each word.
     """
     rows, taken = mix_sources(docs, **settings)
-    parts = taken.groupBy("row", "pass").agg(F.sum("words").alias("n"), F.array_sort(F.collect_list(F.struct("from_word", "words"))).alias("parts"))
-    words = F.regexp_extract_all("record.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(words, (p["from_word"] + 1).cast("int"), p["words"].cast("int")))), "")
-    text = F.when(F.col("n") == F.col("size"), F.col("record.text")).otherwise(cut)
-    mixed = rows.join(parts, "row").withColumn("mixed_text", text)
+    earlier = Window.partitionBy("row", "pass").orderBy("from_word").rowsBetween(Window.unboundedPreceding, -1)
+    left_out = F.col("from_word") - F.coalesce(F.sum("words").over(earlier), F.lit(0))  # the same all through a run
+    runs = taken.withColumn("left_out", left_out).groupBy("row", "pass", "left_out").agg(F.min("from_word").alias("from_word"), F.sum("words").alias("n"))
+    runs = runs.groupBy("row").agg(F.collect_list(F.struct("from_word", "n")).alias("runs"))
+    partial = F.exists("runs", lambda r: r["n"] < F.col("size"))
+    words = F.when(partial, F.regexp_extract_all("record.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)))
+
+    def cut(words: Column) -> Column:
+        part = lambda r: F.array_join(F.slice(words, (r["from_word"] + 1).cast("int"), r["n"].cast("int")), "")
+        return F.transform("runs", lambda r: F.when(r["n"] == F.col("size"), F.col("record.text")).otherwise(part(r)))
+
+    # As the element of an array, the words are split once for all runs of a text.
+    texts = F.flatten(F.transform(F.array(words), cut))
+    mixed = rows.join(runs, "row").select("record", F.explode(texts).alias("mixed_text"))
     changed = {"text": F.col("mixed_text"), "n_chars": F.length("mixed_text").cast("long")}
     return mixed.select(*[changed.get(c, F.col(f"record.`{c}`")).alias(c) for c in docs.columns])
 

@@ -169,7 +169,9 @@ def test_mixing(docs, empty):
     assert all(size == whole and abs(n - target) <= 0.02 * target + 32 for size, n, target, whole in sources.values())
     mixed = mixing.mixed_documents(docs, block_words=16)
     assert mixed.columns == docs.columns
-    assert sum(len(_words(r.text)) for r in mixed.collect()) == sum(counts.values())
+    texts = [(r.doc_id, r.text) for r in mixed.collect()]
+    assert sum(len(_words(text)) for _, text in texts) == sum(counts.values())
+    assert all(text in TEXTS[k] for k, text in texts)  # nothing is joined across a gap
     assert mixing.mixed_documents(empty).count() == 0
 
 
