@@ -1,8 +1,9 @@
 """Language identification: multinomial naive Bayes over hashed character n-grams.
 
 Learning counts the n-grams of every labelled text inside the tasks and sums
-the counts by language and hash cell.  The log-probability matrix has one row
-per language and a fixed number of cells, so it is small enough to broadcast.
+the counts by language and hash cell.  The log-probability matrices have a fixed
+number of cells and a limited number of languages each, which bounds what is
+counted, built and scored at once; any number of languages takes more matrices.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionmart.config import scratch_folder
 from sessionmart.llm.words import text_slices
 
 CELLS = 1 << 15
 SIZES = (1, 2, 3)
-MAX_LANGUAGES = 200
+MATRIX_LANGUAGES = 200
 SMOOTHING = 0.1
 
 
@@ -48,36 +50,47 @@ def ngram_cells(texts: pa.Array, sizes: tuple[int, ...] = SIZES, cells: int = CE
 
 
 def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(language, cell, count) of a task; cell -1 counts the texts."""
+    """(language, cell, count), summed in a task for a limited number of languages at a time; cell -1 counts the texts."""
     totals: dict[str, np.ndarray] = {}
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for name, total in totals.items():
+            cells = np.flatnonzero(total)
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(cells), pa.string()), "cell": np.where(cells == CELLS, -1, cells), "n": total[cells]})
+        totals.clear()
+
     for batch in text_slices(batches, limit=4 << 20):
-        starts, found = ngram_cells(batch.column("text"))
         languages = batch.column("lang").dictionary_encode()
-        code = languages.indices.to_numpy(zero_copy_only=False)
-        own = np.repeat(code.astype(np.int64) * CELLS, np.diff(starts))
-        names = languages.dictionary.to_pylist()
-        counts = sum(np.bincount(own + cells, minlength=CELLS * len(names)) for cells in found).reshape(-1, CELLS)
-        for k, name in enumerate(names):
-            total = totals.setdefault(name, np.zeros(CELLS + 1, np.int64))
-            total[:CELLS] += counts[k]
-            total[CELLS] += (code == k).sum()
-    for name, total in totals.items():
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(cells), pa.string()), "cell": np.where(cells == CELLS, -1, cells), "n": total[cells]})
+        every = languages.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        for first in range(0, len(languages.dictionary), MATRIX_LANGUAGES):
+            names = languages.dictionary[first : first + MATRIX_LANGUAGES].to_pylist()
+            own = (every >= first) & (every < first + len(names))
+            code = every[own] - first
+            starts, found = ngram_cells(batch.column("text").filter(pa.array(own)))
+            place = np.repeat(code * CELLS, np.diff(starts))
+            counts = sum(np.bincount(place + cells, minlength=CELLS * len(names)) for cells in found).reshape(-1, CELLS)
+            if len(totals.keys() | set(names)) > MATRIX_LANGUAGES:
+                yield from counted()
+            for k, name in enumerate(names):
+                total = totals.setdefault(name, np.zeros(CELLS + 1, np.int64))
+                total[:CELLS] += counts[k]
+                total[CELLS] += (code == k).sum()
+    yield from counted()
+
+
+def _log_probabilities(names: list[str], counted: pa.Table) -> np.ndarray:
+    """log P(cell | language) as float32, a column for each name."""
+    language = pc.index_in(counted["lang"], pa.array(names, pa.string())).to_numpy()
+    counts = np.full((CELLS, len(names)), SMOOTHING)
+    counts[counted["cell"].to_numpy(), language] += counted["n"].to_numpy()
+    return np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
 class LanguageModel:
-    """Language names in code point order and log P(cell | language), as float32."""
-
-    def __init__(self, counted: pa.Table):
-        self.names = sorted(pc.unique(counted["lang"]).to_pylist())
-        language = pc.index_in(counted["lang"], pa.array(self.names, pa.string())).to_numpy()
-        cell, n = counted["cell"].to_numpy(), counted["n"].to_numpy()
-        counts = np.full((CELLS, len(self.names)), SMOOTHING)
-        counts[cell[cell >= 0], language[cell >= 0]] += n[cell >= 0]
-        texts = np.zeros(len(self.names))
-        texts[language[cell < 0]] = n[cell < 0]
-        self.cells = np.log(counts / counts.sum(axis=0)).astype(np.float32)
+    """Language names in code point order, their log priors, and matrices of log P(cell | language) for them in turn."""
+
+    def __init__(self, names: list[str], texts: np.ndarray, matrices: list[np.ndarray]):
+        self.names, self.matrices = names, matrices
         self.prior = np.log(np.maximum(texts, 1) / max(texts.sum(), 1))
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -86,23 +99,32 @@ class LanguageModel:
         known = np.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()])
         if not self.names:
             return ["und"] * len(texts), np.zeros(len(texts))
-        score = np.tile(self.prior, (len(texts), 1))
-        for k in range(len(self.names)):
-            column = np.ascontiguousarray(self.cells[:, k])
-            for cells in found:
-                score[:, k] += np.add.reduceat(column[cells], starts[:-1], dtype=np.float64)
-        best = score.argmax(axis=1)
-        posterior = 1 / np.exp(score - score.max(axis=1, keepdims=True)).sum(axis=1)
-        return [self.names[b] if k else "und" for b, k in zip(best.tolist(), known.tolist())], np.where(known, posterior, 0.0)
-
-
-def learn_languages(docs: DataFrame) -> LanguageModel:
+        best, top, total, first = np.zeros(len(texts), int), np.full(len(texts), -np.inf), np.zeros(len(texts)), 0
+        for matrix in self.matrices:
+            score = np.tile(self.prior[first : first + matrix.shape[1]], (len(texts), 1))
+            for k in range(matrix.shape[1]):
+                column = np.ascontiguousarray(matrix[:, k])
+                for cells in found:
+                    score[:, k] += np.add.reduceat(column[cells], starts[:-1], dtype=np.float64)
+            highest = np.maximum(top, score.max(axis=1))
+            best = np.where(highest > top, first + score.argmax(axis=1), best)
+            total = total * np.exp(top - highest) + np.exp(score - highest[:, None]).sum(axis=1)
+            top, first = highest, first + matrix.shape[1]
+        return [self.names[b] if k else "und" for b, k in zip(best.tolist(), known.tolist())], np.where(known, 1 / total, 0.0)
+
+
+def learn_languages(docs: DataFrame, matrix_languages: int = MATRIX_LANGUAGES) -> LanguageModel:
     """Learn from every row with a text and a language.  A table without such rows gives a model that answers ``und``."""
+    spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "languages")
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
-    if labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).count() > MAX_LANGUAGES:
-        raise ValueError(f"the model is broadcast, so it takes {MAX_LANGUAGES} languages at most")
-    counted = labelled.mapInArrow(_count_cells, "lang string, cell long, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
-    return LanguageModel(counted.toArrow())
+    labelled.mapInArrow(_count_cells, "lang string, cell long, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n")).write.parquet(folder)
+    counted = spark.read.parquet(folder)
+    texts = dict(sorted((r.lang, r.n) for r in counted.where("cell = -1").select("lang", "n").collect()))
+    names, matrices = list(texts), []
+    for first in range(0, len(names), matrix_languages):
+        own = names[first : first + matrix_languages]
+        matrices.append(_log_probabilities(own, counted.where(F.col("lang").between(own[0], own[-1]) & (F.col("cell") >= 0)).toArrow()))
+    return LanguageModel(names, np.array(list(texts.values()), float), matrices)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

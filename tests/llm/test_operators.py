@@ -204,6 +204,15 @@ def test_languages_held_out(spark, empty):
     assert [r[0] for r in nothing] == ["und"]
 
 
+def test_many_languages(spark):
+    """More languages than a matrix holds; the split into matrices changes nothing."""
+    names = [f"l{k:03}" for k in range(230)]
+    docs = spark.createDataFrame([(k, f"{chr(0x4E00 + k)}{chr(0x5E00 + k)} " * 9, n) for k, n in enumerate(names)], "doc_id long, text string, lang string").coalesce(2)
+    several, one = (language_id.predict_languages(docs, language_id.learn_languages(docs, n)).orderBy("doc_id").collect() for n in (language_id.MATRIX_LANGUAGES, 1000))
+    assert [r.lang_pred for r in several] == [r.lang_pred for r in one] == names
+    assert np.allclose([r.score for r in several], [r.score for r in one])
+
+
 def test_pairs_score_like_all_pairs():
     """The sum-of-squares identity equals the sum over all pairs of features."""
     machine, x = quality.FactorisationMachine(), quality.features(pa.array(["some words, some more", "", None]))
