@@ -25,15 +25,21 @@ MAX_REPEATS = 2
 BLOCK_WORDS = 64
 SHARD_SLOTS = 1024
 WORD = r"[^\x20\x09-\x0D]+"
-# Primes near 2^31: one of them has no factor in common with a given count, so multiplying by it permutes.
-PRIMES = (2147483629, 2147483587, 2147483563, 2147483549)
+ROUNDS = 24
 
 
 def permuted(index: Column, count: Column, *seed: Column) -> Column:
-    """Where a pseudorandom permutation of 0 .. count - 1, chosen by the seed, puts an index."""
-    prime = F.coalesce(*[F.when(count % p != 0, F.lit(p)) for p in PRIMES])
-    step = (index + F.pmod(F.xxhash64(*seed), count)).cast("decimal(20,0)") * prime.cast("decimal(10,0)")
-    return (step % count.cast("decimal(20,0)")).cast("long")
+    """Where a pseudorandom permutation of 0 .. count - 1, chosen by the seed, puts an index.
+
+    A swap-or-not shuffle: each round pairs up all places by a random sum and
+    swaps each pair or not, by a random bit of its own.
+    """
+
+    def swap_or_not(place: Column, turn: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(turn, *seed), count) - place, count)
+        return F.when(F.xxhash64(F.greatest(place, other), turn, *seed) < 0, other).otherwise(place)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), index.cast("long"), swap_or_not)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS) -> DataFrame:

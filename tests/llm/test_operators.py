@@ -175,6 +175,16 @@ def test_mixing(docs, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("count", [1_000_001, 1_024_000])
+def test_mixing_deals_slots_at_random(spark, count):
+    """Counts of a source with a tenth of the slots spread over the shards as random draws do."""
+    slots = spark.range(count).select("id", mixing.permuted(F.col("id"), F.lit(count), F.lit("slots")).alias("slot"))
+    shards = slots.groupBy(F.floor(F.col("slot") / 1024).alias("shard")).agg(F.count_distinct("slot").alias("n"), F.count_if(F.col("id") < count // 10).alias("own"))
+    found = shards.toPandas()
+    assert found["n"].sum() == count and found["shard"].between(0, (count - 1) // 1024).all()
+    assert 8.5 < found["own"][found["n"] == 1024].std() < 10.7  # 9.6 for a multinomial draw
+
+
 def test_neighbours(spark):
     draw = np.random.default_rng(3)
     rows = [(k, v.tolist()) for k, v in enumerate(draw.standard_normal((900, 16)))]
