@@ -311,9 +311,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """Rows of ``docs`` without near duplicates: the smallest ``doc_id`` of each group stays, and every text without words."""
-    dropped = near_duplicates(docs, **settings).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped_id"), "left_anti")
+    """Rows of ``docs`` without near duplicates: one row of each group stays, and every text without words.
+
+    It is the one with the smallest ``doc_id``.  Rows are told apart by number,
+    so ids may repeat or be null.
+    """
+    folder = scratch_folder(docs.sparkSession, "numbered")
+    record = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    docs.select(record.alias("record"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "record.text"), **settings).select(F.col("doc_id").alias("row"), "component_id")
+    named = found.join(rows.select("row", F.col("record.doc_id").alias("doc_id")), "row")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = named.groupBy("component_id").agg(smallest.alias("kept")).select("kept.row")
+    return rows.join(kept, "row", "left_semi").select(*[F.col(f"record.`{c}`").alias(c) for c in docs.columns])
 
 
 def document_near_duplicates(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -102,6 +102,15 @@ def test_near_duplicates_of_nothing(empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_drop_by_row(spark):
+    """Ids that repeat or are missing neither take other texts along nor keep copies."""
+    long = " ".join(f"w{k}" for k in range(100))
+    rows = [(1, long), (2, long + " end"), (2, "another text of its own"), (3, "twice the same id"), (3, "twice the same id"), (None, "no id at all"), (None, "no id at all"), (None, long), (4, ""), (4, None)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    expected = [(1, long), (2, "another text of its own"), (3, "twice the same id"), (None, "no id at all"), (4, ""), (4, None)]
+    assert Counter(map(tuple, kept.collect())) == Counter(expected)
+
+
 def test_components(spark):
     edges = [(k, k + 1) for k in range(50)] + [(100, 60), (60, 80), (200, 200)]
     found = {tuple(r) for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
