@@ -34,10 +34,10 @@ MAX_WORDS = 5
 TOP = 2000
 NO_LANGUAGE = "und"
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 6 << 20
 RANKS = 1 << 15
-TILE = 1 << 11
-DENSE_PAIRS = 1 << 18
+TILE = 1 << 10
+DENSE_PAIRS = 1 << 17
 SLOTS = 1 << 19
 FILTER_WORDS = 1 << 20  # of 64 bits each: 8 MB in all, whatever the number of phrases
 SORTED_ROWS = 100_000
@@ -75,9 +75,11 @@ def split_pieces(texts: pa.Array) -> Pieces:
     opens[1:] &= ~inside[:-1]
     heads = bounds[:-1][bounds[:-1] < len(raw)]
     opens[heads] = inside[heads]
+    closes = inside.copy()
+    closes[:-1] &= ~inside[1:] | opens[1:]
     starts = np.flatnonzero(opens)
-    ends = np.append(np.cumsum(inside)[starts] - 1, np.count_nonzero(inside))
-    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(LOWER_CASE[raw[inside]]))
+    ends = np.append(0, np.cumsum(np.flatnonzero(closes) + 1 - starts))
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(LOWER_CASE[raw[inside]]))
     coded = words.dictionary_encode()
     rows = np.searchsorted(bounds, starts, side="right") - 1
     breaks = np.searchsorted(np.flatnonzero(kinds == BREAK), starts)
