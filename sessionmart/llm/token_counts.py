@@ -76,7 +76,7 @@ def length_table(lengths: DataFrame) -> DataFrame:
         "tokens_from",
         below.alias("tokens_below"),
         (below + F.col("length") * F.col("documents_from")).alias("truncated_total"),
-        (1 - (F.col("documents_from") - F.col("documents")) / F.col("all_documents")).alias("share_up_to"),
+        ((F.col("all_documents") - F.col("documents_from") + F.col("documents")) / F.col("all_documents")).alias("share_up_to"),
     )
 
 
@@ -89,7 +89,10 @@ def truncated_total(table: DataFrame, limit: int) -> DataFrame:
 
 def length_quantile(table: DataFrame, share: float) -> DataFrame:
     """The smallest length that at least ``share`` of the documents don't exceed (null for an empty table)."""
-    return table.where(F.col("share_up_to") >= share).agg(F.min("length").alias("length"))
+    everything = F.sum("documents").over(Window.partitionBy())
+    up_to = everything - F.col("documents_from") + F.col("documents")
+    wanted = F.ceil(everything * F.lit(str(share)).cast("decimal(20,18)"))  # a tenth of 10 documents is 1, not a little more
+    return table.select("length", (up_to >= wanted).alias("reached")).agg(F.min(F.when(F.col("reached"), F.col("length"))).alias("length"))
 
 
 def document_lengths(spark: SparkSession, lake_dir: str) -> DataFrame:

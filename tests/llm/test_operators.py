@@ -148,6 +148,16 @@ def test_byte_bpe_files_and_lengths(spark, docs, empty):
     assert token_counts.length_table(token_counts.token_lengths(empty, definition)).count() == 0
 
 
+def test_quantiles_equal_a_sorted_list(spark):
+    for lengths in ([*range(1, 11)], [5] * 7, [3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5]):
+        counted = spark.createDataFrame(list(Counter(lengths).items()), "length long, documents long")
+        table = token_counts.length_table(counted).cache()
+        for tenth in range(1, 11):
+            expected = sorted(lengths)[-(-tenth * len(lengths) // 10) - 1]
+            assert token_counts.length_quantile(table, tenth / 10).first()[0] == expected
+            assert table.where(F.col("share_up_to") >= tenth / 10).agg(F.min("length")).first()[0] == expected
+
+
 @pytest.mark.parametrize("bits", [False, True])
 @pytest.mark.parametrize("count", [0, 1, 100, 1001])
 def test_planes_round_trip(bits, count):
@@ -175,7 +185,7 @@ def test_mixing(docs, empty):
         sources[r.record.source][0] += r["size"]
         sources[r.record.source][1] += counts.get(r.row, 0)
     assert math.isclose(sum(x[2] for x in sources.values()), 1.5 * sum(x[0] for x in sources.values()))
-    assert all(size == whole and abs(n - target) <= 0.02 * target + 32 for size, n, target, whole in sources.values())
+    assert all(size == whole and n == round(target) for size, n, target, whole in sources.values())
     mixed = mixing.mixed_documents(docs, block_words=16)
     assert mixed.columns == docs.columns
     texts = [(r.doc_id, r.text) for r in mixed.collect()]
@@ -184,6 +194,40 @@ def test_mixing(docs, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def _shared_out(sizes: dict[str, int]) -> dict[str, float]:
+    """Targets by sharing out the excess of full sources again and again."""
+    weights = dict(zip(sorted(sizes), [5, 2, 1] * len(sizes)))
+    left, targets = 1.5 * sum(sizes.values()), dict.fromkeys(sizes, 0.0)
+    free = set(sizes)
+    while free and left > 1e-9:
+        total = sum(weights[s] for s in free)
+        share = {s: targets[s] + left * weights[s] / total for s in free}
+        left = sum(max(0, share[s] - 2 * sizes[s]) for s in free)
+        targets |= {s: min(share[s], 2 * sizes[s]) for s in free}
+        free = {s for s in free if share[s] < 2 * sizes[s]}
+    return targets
+
+
+def test_mixing_small_sources_meet_their_targets(spark):
+    """Three hundred sources smaller than two blocks, in one partition and in seven."""
+    draw = random.Random(8)
+    rows = [(k, "w " * draw.randint(1, 33), f"s{k % 300:03}") for k in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixes = []
+    for parts in (1, 7):
+        found, taken = mixing.mix_sources(docs.repartition(parts))
+        counts = taken.groupBy("row").agg(F.sum("words").alias("n"))
+        mixes.append({r.doc_id: (r.source, r.target, r.n or 0) for r in found.join(counts, "row", "left").select("record.*", "target", "n").collect()})
+    assert mixes[0] == mixes[1]
+    sizes, got = Counter(), Counter()
+    for k, text, source in rows:
+        sizes[source] += len(text) // 2
+        got[source] += mixes[0][k][2]
+    expected = _shared_out(sizes)
+    assert all(math.isclose(mixes[0][k][1], expected[s], rel_tol=1e-9) for k, _, s in rows)
+    assert all(abs(got[s] - expected[s]) <= 0.5 + 1e-6 for s in sizes)
+
+
 @pytest.mark.parametrize("count", [1_000_001, 1_024_000])
 def test_mixing_deals_slots_at_random(spark, count):
     """Counts of a source with a tenth of the slots spread over the shards as random draws do."""
