@@ -47,7 +47,7 @@ def encode_by_word(texts: pa.Array, encode_words: Callable[[list[str]], list], e
     lists = pc.split_pattern(texts, " ")
     pieces = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = lists.flatten().dictionary_encode()
-    words = coded.dictionary.to_pylist()
+    words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     first = np.concatenate([[0], np.cumsum(pieces)])
     codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
     codes[first[:-1]] += len(words)  # the first piece has no blank before it
@@ -94,7 +94,8 @@ class ByteBpe:
         if found is None:
             found = self.older.get(piece)
             if found is None:
-                spelled = piece.encode().decode("latin-1").translate(self.characters)
+                plain = piece.isascii() and piece.isprintable()  # only blanks are written differently then
+                spelled = piece.replace(" ", self.characters[0x20]) if plain else piece.encode().decode("latin-1").translate(self.characters)
                 found = tuple([token.id for token in self.tokenizer.model.tokenize(spelled)])
             if len(self.recent) >= _CACHED_PIECES:
                 self.older, self.recent = self.recent, {}
