@@ -19,6 +19,7 @@ from sessionmart.schemas import GOLD_SCHEMA
 from sessionmart.sources import tables
 
 DEFAULT_FRESHNESS_AS_OF = "2024-04-16T00:00:00Z"
+DEFAULT_REFRESH_AT = "2024-04-15T00:00:00Z"
 
 
 def gold_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -72,12 +73,13 @@ def refresh_lake(
     products: DataFrame,
     folder: str,
     run_at: Column,
-    as_of: Column,
     since: Column | None = None,
 ) -> DataFrame:
     """One scheduled refresh: bronze to silver, quarantine, then gated gold; returns published gold.
 
-    Holds a lock on ``folder`` so only one run proceeds at a time.  Every
+    ``run_at`` is the one clock of the run: it stamps quarantined sessions and is
+    the moment at which silver must be fresh.  Holds a lock on ``folder`` so only
+    one run proceeds at a time.  Every
     step is idempotent, so a rerun on unchanged input changes nothing; a run
     failing part way leaves the previous gold published.  With ``since``
     (the previous run's landing high-water mark) only users with clicks
@@ -86,13 +88,15 @@ def refresh_lake(
     gold_path = f"{folder}/gold/daily_revenue"
     silver_path, quarantine_path = f"{folder}/silver/sessions", f"{folder}/silver/quarantine_sessions"
     with tables.run_lock(spark, folder):
+        for path in (gold_path, silver_path, quarantine_path):
+            tables.recover_table(spark, path)
         if since is None:
             run = silver_plans.run_bronze_to_silver(spark, raw, products, silver_path, quarantine_path, run_at)
         else:
             run = silver_plans.run_silver_increment(
                 spark, raw, products, silver_path, quarantine_path, run_at, since
             )
-        publish_if_clean(spark, marts.daily_revenue(run.silver), run.silver, gold_path, as_of)
+        publish_if_clean(spark, marts.daily_revenue(run.silver), run.silver, gold_path, run_at)
     return tables.read_table(spark, gold_path, GOLD_SCHEMA) if tables.table_exists(spark, gold_path) else (
         spark.createDataFrame([], GOLD_SCHEMA)
     )
@@ -129,12 +133,7 @@ def publish_gold_if_clean(spark: SparkSession, lake_dir: str, as_of: str = DEFAU
     return publish_if_clean(spark, marts.daily_revenue(silver), silver, path, instant(as_of)).report
 
 
-def hourly_lake_refresh(
-    spark: SparkSession,
-    lake_dir: str,
-    run_at: str = silver_plans.DEFAULT_RUN_AT,
-    as_of: str = DEFAULT_FRESHNESS_AS_OF,
-) -> DataFrame:
+def hourly_lake_refresh(spark: SparkSession, lake_dir: str, run_at: str = DEFAULT_REFRESH_AT) -> DataFrame:
     """One scheduled refresh into a fresh lake folder; returns the published gold."""
     return refresh_lake(
         spark,
@@ -142,7 +141,6 @@ def hourly_lake_refresh(
         silver_plans.catalog(spark, lake_dir),
         run_folder(spark, "lake"),
         instant(run_at),
-        instant(as_of),
     )
 
 

@@ -24,14 +24,19 @@ def register_tables(spark: SparkSession, folder: str, prefix: str = "") -> None:
     """Name the tables of a lake folder ``<prefix>silver.sessions`` and so on, each only if absent.
 
     A name is a view of the table's folder without its layout columns, so it
-    shows what later refreshes write there.
+    shows what later refreshes write there.  A name that stands for another folder
+    is refused.
     """
     for layer, name, schema in NAMED:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}`")
         path = f"{folder}/{layer}/{name}"
-        tables.ensure_table(spark, path, schema)
+        ensure = tables.ensure_bucketed_table if schema is SESSION_SCHEMA else tables.ensure_table
+        ensure(spark, path, schema)
         columns = ", ".join(f"`{c}`" for c in schema.fieldNames())
-        spark.sql(f"CREATE VIEW IF NOT EXISTS `{prefix}{layer}`.`{name}` AS SELECT {columns} FROM parquet.`{path}`")
+        view = f"`{prefix}{layer}`.`{name}`"
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {columns} FROM parquet.`{path}`")
+        if f"parquet.`{path}`" not in spark.sql(f"SHOW CREATE TABLE {view}").first()[0]:
+            raise ValueError(f"{view} already stands for a table outside {folder}")
 
 
 def describe_tables(spark: SparkSession, prefix: str = "") -> DataFrame:

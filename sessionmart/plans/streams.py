@@ -8,20 +8,21 @@ the sink read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmart.operators.sessions import category_session_windows, valid_sessions
 from sessionmart.plans import silver as silver_plans
 from sessionmart.plans.history import shop_orders
-from sessionmart.plans.lake import prepare, run_folder, stream_files, table
-from sessionmart.schemas import RAW_CLICK_COLUMNS
+from sessionmart.plans.lake import instant, prepare, run_folder, stream_files, table
+from sessionmart.schemas import CLICK_MESSAGE_SCHEMA, RAW_CLICK_COLUMNS
 from sessionmart.sources import tables
 from sessionmart.streaming import clicks as stream_ops
 from sessionmart.streaming import orders as order_stream
 
 MESSAGES = "click_messages"
 CHANGES = "order_changes"
+DEFAULT_START_AT = "2024-03-26T16:00:00Z"
 
 
 def _messages(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -57,18 +58,18 @@ def run_session_stream(
     file_glob: str,
     catalog: DataFrame,
     folder: str,
+    start_at: Column | None = None,
+    at_newest: bool = False,
 ) -> None:
-    """One availableNow run of the session-window stream over ``message_folder`` plus ``folder``/flush.
+    """One availableNow run of the session-window stream over ``message_folder``.
 
-    Sink and checkpoint live in ``folder``; calling it again resumes from
-    the checkpoint and only reads files that arrived since.
+    Sink and checkpoint live in ``folder``; calling it again resumes from the
+    checkpoint and only reads files that arrived since.  With ``at_newest`` the first
+    run skips records that arrived before ``start_at`` (by default, before now).
     """
-    flush_dir = f"{folder}/flush"
-    fs, hpath = tables.filesystem(spark, flush_dir)
-    fs.mkdirs(hpath)
-    messages = stream_ops.read_message_stream(spark, message_folder, file_glob).unionByName(
-        stream_ops.read_message_stream(spark, flush_dir)
-    )
+    messages = stream_ops.read_message_stream(spark, message_folder, file_glob)
+    if at_newest:
+        messages = stream_ops.from_first_start(messages, folder, start_at)
     enriched = stream_ops.enrich_stream(stream_ops.clean_stream(stream_ops.type_click_records(messages)), catalog)
     query = stream_ops.write_session_stream(
         stream_ops.stream_sessions(enriched), f"{folder}/sessions", f"{folder}/_checkpoint"
@@ -76,33 +77,45 @@ def run_session_stream(
     query.awaitTermination()
 
 
-def finish_session_stream(spark: SparkSession, message_folder: str, file_glob: str, catalog: DataFrame, folder: str) -> DataFrame:
-    """End a finite session stream: feed the end-of-input marker and return every emitted window."""
-    stream_ops.flush_record(spark).write.mode("append").parquet(f"{folder}/flush")
-    run_session_stream(spark, message_folder, file_glob, catalog, folder)
-    # A second marker makes one more batch, so windows closed by the first
-    # marker's watermark are emitted whatever the trigger's idle behaviour.
-    stream_ops.flush_record(spark, "2999-01-02T00:00:00Z").write.mode("append").parquet(f"{folder}/flush")
-    run_session_stream(spark, message_folder, file_glob, catalog, folder)
-    sessions = spark.read.parquet(f"{folder}/sessions")
-    return sessions.filter(~stream_ops.is_marker_window(sessions))
+def sessions_so_far(spark: SparkSession, folder: str) -> DataFrame:
+    """Every session window after a run: the closed ones from the sink, the open ones from the stream's state."""
+    held = stream_ops.open_sessions(spark, f"{folder}/_checkpoint")
+    return spark.read.schema(held.schema).parquet(f"{folder}/sessions").unionByName(held)
 
 
 def stream_session_windows(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Closed per user and category session windows from the whole click stream.
+    """Per user and category session windows from the whole click stream.
 
-    The whole table is one input, so the end-of-input marker goes in with
-    it: the first batch sees every record (none is late, as no watermark
-    exists yet), and the batch that follows, run because the watermark
-    moved, emits every closed window.
+    The whole table is one input: the first batch sees every record, and none is
+    late, as no watermark exists yet.
     """
     prepare(spark)
     folder = run_folder(spark, "stream-sessions")
-    catalog = silver_plans.catalog(spark, lake_dir)
-    stream_ops.flush_record(spark).write.mode("append").parquet(f"{folder}/flush")
-    run_session_stream(spark, *stream_files(spark, lake_dir, MESSAGES), catalog, folder)
-    sessions = spark.read.parquet(f"{folder}/sessions")
-    return sessions.filter(~stream_ops.is_marker_window(sessions))
+    run_session_stream(spark, *stream_files(spark, lake_dir, MESSAGES), silver_plans.catalog(spark, lake_dir), folder)
+    return sessions_so_far(spark, folder)
+
+
+def stream_start_at_newest(spark: SparkSession, lake_dir: str, start_at: str = DEFAULT_START_AT) -> DataFrame:
+    """Session windows of a job that first starts at ``start_at`` on a stream already running."""
+    prepare(spark)
+    folder = run_folder(spark, "stream-newest")
+    source = stream_files(spark, lake_dir, MESSAGES)
+    run_session_stream(spark, *source, silver_plans.catalog(spark, lake_dir), folder, instant(start_at), at_newest=True)
+    return sessions_so_far(spark, folder)
+
+
+def run_sales_stream(messages: DataFrame, catalog: DataFrame, folder: str) -> DataFrame:
+    """One availableNow run of the live sales stream; every window so far, closed and open."""
+    enriched = stream_ops.enrich_stream(stream_ops.clean_stream(stream_ops.type_click_records(messages)), catalog)
+    sales = stream_ops.live_sales(enriched)
+    stream_ops.write_append(sales, f"{folder}/sales", f"{folder}/_checkpoint").awaitTermination()
+    held = stream_ops.open_sales(messages.sparkSession, f"{folder}/_checkpoint")
+    return messages.sparkSession.read.schema(held.schema).parquet(f"{folder}/sales").unionByName(held)
+
+
+def stream_live_sales(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Clicks, purchases and revenue per category every five minutes."""
+    return run_sales_stream(_messages(spark, lake_dir), silver_plans.catalog(spark, lake_dir), run_folder(spark, "stream-sales"))
 
 
 def compare_windows(stream: DataFrame, batch: DataFrame) -> DataFrame:
@@ -198,10 +211,9 @@ def silver_from_stream_landing(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def stream_dedup_clicks(spark: SparkSession, lake_dir: str) -> DataFrame:
     """One stream record per sequence number."""
-    deduped = stream_ops.dedup_stream(_messages(spark, lake_dir))
-    return _run_to_sink(deduped, run_folder(spark, "stream-dedup")).select(
-        "sequence_number", "shard_id", "partition_key", "arrival_time", "data"
-    )
+    folder = run_folder(spark, "stream-dedup")
+    stream_ops.write_distinct_records(_messages(spark, lake_dir), f"{folder}/records", f"{folder}/_checkpoint").awaitTermination()
+    return tables.read_table(spark, f"{folder}/records", CLICK_MESSAGE_SCHEMA)
 
 
 def stream_apply_order_changes(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ to (dynamic partition overwrite), not the whole table.
 from __future__ import annotations
 
 import contextlib
+import threading
 import time
 import uuid
 from collections.abc import Iterator, Sequence
@@ -65,6 +66,15 @@ def put_in_place(spark: SparkSession, written: str, path: str) -> None:
         raise OSError(f"cannot put {written} in place of {path}")
 
 
+def recover_table(spark: SparkSession, path: str) -> None:
+    """Put the newest replaced version back if a run ended after moving it aside and before its successor took its place."""
+    fs, target = filesystem(spark, path)
+    _, aside = filesystem(spark, f"{path}.__replaced-*")
+    versions = [] if fs.exists(target) else list(fs.globStatus(aside) or [])
+    if versions:
+        fs.rename(max(versions, key=lambda v: v.getModificationTime()).getPath(), target)
+
+
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -115,9 +125,17 @@ def write_bucketed(df: DataFrame, path: str, schema: T.StructType, buckets: int
 
 
 def ensure_bucketed_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty bucketed session table unless it already exists."""
+    """Create an empty bucketed session table unless it already exists.
+
+    Its first bucket gets a file without rows, so that readers who only know the
+    folder find the columns.
+    """
     if not table_exists(spark, path):
-        write_bucketed(spark.createDataFrame([], schema), path, schema)
+        written = f"{path}.__written-{uuid.uuid4().hex[:12]}"
+        spark.createDataFrame([], schema).write.parquet(f"{written}/{BUCKET_COLUMN}=0")
+        fs, marker = filesystem(spark, f"{written}/_SUCCESS")
+        fs.create(marker).close()
+        put_in_place(spark, written, path)
 
 
 def _present_buckets(spark: SparkSession, path: str) -> set[int]:
@@ -299,19 +317,49 @@ def append_quarantine(spark: SparkSession, failed: DataFrame, path: str, at: Col
 LOCK_HOURS = 12
 
 
+def _lock_owner(fs, lock) -> str | None:
+    """Who holds a lock file, or None if there is none."""
+    if not fs.exists(lock):
+        return None
+    file = fs.open(lock)
+    try:
+        return file.readUTF()
+    finally:
+        file.close()
+
+
 @contextlib.contextmanager
 def run_lock(spark: SparkSession, folder: str, expires_hours: float = LOCK_HOURS) -> Iterator[None]:
     """Allow one run at a time on ``folder`` by creating a lock file exclusively.
 
-    A lock older than ``expires_hours`` was left by a run that died; it is
-    moved aside, which only one waiting run can do.
+    The file names its owner, who renews its time for as long as the run works.  So
+    a lock older than ``expires_hours`` was left by a run that died; it is moved
+    aside, which only one waiting run can do.  A run deletes no lock but its own.
     """
-    fs, hpath = filesystem(spark, f"{folder}/_run.lock")
-    if fs.exists(hpath) and time.time() - fs.getFileStatus(hpath).getModificationTime() / 1000 > expires_hours * 3600:
-        fs.rename(hpath, filesystem(spark, f"{folder}/_run.lock.expired-{uuid.uuid4().hex[:12]}")[1])
-    if not fs.createNewFile(hpath):
-        raise RuntimeError(f"another run holds {folder}/_run.lock")
+    fs, lock = filesystem(spark, f"{folder}/_run.lock")
+    if fs.exists(lock) and time.time() - fs.getFileStatus(lock).getModificationTime() / 1000 > expires_hours * 3600:
+        fs.rename(lock, filesystem(spark, f"{folder}/_run.lock.expired-{uuid.uuid4().hex[:12]}")[1])
+    owner = uuid.uuid4().hex
+    try:
+        file = fs.create(lock, False)
+    except Exception as error:
+        raise RuntimeError(f"another run holds {folder}/_run.lock") from error
+    file.writeUTF(owner)
+    file.close()
+
+    done = threading.Event()
+
+    def renew() -> None:
+        while not done.wait(max(expires_hours, 0.001) * 3600 / 4):
+            if _lock_owner(fs, lock) == owner:
+                fs.setTimes(lock, int(time.time() * 1000), -1)
+
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
     try:
         yield
     finally:
-        fs.delete(hpath, False)
+        done.set()
+        renewal.join()
+        if _lock_owner(fs, lock) == owner:
+            fs.delete(lock, False)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionmart.functions.text import is_json_object
-from sessionmart.functions.time import parse_iso_instant, utc_text
+from sessionmart.functions.time import parse_iso_instant, utc_date, utc_text
 from sessionmart.schemas import CLICK_MESSAGE_SCHEMA, CLICK_PAYLOAD_SCHEMA, REVENUE_TYPE
+from sessionmart.sources.tables import path_exists, table_exists
 
 TYPED_COLUMNS = ["sequence_number", "arrival_time", "user_id", "event_type", "product_id", "url", "event_time"]
 DEFAULT_GAP = "30 minutes"
@@ -85,10 +86,14 @@ def stream_sessions(enriched: DataFrame, gap: str = DEFAULT_GAP, delay: str = DE
         .groupBy("user_id", "category", F.session_window("event_time", gap).alias("w"))
         .agg(
             F.count(F.lit(1)).alias("event_count"),
-            F.sum(revenue).try_cast(REVENUE_TYPE).alias("revenue"),
+            F.sum(revenue).alias("revenue"),
             F.min("event_time").alias("session_start"),
         )
     )
+    return _session_rows(windows)
+
+
+def _session_rows(windows: DataFrame) -> DataFrame:
     return windows.select(
         F.concat(F.col("user_id"), F.lit("-"), utc_text(F.col("w.start"), "yyyy-MM-dd HH:mm:ss.SSS")).alias(
             "session_id"
@@ -96,7 +101,7 @@ def stream_sessions(enriched: DataFrame, gap: str = DEFAULT_GAP, delay: str = DE
         "user_id",
         "category",
         "event_count",
-        "revenue",
+        F.col("revenue").try_cast(REVENUE_TYPE).alias("revenue"),
         "session_start",
         F.col("w.end").alias("session_end"),
     )
@@ -117,37 +122,90 @@ def write_session_stream(sessions: DataFrame, path: str, checkpoint: str, trigge
     )
 
 
-# User id and time of the end-of-input marker; the NUL character keeps the id
-# apart from any id a client can send.
-MARKER_USER = "\u0000end-of-input"
-MARKER_TIME = "2999-01-01T00:00:00Z"
+def _open_groups(spark: SparkSession, checkpoint: str, values: list[str]) -> DataFrame:
+    """Keys and running values of the groups that a stopped stream still holds, read from its state store.
+
+    Values are named by place: the state store names them after their kind, so names can repeat there.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    types = [field.dataType.simpleString() for field in state.schema["value"].dataType]
+    named = F.col("value").cast("struct<" + ",".join(f"{name}:{kind}" for name, kind in zip(values, types)) + ">")
+    return state.select("key", named.alias("value"))
 
 
-def is_marker_window(sessions: DataFrame) -> Column:
-    """True for a window made by end-of-input markers."""
-    return (F.col("user_id") == F.lit(MARKER_USER)) & (F.col("session_start") >= parse_iso_instant(F.lit(MARKER_TIME)))
+def _held_sum(total: str, nothing: str) -> Column:
+    """A running sum, null while nothing has been added to it."""
+    return F.when(~F.col(nothing), F.col(total))
 
 
-def flush_record(spark: SparkSession, at: str = MARKER_TIME) -> DataFrame:
-    """A far-future end-of-input marker record.
+def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Session windows that are still open after a run of the session stream.
 
-    Session windows close only when the watermark passes them, so a finite
-    run ends by feeding one record from far in the future: it moves the
-    watermark past every real window, while its own window stays open and is
-    never emitted.
+    They stay in the stream's state: a later run goes on with them and emits each
+    when it closes.
     """
-    return spark.createDataFrame(
-        [("end-of-input", "end-of-input", MARKER_USER, None)],
-        "sequence_number string, shard_id string, partition_key string, arrival_time timestamp",
-    ).select(
-        "sequence_number",
-        "shard_id",
-        "partition_key",
-        parse_iso_instant(F.lit(at)).alias("arrival_time"),
-        F.to_json(F.struct(F.lit(MARKER_USER).alias("user_id"), F.lit(at).alias("event_time"))).alias("data"),
+    values = ["user_id", "category", "w", "event_count", "revenue", "no_revenue", "session_start"]
+    held = _open_groups(spark, checkpoint, values).select("value.*")
+    return _session_rows(held.withColumn("revenue", _held_sum("revenue", "no_revenue")))
+
+
+SALES_WINDOW = "5 minutes"
+
+
+def _sales_rows(windows: DataFrame) -> DataFrame:
+    return windows.select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "category",
+        "clicks",
+        "purchases",
+        F.coalesce(F.col("revenue").cast("decimal(22,2)"), F.lit(0).cast("decimal(22,2)")).alias("revenue"),
     )
 
 
+def live_sales(enriched: DataFrame, window: str = SALES_WINDOW, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Clicks, purchases and revenue per category and fixed window of event time, each emitted once when closed.
+
+    Redelivered records count once.  Their sequence numbers are remembered for as
+    long as their window is open: a copy that comes later is late anyway.
+    """
+    bought = F.col("event_type").eqNullSafe("purchase")
+    windowed = watermark_clicks(enriched, delay).withColumn("w", F.window("event_time", window))
+    counted = (
+        windowed.dropDuplicates(["sequence_number", "w"])
+        .withColumn("category", F.coalesce("category", F.lit("unknown")))
+        .groupBy("w", "category")
+        .agg(
+            F.count(F.lit(1)).alias("clicks"),
+            F.count(F.when(bought, 1)).alias("purchases"),
+            F.sum(F.when(bought, F.col("price"))).alias("revenue"),
+        )
+    )
+    return _sales_rows(counted)
+
+
+def open_sales(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows of ``live_sales`` that are still open after a run."""
+    values = ["clicks", "purchases", "revenue", "no_revenue"]
+    held = _open_groups(spark, checkpoint, values).select("key.*", "value.*")
+    return _sales_rows(held.withColumn("revenue", _held_sum("revenue", "no_revenue")))
+
+
+def from_first_start(messages: DataFrame, folder: str, start_at: Column | None = None) -> DataFrame:
+    """The records that arrive from the first start of a job on.
+
+    The first start keeps ``start_at`` (the current time by default) in ``folder``;
+    every later start reads it from there, so a restart skips nothing.  A skipped
+    record has the same arrival time when it is delivered again, and is skipped again.
+    """
+    spark, kept = messages.sparkSession, f"{folder}/first-start"
+    if not table_exists(spark, kept):
+        moment = F.current_timestamp() if start_at is None else start_at
+        spark.range(1).select(F.unix_micros(moment).alias("micros")).write.mode("overwrite").parquet(kept)
+    micros = spark.read.schema("micros long").parquet(kept).first()[0]
+    return messages.filter(F.col("arrival_time") >= F.timestamp_micros(F.lit(micros)))
+
+
 def land_batch(batch: DataFrame, batch_id: int, bronze_path: str, error_path: str) -> None:
     """Write one micro-batch of raw records: JSON objects to bronze, anything else to the error path.
 
@@ -191,9 +249,36 @@ def read_landed_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def dedup_stream(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """One record per sequence number; duplicate state is evicted once the arrival watermark passes."""
-    return messages.withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark(["sequence_number"])
+def keep_new_records(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Add the records of one micro-batch whose sequence number the table at ``path`` doesn't have yet.
+
+    A redelivered record has the arrival time of the first, so it is looked up only
+    among records of the batch's own days and span of arrival times: what has to be
+    read is bounded by them, however late a record or a copy comes.  A repeated
+    batch replaces its own files.
+    """
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(["sequence_number"]).withColumn("arrival_date", utc_date(F.col("arrival_time"))).withColumn("batch", F.lit(batch_id))
+    first, last = batch.agg(F.min(F.unix_micros("arrival_time")), F.max(F.unix_micros("arrival_time"))).first()
+    if first is None:
+        return
+    if path_exists(spark, path):
+        span = [F.timestamp_micros(F.lit(t)) for t in (first, last)]
+        held = spark.read.schema(fresh.schema).parquet(path).filter(F.col("batch") < batch_id)
+        held = held.filter(F.col("arrival_date").between(*map(utc_date, span)) & F.col("arrival_time").between(*span))
+        fresh = fresh.join(held.select("sequence_number"), "sequence_number", "left_anti").select(fresh.columns)
+    writer = fresh.hint("rebalance", "arrival_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("arrival_date", "batch").parquet(path)
+
+
+def write_distinct_records(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep one record per sequence number, whenever its copies arrive."""
+    return (
+        messages.writeStream.foreachBatch(lambda df, bid: keep_new_records(df, bid, path))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**_trigger_args(trigger))
+        .start()
+    )
 
 
 def write_append(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:

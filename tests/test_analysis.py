@@ -46,6 +46,25 @@ def test_names_show_later_refreshes(spark, lake_small):
     assert spark.sql(query).schema.names == GOLD_SCHEMA.names and same_rows(spark.sql(query), rows)
 
 
+def test_a_new_lake_is_named_and_then_refreshed(spark, lake_small):
+    folder, other = run_folder(spark, "new-lake"), run_folder(spark, "other-lake")
+    prefix = folder.rsplit("/", 1)[-1].replace("-", "_") + "_"
+    named_tables.register_tables(spark, folder, prefix)
+    assert {r.row_count for r in named_tables.describe_tables(spark, prefix).collect()} == {0}
+    raw, products = silver.raw_clicks(spark, lake_small), silver.catalog(spark, lake_small)
+    gold.refresh_lake(spark, raw, products, folder, instant(gold.DEFAULT_REFRESH_AT))
+    counts = {r.table_name: r.row_count for r in named_tables.describe_tables(spark, prefix).collect()}
+    loaded = silver.silver_load_counts(spark, lake_small).first()
+    assert counts["sessions"] == loaded.valid_sessions and counts["quarantine_sessions"] == loaded.quarantined_sessions
+    assert same_rows(spark.table(f"{prefix}gold.daily_revenue"), gold.build_daily_revenue(spark, lake_small))
+    with pytest.raises(ValueError):
+        named_tables.register_tables(spark, other, prefix)
+
+
+def test_stale_silver_publishes_nothing(spark, lake_small):
+    assert gold.hourly_lake_refresh(spark, lake_small, "2024-04-17T00:00:00Z").count() == 0
+
+
 def test_gap_reaches_the_whole_batch_job(spark, lake_small):
     folder = run_folder(spark, "gap")
     raw, products = silver.raw_clicks(spark, lake_small), silver.catalog(spark, lake_small)

@@ -13,6 +13,7 @@ from sessionmart.sources.catalog import conform_catalog
 from sessionmart.streaming import clicks as stream_ops
 from sessionmart.streaming import orders as order_stream
 from sessionmart.plans import streams as stream_plans
+from sessionmart.plans.lake import instant
 from tests import builders
 from tests.helpers import same_rows, spark_rows
 
@@ -100,7 +101,7 @@ def test_late_rows_follow_the_watermark(spark):
         spark.createDataFrame(run, CLICK_MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
         stream_plans.run_session_stream(spark, source, "*", cat, folder)
         emitted.append(spark.read.parquet(f"{folder}/sessions").count())
-    final = stream_plans.finish_session_stream(spark, source, "*", cat, folder)
+    final = stream_plans.sessions_so_far(spark, folder)
     windows = sorted((r["user_id"], r["session_start"].isoformat(), r["event_count"]) for r in final.collect())
     assert emitted[0] == 1
     assert windows == [
@@ -114,6 +115,36 @@ def test_late_rows_follow_the_watermark(spark):
     assert dropped == ["c"]
 
 
+def test_streams_go_on_after_a_finished_run(spark):
+    """Runs over two deliveries equal one run over both, for sessions and sales, and count redeliveries of sales once."""
+    cat = conform_catalog(builders.catalog(spark))
+    arrive = lambda minute: dt.datetime(2024, 1, 1, 12, minute, tzinfo=dt.timezone.utc)
+    first = [_message(1, "a", "2024-01-01T10:00:00Z", arrive(0)), _message(2, "b", "2024-01-01T10:04:00Z", arrive(0))]
+    second = [first[1], _message(3, "b", "2024-01-01T10:04:59Z", arrive(1)), _message(4, "a", "2024-01-01T13:00:00Z", arrive(2))]
+    results = []
+    for parts in ([first, second], [first + second]):
+        folder = tempfile.mkdtemp(prefix="sessionmart-go-on-")
+        for part in parts:
+            spark.createDataFrame(part, CLICK_MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/source")
+            stream_plans.run_session_stream(spark, f"{folder}/source", "*", cat, f"{folder}/a")
+            sales = stream_plans.run_sales_stream(stream_ops.read_message_stream(spark, f"{folder}/source"), cat, f"{folder}/b")
+        results.append((stream_plans.sessions_so_far(spark, f"{folder}/a"), sales))
+    assert same_rows(results[0][0], results[1][0]) and same_rows(results[0][1], results[1][1])
+    assert sorted((r["window_start"].isoformat(), r["clicks"]) for r in sales.collect()) == [("2024-01-01T10:00:00", 3), ("2024-01-01T13:00:00", 1)]
+
+
+def test_start_at_newest_skips_on_the_first_start_only(spark):
+    folder = tempfile.mkdtemp(prefix="sessionmart-newest-")
+    cat = conform_catalog(builders.catalog(spark))
+    arrive = lambda minute: dt.datetime(2024, 1, 1, 12, minute, tzinfo=dt.timezone.utc)
+    old, new = _message(1, "old", "2024-01-01T12:00:00Z", arrive(0)), _message(2, "new", "2024-01-01T11:59:00Z", arrive(5))
+    later = _message(3, "later", "2024-01-01T12:05:30Z", arrive(6))
+    for part, start in (([old, new], "2024-01-01T12:05:00Z"), ([old, later], "2024-01-01T13:00:00Z")):
+        spark.createDataFrame(part, CLICK_MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/source")
+        stream_plans.run_session_stream(spark, f"{folder}/source", "*", cat, folder, instant(start), at_newest=True)
+    assert sorted(r["user_id"] for r in stream_plans.sessions_so_far(spark, folder).collect()) == ["later", "new"]
+
+
 def test_landing_retry_replaces_its_files(spark):
     folder = tempfile.mkdtemp(prefix="sessionmart-land-")
     now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -131,8 +162,8 @@ def test_dedup_keeps_one_per_sequence(spark):
     now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     rows = [_message(1, "a", "2024-01-01T10:00:00Z", now)] * 3 + [_message(2, "a", "2024-01-01T10:00:00Z", now)]
     spark.createDataFrame(rows, CLICK_MESSAGE_SCHEMA).write.mode("append").parquet(f"{folder}/source")
-    deduped = stream_ops.dedup_stream(stream_ops.read_message_stream(spark, f"{folder}/source"))
-    query = stream_ops.write_append(deduped, f"{folder}/sink", f"{folder}/ckpt")
+    messages = stream_ops.read_message_stream(spark, f"{folder}/source")
+    query = stream_ops.write_distinct_records(messages, f"{folder}/sink", f"{folder}/ckpt")
     query.awaitTermination()
     got = sorted(r[0] for r in spark.read.parquet(f"{folder}/sink").select("sequence_number").collect())
     assert got == ["1", "2"]
@@ -162,13 +193,15 @@ def test_dedup_catches_redelivery_in_a_later_batch(spark):
     first = [_message(i, "a", "2024-01-01T10:00:00Z", now + dt.timedelta(seconds=i)) for i in (1, 2, 3)]
     # The consumer restarted: record 2 comes again, identical, with a new one.
     second = [first[1], _message(4, "a", "2024-01-01T10:00:00Z", now + dt.timedelta(seconds=4))]
-    for part in (first, second):
+    # A day later come a copy of record 3 and a new record that arrived 20 minutes before all others.
+    third = [_message(5, "a", "2024-01-01T10:00:00Z", now + dt.timedelta(days=1)), first[2], _message(6, "b", "2024-01-01T10:00:00Z", now - dt.timedelta(minutes=20))]
+    for part in (first, second, third):
         spark.createDataFrame(part, CLICK_MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/source")
-    deduped = stream_ops.dedup_stream(stream_ops.read_message_stream(spark, f"{folder}/source", files_per_trigger=1))
-    query = stream_ops.write_append(deduped, f"{folder}/sink", f"{folder}/ckpt")
+    messages = stream_ops.read_message_stream(spark, f"{folder}/source", files_per_trigger=1)
+    query = stream_ops.write_distinct_records(messages, f"{folder}/sink", f"{folder}/ckpt")
     query.awaitTermination()
     got = sorted(r[0] for r in spark.read.parquet(f"{folder}/sink").select("sequence_number").collect())
-    assert got == ["1", "2", "3", "4"]
+    assert got == ["1", "2", "3", "4", "5", "6"]
 
 
 def test_change_stream_restarts_mid_log(spark):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +68,32 @@ def test_expired_lock_is_taken_over(spark):
             pass
 
 
+def test_a_run_keeps_its_lock_and_deletes_no_other(spark):
+    folder = tempfile.mkdtemp()
+    lock = Path(folder, "_run.lock")
+    with tables.run_lock(spark, folder, expires_hours=1 / 3600):
+        time.sleep(3)  # far longer than the lock would last without renewal
+        with pytest.raises(RuntimeError), tables.run_lock(spark, folder, expires_hours=1 / 3600):
+            pass
+        lock.rename(f"{folder}/taken")
+        with tables.run_lock(spark, folder):
+            theirs = lock.read_bytes()
+            lock.rename(f"{folder}/theirs")
+        lock.write_bytes(theirs)
+    assert lock.exists()
+
+
+def test_table_moved_aside_comes_back(spark):
+    folder = tempfile.mkdtemp()
+    for n in (1, 2):
+        tables.materialize(spark.range(n), f"{folder}/t")
+    Path(folder, "t").rename(f"{folder}/t.__replaced-x")  # as if the run had ended between its two renames
+    tables.recover_table(spark, f"{folder}/t")
+    assert spark.read.parquet(f"{folder}/t").count() == 2
+    tables.recover_table(spark, f"{folder}/t")
+    assert spark.read.parquet(f"{folder}/t").count() == 2
+
+
 def test_text_after_an_object_is_not_an_object(spark):
     texts = ['{"a":1}', ' {"a":[1,2]} ', '{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "[1]", "ping", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(is_json_object(F.col("t")).alias("x")).collect()

@@ -226,11 +226,10 @@ def test_incremental_refresh_equals_full_rebuild(spark):
     early = builders.raw_clicks(spark, [r for r in rows if r[4] <= day2_end])
     everything = builders.raw_clicks(spark, rows)
     folder = _folder()
-    as_of = parse_iso_instant(F.lit("2024-01-02T06:00:00Z"))
-    gold_plans.refresh_lake(spark, early, cat, folder, run_at(), as_of)
+    gold_plans.refresh_lake(spark, early, cat, folder, run_at())
     since = parse_iso_instant(F.lit("2024-01-03T00:00:00Z"))
     for _ in range(2):
-        gold_plans.refresh_lake(spark, everything, cat, folder, run_at(), as_of, since=since)
+        gold_plans.refresh_lake(spark, everything, cat, folder, run_at(), since=since)
     silver = tables.read_table(spark, f"{folder}/silver/sessions", SESSION_SCHEMA)
     full = valid_sessions(silver_plans.sessions_from_raw(everything, cat))
     assert same_rows(silver, full)
