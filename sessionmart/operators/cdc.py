@@ -9,7 +9,7 @@ task.  Applying the winners is one anti-join plus one union.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionmart.schemas import ORDER_COLUMNS
@@ -70,3 +70,28 @@ def initial_order_state(orders: DataFrame) -> DataFrame:
 def visible_orders(state: DataFrame) -> DataFrame:
     """The orders table a reader sees: merge state without tombstones or bookkeeping."""
     return state.filter(~F.col("deleted")).select(*ORDER_COLUMNS)
+
+
+def logged_orders(orders: DataFrame) -> DataFrame:
+    """A full load as the first entries of an order log: no sequence, no time."""
+    nothing = {"change_seq": "long", "op": "string", "committed_at": "timestamp"}
+    return orders.select(*ORDER_COLUMNS, *[F.lit(None).cast(kind).alias(name) for name, kind in nothing.items()])
+
+
+def order_log(*parts: DataFrame) -> DataFrame:
+    """Log entries of several deliveries, each once, with the time at which later changes ended them.
+
+    Deliveries may overlap and come in any order.
+    """
+    entries = parts[0].select(*ORDER_COLUMNS, "change_seq", "op", "committed_at")
+    for part in parts[1:]:
+        entries = entries.unionByName(part.select(entries.columns))
+    later = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("change_seq")).rowsBetween(1, Window.unboundedFollowing)
+    return entries.dropDuplicates(["order_id", "change_seq"]).withColumn("valid_to", F.min("committed_at").over(later))
+
+
+def order_versions(log: DataFrame) -> DataFrame:
+    """Every version of every order that was ever in force, from a log with ends."""
+    in_force = F.col("committed_at").isNull() | F.col("valid_to").isNull() | (F.col("valid_to") > F.col("committed_at"))
+    shown = log.filter(in_force & F.coalesce(F.col("op") != "D", F.lit(True)))
+    return shown.select("order_id", F.col("committed_at").alias("valid_from"), "valid_to", *_IMAGE)

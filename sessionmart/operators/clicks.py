@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionmart.functions.text import salted_sha256, strip_query_string
+from sessionmart.functions.text import is_json_object, salted_sha256, strip_query_string
 from sessionmart.functions.time import parse_iso_instant
-from sessionmart.schemas import EVENT_TYPES
+from sessionmart.schemas import CLICK_PAYLOAD_SCHEMA, EVENT_TYPES
 
 EVENT_FIELDS = ["user_id", "event_type", "product_id", "url", "event_time"]
 
@@ -116,3 +116,31 @@ def unmatched_product_events(clean: DataFrame, catalog: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
     )
+
+
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Landed lines (``raw_line``) typed as clicks, each with the first ``reason`` why it is none, if any.
+
+    Fields are read by name from a line that is one whole JSON object; extra fields
+    and their order don't matter.
+    """
+    whole = F.coalesce(is_json_object(F.col("raw_line")), F.lit(False))
+    fields = lines.select("raw_line", whole.alias("whole"), F.from_json("raw_line", CLICK_PAYLOAD_SCHEMA).alias("_p"))
+    typed = fields.select("raw_line", "whole", "_p.*").withColumn("event_time", parse_iso_instant(F.col("event_time")))
+    reason = (
+        F.when(~F.col("whole"), F.lit("malformed"))
+        .when(F.col("user_id").isNull(), F.lit("missing_user_id"))
+        .when(F.col("event_time").isNull(), F.lit("bad_event_time"))
+        .when(~_known_event_type(), F.lit("bad_event_type"))
+    )
+    return typed.withColumn("reason", reason).drop("whole")
+
+
+def clicks_in_lines(typed: DataFrame) -> DataFrame:
+    """The typed clicks of the lines that pass."""
+    return typed.filter(F.col("reason").isNull()).select(*EVENT_FIELDS)
+
+
+def rejected_lines(typed: DataFrame) -> DataFrame:
+    """The whole text of every line that can't become a clean click, with the reason."""
+    return typed.filter(F.col("reason").isNotNull()).select("raw_line", "reason")

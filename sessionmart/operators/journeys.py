@@ -1,4 +1,4 @@
-"""Where shoppers come from and which product they go to next."""
+"""Where shoppers come from, which product they go to next and what they leave in the cart."""
 
 from __future__ import annotations
 
@@ -40,3 +40,23 @@ def next_products(sessionized: DataFrame, k: int = 10) -> DataFrame:
     best = Window.partitionBy("product_id").orderBy(F.desc("shoppers"), F.desc("steps"), "next_product_id")
     ranked = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("product_id", "rank", "next_product_id", "shoppers", "steps")
+
+
+def abandoned_carts(enriched: DataFrame) -> DataFrame:
+    """Per user and product: the latest carting that no purchase of the product followed.
+
+    ``last_seen`` is the user's latest click of any kind.  Clicks are reduced to one
+    row per user and product first, so a busy user never gathers clicks in one task.
+    """
+    latest = lambda kind: F.max(F.when(F.col("event_type") == kind, F.col("event_time")))
+    carts = enriched.groupBy("user_id", "product_id").agg(
+        latest("add_to_cart").alias("carted_at"),
+        latest("purchase").alias("bought_at"),
+        F.max("category").alias("category"),
+        F.max("price").alias("price"),
+        F.max("event_time").alias("last_click"),
+    )
+    seen = carts.withColumn("last_seen", F.max("last_click").over(Window.partitionBy("user_id")))
+    left = F.col("bought_at").isNull() | (F.col("bought_at") < F.col("carted_at"))
+    waiting = seen.filter(F.col("product_id").isNotNull() & F.col("carted_at").isNotNull() & left)
+    return waiting.select("user_id", "product_id", "carted_at", "category", "price", "last_seen")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionmart.functions.numeric import rate_half_up
@@ -266,3 +266,36 @@ def session_funnel(sessionized: DataFrame) -> DataFrame:
         F.count_if("carted").cast("long").alias("carted"),
         F.count_if(F.coalesce("purchased", F.lit(False))).cast("long").alias("purchased"),
     )
+
+
+# Sketches of 2^13 registers: a standard error of about one per cent, and 8 KB at most.
+SKETCH_SIZE = 13
+
+
+def daily_audience(sessions: DataFrame) -> DataFrame:
+    """Per UTC start date and category: the sessions, and a sketch of their users that can be merged with others."""
+    return sessions.groupBy(utc_date(F.col("session_start")).alias("activity_date"), "category").agg(
+        F.count(F.lit(1)).alias("sessions"), F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("users")
+    )
+
+
+def audience_by_period(daily: DataFrame) -> DataFrame:
+    """Sessions and estimated unique users per week, month and overall, for each category and (null) for all.
+
+    Reads the daily figures alone, whose number follows the calendar.
+    """
+    start = lambda unit: F.trunc("activity_date", unit)
+    periods = [("week", start("week")), ("month", start("month")), ("all", F.lit(None).cast("date"))]
+    period = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), first.alias("start")) for name, first in periods]))
+    spread = daily.withColumn("period", period).withColumn("category", F.explode(F.array("category", F.lit(None))))
+    merged = spread.groupBy("period", "category").agg(
+        F.sum("sessions").alias("sessions"), F.hll_union_agg("users").alias("users"), F.min("activity_date").alias("first")
+    )
+    earliest = F.min("first").over(Window.partitionBy())
+    return merged.select(
+        F.col("period.name").alias("period"),
+        F.coalesce("period.start", earliest).alias("period_start"),
+        "category",
+        "sessions",
+        F.hll_sketch_estimate("users").cast("double").alias("approx_users"),
+    )

@@ -30,12 +30,6 @@ def affected_users(clean: DataFrame, since: Column) -> DataFrame:
     return clean.filter(F.col("landed_at") > since).select("user_id").distinct()
 
 
-def replay_users(target: DataFrame, rebuilt: DataFrame, users: DataFrame) -> DataFrame:
-    """Replace every target row of ``users`` by ``rebuilt``; other users' rows stay as they are."""
-    kept = target.join(users, "user_id", "left_anti")
-    return kept.select(*SESSION_COLUMNS).unionByName(rebuilt.select(*SESSION_COLUMNS))
-
-
 def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
     """UTC start dates of sessions added, removed or changed between two versions of silver rows."""
     cols = SESSION_COLUMNS
@@ -50,12 +44,6 @@ def on_days(df: DataFrame, days: DataFrame, how: str) -> DataFrame:
     return df.join(other, F.col("activity_date").eqNullSafe(F.col("_day")), how)
 
 
-def refresh_changed_days(prior_gold: DataFrame, new_gold_of_changed: DataFrame, days: DataFrame) -> DataFrame:
-    """Prior gold rows of unchanged days, untouched, plus rebuilt rows of the changed days."""
-    kept = on_days(prior_gold, days, "left_anti")
-    return kept.unionByName(new_gold_of_changed.select(*prior_gold.columns))
-
-
 def _sessions_per_run(enriched_runs: DataFrame, split_seconds: int) -> DataFrame:
     sessions = sessions_from_clicks(enriched_runs, split_seconds=split_seconds, keys=("user_id", "_run"))
     return sessions.filter(session_contract())

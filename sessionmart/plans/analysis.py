@@ -9,8 +9,9 @@ from sessionmart.operators import clicks as click_ops
 from sessionmart.operators import journeys, ledger, marts
 from sessionmart.operators.sessionize import sessionize
 from sessionmart.operators.sessions import enrich_clicks, sessions_by_gap, sessions_from_clicks, valid_sessions
-from sessionmart.plans.lake import prepare, table
-from sessionmart.plans.silver import catalog, raw_clicks
+from sessionmart.plans.lake import prepare, run_folder, table
+from sessionmart.plans.silver import catalog, raw_clicks, silver_rows
+from sessionmart.sources import tables
 
 
 def compare_session_gaps(spark: SparkSession, lake_dir: str, gaps: tuple[int, ...] = (15, 30, 60)) -> DataFrame:
@@ -36,3 +37,15 @@ def daily_order_ledger(spark: SparkSession, lake_dir: str) -> DataFrame:
     """What each day's order changes add to and take from turnover, per currency."""
     prepare(spark)
     return ledger.daily_order_ledger(table(spark, lake_dir, "shop_orders"), table(spark, lake_dir, "order_changes"))
+
+
+def abandoned_carts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Products that shoppers put in the cart and haven't bought since."""
+    return journeys.abandoned_carts(enrich_clicks(click_ops.clean_clicks(raw_clicks(spark, lake_dir)), catalog(spark, lake_dir)))
+
+
+def unique_users_by_period(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Unique shoppers per week, month and overall, from figures stored per day."""
+    path = f"{run_folder(spark, 'gold')}/daily_audience"
+    tables.materialize(marts.daily_audience(silver_rows(spark, lake_dir)), path)
+    return marts.audience_by_period(spark.read.parquet(path))

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sessionmart.operators import cdc
 from sessionmart.operators import history as hist
@@ -18,8 +19,17 @@ from sessionmart.schemas import (
     SESSION_LOAD_SCHEMA,
     SESSION_SCHEMA,
 )
-from sessionmart.sources import tables
-
+from sessionmart.sources import tables, versions
+
+ORDER_LOG_SCHEMA = T.StructType(
+    ORDER_SCHEMA.fields
+    + [
+        T.StructField("change_seq", T.LongType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+    ]
+)
 DEFAULT_AT = "2024-03-25T00:00:00Z"
 # Later than any commit: reads the current state of a history.
 END_OF_TIME = "9999-12-31T00:00:00Z"
@@ -88,3 +98,25 @@ def apply_order_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
 def orders_as_of(spark: SparkSession, lake_dir: str, at: str = DEFAULT_AT) -> DataFrame:
     """Orders as they stood at ``at``."""
     return cdc.orders_as_of(shop_orders(spark, lake_dir), order_changes(spark, lake_dir), instant(at))
+
+
+def add_to_order_history(spark: SparkSession, delivered: DataFrame, path: str) -> None:
+    """Take log entries into the stored order history, whenever they were committed.
+
+    Only the buckets of the orders they belong to are read and rewritten.
+    """
+    known = versions.read_versions(spark, path, ORDER_LOG_SCHEMA, buckets=versions.buckets_of(delivered, "order_id"))
+    versions.write_version(cdc.order_log(known, delivered), path, "order_id", versions.next_version(spark, path))
+
+
+def stored_order_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every version of every order and when it was in force."""
+    return cdc.order_versions(versions.read_versions(spark, path, ORDER_LOG_SCHEMA))
+
+
+def order_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The orders' whole past: the full load, then the change log taken into its stored history."""
+    path = f"{run_folder(spark, 'order-history')}/orders"
+    add_to_order_history(spark, cdc.logged_orders(shop_orders(spark, lake_dir)), path)
+    add_to_order_history(spark, order_changes(spark, lake_dir), path)
+    return stored_order_history(spark, path)

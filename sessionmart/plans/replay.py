@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sessionmart.functions.time import utc_date
 from sessionmart.operators import clicks as click_ops
@@ -48,19 +49,32 @@ def replay_late_events(spark: SparkSession, lake_dir: str, since: str = DEFAULT_
     )
 
 
+def replace_days(spark: SparkSession, rows: DataFrame, days: DataFrame, gold_path: str) -> None:
+    """Replace the ``days`` of a gold table that has a folder per day; ``rows`` are all of theirs.
+
+    A day without sessions left gets a file without rows.
+    """
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("activity_date").parquet(gold_path)
+    gone = days.where("activity_date IS NOT NULL").join(rows.select("activity_date"), "activity_date", "left_anti")
+    columns = T.StructType([f for f in GOLD_SCHEMA.fields if f.name != "activity_date"])
+    for day in gone.collect():  # as many as the calendar has at most
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{gold_path}/activity_date={day[0]}")
+
+
 def incremental_gold_refresh(spark: SparkSession, lake_dir: str, since: str = DEFAULT_SINCE) -> DataFrame:
     """Gold after a silver repair, rebuilding only the days whose sessions changed.
 
-    Prior gold is built from silver before the repair; after it, the days
-    holding a session that was added, removed or changed are recomputed from
-    the repaired silver (only those days' sessions are aggregated) and the
-    other days' rows are kept exactly as they were.
+    Prior gold is built from silver before the repair, in a folder per day; after
+    it, the days holding a session that was added, removed or changed are recomputed
+    from the repaired silver (only those days' sessions are aggregated).  The files
+    of other days stay as they are.
     """
     folder = run_folder(spark, "gold-refresh")
     silver_path = _silver_copy(spark, lake_dir, folder)
     gold_path = f"{folder}/daily_revenue"
     prior = tables.read_table(spark, silver_path, SESSION_SCHEMA)
-    tables.materialize(daily_revenue(prior), gold_path)
+    tables.materialize(daily_revenue(prior), gold_path, partition_by=["activity_date"])
     prior_snapshot = f"{folder}/sessions_before_repair"
     tables.materialize(prior, prior_snapshot)
 
@@ -72,10 +86,8 @@ def incremental_gold_refresh(spark: SparkSession, lake_dir: str, since: str = DE
     changed_sessions = replay_ops.on_days(
         repaired.withColumn("activity_date", utc_date(F.col("session_start"))), days, "left_semi"
     ).drop("activity_date")
-    refreshed = replay_ops.refresh_changed_days(
-        tables.read_table(spark, gold_path, GOLD_SCHEMA), daily_revenue(changed_sessions), days
-    )
-    return tables.replace_table(spark, refreshed, gold_path, GOLD_SCHEMA)
+    replace_days(spark, daily_revenue(changed_sessions), days, gold_path)
+    return tables.read_table(spark, gold_path, GOLD_SCHEMA)
 
 
 def _enriched_clean(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -20,6 +20,12 @@ def read_clicks(spark: SparkSession, path: str, schema: T.StructType = RAW_CLICK
     return spark.read.schema(schema).option("timestampFormat", LANDED_TIMESTAMP_FORMAT).json(path)
 
 
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Landed lines as they are, whatever they hold, as ``raw_line``."""
+    reader = spark.read if line_end is None else spark.read.option("lineSep", line_end)
+    return reader.text(path).select(F.col("value").alias("raw_line"))
+
+
 def land_bronze(raw: DataFrame, path: str, records_per_file: int = 1_000_000) -> None:
     """Append raw clicks as gzip JSON lines under ``ingest_date=YYYY-MM-DD`` folders.
 

@@ -1,22 +1,22 @@
 """Streaming change-data capture: merge each micro-batch of order changes into the orders table.
 
 The table is kept as merge state (after-image, sequence of the change applied
-last, delete tombstone) in one folder per micro-batch: batch ``n`` reads the
-state left by the latest earlier batch and writes ``batch=<n>``.  A retried
-batch overwrites its own folder from the same inputs, so a restart neither
-skips nor reapplies a batch; and because a change only wins over a lower
+last, delete tombstone) in buckets of orders.  A batch reads and writes only the
+buckets of the orders it changes, as version ``batch id`` of each.  A retried
+batch starts from the same earlier versions and replaces its own, so a restart
+neither skips nor reapplies a batch; and because a change only wins over a lower
 sequence, late, repeated or out-of-order deliveries cannot undo newer ones.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionmart.operators import cdc
 from sessionmart.schemas import ORDER_CHANGE_SCHEMA, ORDER_SCHEMA
-from sessionmart.sources import tables
-from pyspark.sql import types as T
+from sessionmart.sources import versions
 
 STATE_SCHEMA = T.StructType(
     ORDER_SCHEMA.fields + [T.StructField("last_seq", T.LongType()), T.StructField("deleted", T.BooleanType())]
@@ -30,34 +30,14 @@ def read_change_stream(spark: SparkSession, folder: str, file_glob: str = "*", f
     return reader.parquet(folder)
 
 
-def _batch_ids(spark: SparkSession, state_root: str) -> list[int]:
-    fs, hpath = tables.filesystem(spark, state_root)
-    if not fs.exists(hpath):
-        return []
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
-def latest_state(spark: SparkSession, state_root: str, before: int | None = None) -> DataFrame:
-    """Merge state after the latest completed batch (below ``before`` when given)."""
-    ids = [i for i in _batch_ids(spark, state_root) if before is None or i < before]
-    folder = f"{state_root}/batch={ids[-1]}" if ids else f"{state_root}/initial"
-    return tables.read_table(spark, folder, STATE_SCHEMA)
-
-
 def start_state(orders: DataFrame, state_root: str) -> None:
     """Seed the merge state with the full load."""
-    cdc.initial_order_state(orders).write.mode("overwrite").parquet(f"{state_root}/initial")
+    versions.write_version(cdc.initial_order_state(orders), state_root, "order_id", -1)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str) -> None:
-    previous = latest_state(spark, state_root, before=batch_id)
-    merged = cdc.merge_change_batch(previous, batch)
-    merged.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
+    previous = versions.read_versions(spark, state_root, STATE_SCHEMA, batch_id, versions.buckets_of(batch, "order_id"))
+    versions.write_version(cdc.merge_change_batch(previous, batch), state_root, "order_id", batch_id)
 
 
 def merge_change_stream(
@@ -71,4 +51,4 @@ def merge_change_stream(
 
 
 def current_orders(spark: SparkSession, state_root: str) -> DataFrame:
-    return cdc.visible_orders(latest_state(spark, state_root))
+    return cdc.visible_orders(versions.read_versions(spark, state_root, STATE_SCHEMA))
