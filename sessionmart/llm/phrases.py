@@ -41,6 +41,7 @@ DENSE_PAIRS = 1 << 17
 SLOTS = 1 << 19
 FILTER_WORDS = 1 << 20  # of 64 bits each: 8 MB in all, whatever the number of phrases
 SORTED_ROWS = 100_000
+PARTS = 16
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # What each byte is: part of a word, white space between words, or the end of a piece.
@@ -180,7 +181,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def count_longer(texts: DataFrame, words: int, known: PhraseFilter, ranked: np.ndarray) -> DataFrame:
-    """(first, second, key, a): how often pairs of known phrases of ``words`` words overlap to one of ``words`` + 1."""
+    """(first, second, a): how often pairs of known phrases of ``words`` words overlap to one of ``words`` + 1."""
     shared = texts.sparkSession.sparkContext.broadcast((known, Ranking(ranked)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,11 +199,17 @@ def count_longer(texts: DataFrame, words: int, known: PhraseFilter, ranked: np.n
                     held = frequent.has(longer)
                     at, keys = at[follows][held], longer[held]
             first, second, times = count_pairs(first, second, ranking)
-            columns = [first.view(np.int64), second.view(np.int64), _pair_keys(first, second).view(np.int64), times]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["first", "second", "key", "a"])
+            columns = [first.view(np.int64), second.view(np.int64), times]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["first", "second", "a"])
 
-    counted = texts.mapInArrow(count, "first long, second long, key long, a long")
-    return counted.groupBy("first", "second", "key").agg(F.sum("a").alias("a"))
+    return texts.mapInArrow(count, "first long, second long, a long").groupBy("first", "second").agg(F.sum("a").alias("a"))
+
+
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the hash of each pair as the ``key`` of the longer phrase."""
+    for batch in batches:
+        keys = _pair_keys(*(batch.column(c).to_numpy().view(np.uint64) for c in ("first", "second")))
+        yield batch.append_column("key", pa.array(keys.view(np.int64)))
 
 
 def _lengthened(counted: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -255,7 +262,8 @@ def mine_phrases(docs: DataFrame, least: int = LEAST, max_words: int = MAX_WORDS
         known = _add_to_filter(known, phrases)
         ranked = phrases.orderBy(F.desc("a"), "key").select("key").limit(RANKS).toArrow()["key"].to_numpy().view(np.uint64)
         counted = count_longer(texts, size, known, ranked).where(F.col("a") >= least)
-        phrases = written(_lengthened(counted, phrases), f"phrases-{size + 1}")
+        named = counted.mapInArrow(_named, "first long, second long, a long, key long")
+        phrases = written(_lengthened(named, phrases), f"phrases-{size + 1}")
         levels.append(phrases)
 
     candidates = None
@@ -269,7 +277,7 @@ def mine_phrases(docs: DataFrame, least: int = LEAST, max_words: int = MAX_WORDS
 
     # The first phrases of each part of a language, then the first of these: no task sorts a whole language.
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    part = F.pmod(F.xxhash64("phrase"), F.lit(1 + scored.count() // SORTED_ROWS))
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS + scored.count() // SORTED_ROWS))
     first = scored.withColumn("part", part).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
     ranked = first.where(F.col("rank") <= top).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
     return ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
