@@ -3,11 +3,18 @@
 Each stage takes the documents that the one before it kept.  Between stages they
 are written to the shared folder and read again, so a lost executor costs one
 stage at most.
+
+Documents need ``doc_id``, ``text`` and ``source``; other columns, whatever their
+names, pass through every stage.  Null texts count as empty and null sources as
+one source.  Ids may repeat or be null: rows are told apart by themselves.  Of
+equal texts the longest original stays, then the smallest id; of near duplicates
+the smallest id.  Without documents the result is empty.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionmart.config import scratch_folder
 from sessionmart.llm import exact_dedup, mixing, near_duplicates, pieces, quality
@@ -34,9 +41,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts; the result has ``ids`` beside each document's other columns."""
+    """Encode the texts; the ids take the place of the text.
+
+    Their column is ``ids``, with underscores added while a column of that name exists.
+    """
+    name = "ids"
+    while name in docs.columns:
+        name += "_"
     encoded = pieces.encode_texts(docs, pieces.read_model())
-    return encoded.select(*[f"record.{c}" for c in docs.columns if c not in ("text", "ids")], "ids")
+    return encoded.select(*[F.col(f"record.`{c}`").alias(c) for c in docs.columns if c != "text"], F.col("ids").alias(name))
 
 
 STAGES = [
