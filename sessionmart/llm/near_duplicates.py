@@ -156,7 +156,8 @@ def _chain(percent: int):
             if sum(map(len, one)) > 1 << 20:
                 one, other = ([x] for x in local_roots(np.concatenate(one), np.concatenate(other)))
         nodes, roots = local_roots(np.concatenate(one), np.concatenate(other))
-        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(roots)], ["a", "b"])
+        linked = nodes != roots
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(roots[linked])], ["a", "b"])
 
     return run
 

@@ -117,10 +117,11 @@ def test_components(spark):
     assert found == {(k, 0) for k in range(51)} | {(100, 60), (80, 60), (60, 60)}
 
 
-def test_components_of_busy_nodes(spark):
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_components_of_busy_nodes(spark, limit):
     """Two stars whose centres have thousands of edges, joined by one of their tips."""
     edges = [(1, k) for k in range(10, 4000)] + [(2, k) for k in range(3999, 7000)] + [(8000 + k, 7999) for k in range(1500)]
-    found = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
+    found = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long"), limit).collect()))
     expected = {k: 1 for k in (1, 2, *range(10, 7000))} | {k: 7999 for k in range(7999, 9500)}
     assert found == expected
 
