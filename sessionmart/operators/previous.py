@@ -1,4 +1,4 @@
-"""The row just before each row of a key, without gathering a hot key in one task."""
+"""What came just before each row of a key, without gathering a hot key in one task."""
 
 from __future__ import annotations
 
@@ -26,3 +26,23 @@ def with_previous(
         .join(carried, [*keys, "_slice"])
         .select(*df.columns, F.coalesce("_before", "_carried").alias("previous"))
     )
+
+
+def with_latest(df: DataFrame, keys: Sequence[str], time_col: str, slice_of: Column, value_col: str) -> DataFrame:
+    """Add ``latest``: the last non-null ``value_col`` of the key at or before each row's time.
+
+    ``keys`` and ``time_col`` are non-null, and no two values of a key share a
+    time.  ``slice_of`` is a non-null number that never falls with time; the
+    window runs per key and slice, and one value per slice is carried on.
+    """
+    sliced = df.withColumn("_slice", slice_of)
+    so_far = Window.partitionBy(*keys, "_slice").orderBy(time_col)
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    known_at = F.when(F.col(value_col).isNotNull(), F.col(time_col))
+    lasts = sliced.groupBy(*keys, "_slice").agg(F.max_by(value_col, known_at).alias("_last"))
+    carried = lasts.select(*keys, "_slice", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    return (
+        sliced.withColumn("_within", F.last(value_col, ignorenulls=True).over(so_far))
+        .join(carried, [*keys, "_slice"])
+        .select(*df.columns, F.coalesce("_within", "_carried").alias("latest"))
+    )

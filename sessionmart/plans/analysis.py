@@ -9,6 +9,7 @@ from sessionmart.operators import clicks as click_ops
 from sessionmart.operators import journeys, ledger, marts
 from sessionmart.operators.sessionize import sessionize
 from sessionmart.operators.sessions import enrich_clicks, sessions_by_gap, sessions_from_clicks, valid_sessions
+from sessionmart.plans.history import apply_order_changes
 from sessionmart.plans.lake import prepare, run_folder, table
 from sessionmart.plans.silver import catalog, raw_clicks, silver_rows
 from sessionmart.sources import tables
@@ -39,6 +40,12 @@ def daily_order_ledger(spark: SparkSession, lake_dir: str) -> DataFrame:
     return ledger.daily_order_ledger(table(spark, lake_dir, "shop_orders"), table(spark, lake_dir, "order_changes"))
 
 
+def order_turnover_by_channel(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Turnover of real orders, refunds and deletions included, by the channel that brought the shopper."""
+    clean = click_ops.clean_clicks(raw_clicks(spark, lake_dir))
+    return journeys.turnover_by_channel(apply_order_changes(spark, lake_dir), journeys.visits(clean))
+
+
 def abandoned_carts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Products that shoppers put in the cart and haven't bought since."""
     return journeys.abandoned_carts(enrich_clicks(click_ops.clean_clicks(raw_clicks(spark, lake_dir)), catalog(spark, lake_dir)))

@@ -8,6 +8,8 @@ the sink read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from sessionmart.streaming import orders as order_stream
 
 MESSAGES = "click_messages"
 CHANGES = "order_changes"
+MAX_FILE_BYTES = 1 << 20
 DEFAULT_START_AT = "2024-03-26T16:00:00Z"
 
 
@@ -183,6 +186,21 @@ def _landed(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("sequence_number", "arrival_time", "data", "destination")
 
 
+def stream_land_by_size(spark: SparkSession, lake_dir: str, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+    """Land the stream in files of ``max_bytes`` at most; per destination and arrival date, what was landed in which sizes."""
+    folder = run_folder(spark, "stream-landing")
+    roots = {"bronze": f"{folder}/bronze", "error": f"{folder}/error"}
+    stream_ops.land_stream(
+        _messages(spark, lake_dir), *roots.values(), f"{folder}/_checkpoint", trigger=None, max_bytes=max_bytes
+    ).awaitTermination()
+    sizes = [
+        stream_ops.landed_file_sizes(spark, path).select(F.lit(name).alias("destination"), "*")
+        for name, path in roots.items()
+        if tables.path_exists(spark, path)
+    ]
+    return reduce(DataFrame.unionByName, sizes)
+
+
 def landed_records_as_clicks(records: DataFrame) -> DataFrame:
     """Landed stream records as raw clicks: payload fields as text, arrival time as landing time."""
     payload = stream_ops.payload_fields(F.col("data"))

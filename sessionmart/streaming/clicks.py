@@ -10,8 +10,11 @@ so a restart resumes without losing or repeating output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionmart.functions.text import is_json_object
@@ -206,19 +209,60 @@ def from_first_start(messages: DataFrame, folder: str, start_at: Column | None =
     return messages.filter(F.col("arrival_time") >= F.timestamp_micros(F.lit(micros)))
 
 
-def land_batch(batch: DataFrame, batch_id: int, bronze_path: str, error_path: str) -> None:
+def fill_files(records: DataFrame, folders: Sequence[str], max_bytes: int) -> DataFrame:
+    """Add ``file``: the number of the file within its folder (a value of ``folders``) that each record goes to.
+
+    A record's size is that of its ``data`` and a line end.  No file exceeds
+    ``max_bytes`` unless it holds a single record, and a folder gets at most
+    1 + 2 * its bytes / ``max_bytes`` files: a record of over half a file has one of
+    its own (a negative number), and the others follow each other in steps that leave room
+    for the largest of them.  Positions are summed per input partition first, so no task
+    sees all records of a folder.
+    """
+    placed = records.withColumns(
+        {"_folder": F.struct(*folders), "_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id(), "_size": F.octet_length("data") + F.lit(1).cast("long")}
+    )
+    small = F.when(2 * F.col("_size") <= max_bytes, F.col("_size"))
+    before = Window.partitionBy("_folder").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("_folder", "_part").agg(F.sum(small).alias("_bytes"), F.max(small).alias("_largest"))
+    parts = parts.select(
+        "_folder",
+        "_part",
+        F.coalesce(F.sum("_bytes").over(before), F.lit(0)).alias("_start"),
+        (max_bytes - F.max("_largest").over(Window.partitionBy("_folder"))).alias("_step"),
+    )
+    within = Window.partitionBy("_folder", "_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("_start") + F.coalesce(F.sum("_within").over(within), F.lit(0))
+    return (
+        placed.withColumn("_within", small)
+        .join(parts, ["_folder", "_part"])
+        .withColumn("file", F.when(F.col("_within").isNull(), -1 - F.col("_row")).otherwise(F.floor(start / F.col("_step"))))
+        .select(*records.columns, "file")
+    )
+
+
+def land_batch(batch: DataFrame, batch_id: int, bronze_path: str, error_path: str, max_bytes: int | None = None) -> None:
     """Write one micro-batch of raw records: JSON objects to bronze, anything else to the error path.
 
     Each batch owns the folder ``batch=<id>`` on both paths and overwrites
     it, so a retried batch replaces its own files instead of adding copies.
+    With ``max_bytes`` the records lie in a folder per arrival date, in files
+    filled up to that size.
     """
-    routed = batch.withColumn("_ok", is_json_object(F.col("data"))).persist()
+    routed = batch.withColumn("_ok", is_json_object(F.col("data")))
+    folders = []
+    if max_bytes is not None:
+        dated = routed.withColumn("ingest_date", utc_date(F.col("arrival_time")))
+        folders = ["ingest_date", "file"]
+        routed = fill_files(dated, ["_ok", "ingest_date"], max_bytes).repartition("_ok", *folders)
+    routed = routed.persist()
     try:
         for ok, root in ((True, bronze_path), (False, error_path)):
             (
                 routed.filter(F.col("_ok") == F.lit(ok))
                 .drop("_ok")
                 .write.mode("overwrite")
+                .partitionBy(*folders)
                 .option("compression", "gzip")
                 .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
                 .json(f"{root}/batch={batch_id}")
@@ -228,17 +272,36 @@ def land_batch(batch: DataFrame, batch_id: int, bronze_path: str, error_path: st
 
 
 def land_stream(
-    messages: DataFrame, bronze_path: str, error_path: str, checkpoint: str, trigger: str | None = "60 seconds"
+    messages: DataFrame,
+    bronze_path: str,
+    error_path: str,
+    checkpoint: str,
+    trigger: str | None = "60 seconds",
+    max_bytes: int | None = None,
 ) -> StreamingQuery:
-    """Land streamed records as gzip JSON lines every ``trigger``, errors on their own path."""
+    """Land streamed records as gzip JSON lines every ``trigger``, errors on their own path.
+
+    A file closes with its batch, or earlier when it reaches ``max_bytes``.
+    """
     return (
-        messages.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, bronze_path, error_path))
+        messages.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, bronze_path, error_path, max_bytes))
         .option("checkpointLocation", checkpoint)
         .trigger(**_trigger_args(trigger))
         .start()
     )
 
 
+def landed_file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """Per arrival date: records landed by size at ``path``, their bytes, and the number and largest size of files."""
+    schema = T.StructType([*CLICK_MESSAGE_SCHEMA.fields, T.StructField("ingest_date", T.DateType())])
+    records = spark.read.schema(schema).json(path)
+    size = F.octet_length("data") + F.lit(1).cast("long")
+    files = records.groupBy("ingest_date", F.col("_metadata.file_path").alias("name")).agg(F.count("*").alias("records"), F.sum(size).alias("bytes"))
+    return files.groupBy("ingest_date").agg(
+        F.sum("records").alias("records"), F.sum("bytes").alias("bytes"), F.count("*").alias("files"), F.max("bytes").alias("largest_file")
+    )
+
+
 def read_landed_records(spark: SparkSession, path: str) -> DataFrame:
     """Landed records read back, without the batch folder column."""
     return (

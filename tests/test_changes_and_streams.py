@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import tempfile
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from sessionmart.operators import cdc
 from sessionmart.schemas import CLICK_MESSAGE_SCHEMA, ORDER_CHANGE_SCHEMA, ORDER_SCHEMA
 from sessionmart.sources.catalog import conform_catalog
@@ -15,7 +19,7 @@ from sessionmart.streaming import orders as order_stream
 from sessionmart.plans import streams as stream_plans
 from sessionmart.plans.lake import instant
 from tests import builders
-from tests.helpers import same_rows, spark_rows
+from tests.helpers import assert_same_rows, plan_sql, same_rows, spark_rows
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -214,3 +218,36 @@ def test_change_stream_restarts_mid_log(spark):
         query.awaitTermination()
     expected = cdc.apply_changes(_orders(spark), spark.createDataFrame(CHANGES, ORDER_CHANGE_SCHEMA))
     assert same_rows(order_stream.current_orders(spark, state), expected)
+
+
+@pytest.mark.parametrize("lake", ["lake_small", "lake_odd"])
+@pytest.mark.parametrize("max_bytes", [2_000, stream_plans.MAX_FILE_BYTES])
+def test_files_close_at_their_size(spark, request, lake, max_bytes):
+    lake_dir = request.getfixturevalue(lake)
+    landed = stream_plans.stream_land_by_size(spark, lake_dir, max_bytes).cache()
+    assert_same_rows(landed.drop("files", "largest_file"), lake_dir, plan_sql("landed_sizes"))
+    for row in landed.collect():
+        assert row.largest_file <= max_bytes and math.ceil(row.bytes / max_bytes) <= row.files <= 1 + 2 * row.bytes / max_bytes
+
+
+def test_records_of_any_size_are_filed(spark):
+    sizes = [1, 40, 60, 99, 100, 101, 5000, 50, 51, 49, 50] * 7 + [0]
+    records = spark.createDataFrame([(k % 2 or None, "é" * (n // 2) + "x" * (n % 2)) for k, n in enumerate(sizes)], "folder int, data string").repartition(5)
+    size = F.octet_length("data") + 1
+    files = stream_ops.fill_files(records, ["folder"], 100).groupBy("folder", "file").agg(F.count("*").alias("n"), F.sum(size).alias("bytes")).collect()
+    assert sum(f.n for f in files) == len(sizes)
+    assert all(f.bytes <= 100 or f.n == 1 for f in files)
+    for folder in (None, 1):
+        own = [f.bytes for f in files if f.folder == folder]
+        assert len(own) <= 1 + 2 * sum(own) / 100
+
+
+def test_landing_by_size_goes_on_after_a_restart(spark):
+    folder = tempfile.mkdtemp(prefix="sessionmart-sized-")
+    for part in (range(50), range(40, 90)):  # made-up records, ten of them delivered twice
+        rows = [_message(k, "a", "2024-01-01T10:00:00Z", T0 + dt.timedelta(hours=k)) for k in part]
+        spark.createDataFrame(rows, CLICK_MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/source")
+        messages = stream_ops.read_message_stream(spark, f"{folder}/source")
+        stream_ops.land_stream(messages, f"{folder}/bronze", f"{folder}/error", f"{folder}/ckpt", None, 1_000).awaitTermination()
+    landed = stream_ops.read_landed_records(spark, f"{folder}/bronze").select("sequence_number").collect()
+    assert sorted(int(r[0]) for r in landed) == sorted([*range(50), *range(40, 90)])
