@@ -61,19 +61,28 @@ def freshness(
     )
 
 
-def quality_report(df: DataFrame, checks: Mapping[str, Column], extra: DataFrame | None = None) -> DataFrame:
-    """One row per check with its failure count, from a single pass over ``df``.
+def failure_counts(checks: Mapping[str, Column]) -> list[Column]:
+    """The number of failing rows per check, as aggregates named after the checks."""
+    return [F.count_if(F.coalesce(cond, F.lit(False))).cast("long").alias(name) for name, cond in checks.items()]
+
+
+def report_of_counts(counts: DataFrame, extra: DataFrame | None = None) -> DataFrame:
+    """One row per check from a single row of ``failure_counts``.
 
     ``extra`` may hold further (check_name, failures) rows, such as the
     freshness check.
     """
-    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).cast("long").alias(name) for name, cond in checks.items()])
-    rows = counts.unpivot([], list(checks), "check_name", "failures")
+    rows = counts.unpivot([], counts.columns, "check_name", "failures")
     if extra is not None:
         rows = rows.unionByName(extra.select("check_name", F.col("failures").cast("long")))
     return rows.withColumn("passed", F.col("failures") == 0)
 
 
+def quality_report(df: DataFrame, checks: Mapping[str, Column], extra: DataFrame | None = None) -> DataFrame:
+    """One row per check with its failure count, from a single pass over ``df``."""
+    return report_of_counts(df.agg(*failure_counts(checks)), extra)
+
+
 def freshness_check_row(fresh: DataFrame) -> DataFrame:
     """The freshness grade as a check row: one failure when the status is 'error'."""
     return fresh.select(

@@ -2,15 +2,16 @@
 
 Gold is small (one row per day and category) but is rebuilt from silver,
 which grows with the clicks; every step here is one aggregate over silver or
-gold.  The gate writes the candidate to a staging folder, checks the staged
-copy in one pass, and only then replaces published gold.
+gold.  The gate checks the candidate while writing it to a staging folder, and
+only then puts that folder in the place of published gold.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from sessionmart.operators import marts, quality
 from sessionmart.plans import silver as silver_plans
@@ -47,24 +48,24 @@ class Publication:
 def publish_if_clean(
     spark: SparkSession, candidate: DataFrame, silver: DataFrame, gold_path: str, as_of: Column
 ) -> Publication:
-    """Stage ``candidate``, check the staged copy, and replace ``gold_path`` only if all checks pass.
+    """Write ``candidate`` beside ``gold_path`` and put it in place only if all checks pass.
 
-    On any failure the published table keeps its previous rows (or stays
-    absent), and the report is still returned.
+    Failures are counted while the rows are written, so the staged table is
+    neither read again nor copied.  On any failure the published table keeps its
+    previous rows (or stays absent), and the report is still returned.
     """
-    staging = f"{gold_path}.__candidate"
-    candidate.write.mode("overwrite").parquet(staging)
-    staged = tables.read_table(spark, staging, GOLD_SCHEMA)
-    report = check_report(staged, silver, as_of).cache()
-    rows = report.collect()
+    staging, seen = f"{gold_path}.__candidate-{uuid.uuid4().hex[:12]}", Observation()
+    checks = quality.gold_checks()
+    candidate.select(*GOLD_SCHEMA.fieldNames()).observe(seen, *quality.failure_counts(checks)).write.parquet(staging)
+    counts = spark.createDataFrame([[seen.get[name] for name in checks]], ", ".join(f"{name} long" for name in checks))
+    fresh = quality.freshness_check_row(quality.freshness(silver, as_of))
+    rows = quality.report_of_counts(counts, fresh).collect()
     ok = all(r["passed"] for r in rows)
     if ok:
-        tables.materialize(staged, gold_path)
-    report_df = spark.createDataFrame([(r["check_name"], r["failures"], r["passed"]) for r in rows],
-                                      "check_name string, failures bigint, passed boolean")
-    report.unpersist()
-    tables.remove_own_folder(spark, staging)
-    return Publication(report_df, ok)
+        tables.put_in_place(spark, staging, gold_path)
+    else:
+        tables.remove_own_folder(spark, staging)
+    return Publication(spark.createDataFrame(rows, "check_name string, failures bigint, passed boolean"), ok)
 
 
 def refresh_lake(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from decimal import Decimal
+from pathlib import Path
 import tempfile
 
 import pytest
@@ -86,6 +87,19 @@ def test_gate_keeps_previous_gold(spark):
         assert spark_rows(tables.read_table(spark, gold_path, GOLD_SCHEMA)) == before
 
 
+def test_gate_publishes_an_empty_candidate_of_fresh_silver(spark):
+    folder = _folder()
+    silver = valid_sessions(
+        silver_plans.sessions_from_raw(builders.raw_clicks(spark, builders.EDGE_CLICKS), conform_catalog(builders.catalog(spark)))
+    )
+    as_of = parse_iso_instant(F.lit("2024-01-02T06:00:00Z"))
+    for nothing in (spark.createDataFrame([], GOLD_SCHEMA), daily_revenue(silver.filter("event_count < 0"))):
+        outcome = gold_plans.publish_if_clean(spark, nothing, silver, f"{folder}/gold", as_of)
+        assert outcome.published and outcome.report.count() == 5
+        assert tables.read_table(spark, f"{folder}/gold", GOLD_SCHEMA).count() == 0
+    assert [f.name for f in Path(folder).iterdir() if "candidate" in f.name] == []
+
+
 def test_gate_never_publishes_a_failing_first_candidate(spark):
     folder = _folder()
     silver = valid_sessions(
