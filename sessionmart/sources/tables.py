@@ -3,13 +3,13 @@
 A table is never deleted before its replacement is complete: new content is
 written to a folder beside the table, which then takes the table's place by
 renaming.  The version it replaces stays beside it as ``<table>.__replaced-*``
-until retention clears it.  Runs are serialised with a lock file (see
+(single buckets as ``<table>.__buckets-*``) until retention clears it.  Runs are serialised with a lock file (see
 ``run_lock``).
 
 Session tables are partitioned by a hash bucket of ``user_id``
 (``user_bucket``), so all sessions of a user sit in one bucket.  An upsert or
 a per-user repair then reads and rewrites only the buckets its users hash
-to (dynamic partition overwrite), not the whole table.
+to, not the whole table.
 """
 
 from __future__ import annotations
@@ -66,13 +66,34 @@ def put_in_place(spark: SparkSession, written: str, path: str) -> None:
         raise OSError(f"cannot put {written} in place of {path}")
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, old = filesystem(spark, source)
+    _, new = filesystem(spark, target)
+    if not fs.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def _recover_buckets(spark: SparkSession, path: str) -> None:
+    """Put back the buckets that an unfinished replacement moved aside without putting others in their place."""
+    fs, unfinished = filesystem(spark, f"{path}.__moving-*")
+    for run in fs.globStatus(unfinished) or []:
+        aside = run.getPath().toString()
+        for bucket in sorted(_present_buckets(spark, aside) - _present_buckets(spark, path)):
+            _move(spark, f"{aside}/{BUCKET_COLUMN}={bucket}", f"{path}/{BUCKET_COLUMN}={bucket}")
+        _move(spark, aside, aside.replace(".__moving-", ".__buckets-"))
+
+
 def recover_table(spark: SparkSession, path: str) -> None:
-    """Put the newest replaced version back if a run ended after moving it aside and before its successor took its place."""
+    """Undo what a run left unfinished when it ended between moving a version aside and putting its successor in place.
+
+    That holds for whole tables, of which the newest replaced version comes back, and for single buckets.
+    """
     fs, target = filesystem(spark, path)
     _, aside = filesystem(spark, f"{path}.__replaced-*")
     versions = [] if fs.exists(target) else list(fs.globStatus(aside) or [])
     if versions:
         fs.rename(max(versions, key=lambda v: v.getModificationTime()).getPath(), target)
+    _recover_buckets(spark, path)
 
 
 def read_table(
@@ -121,6 +142,7 @@ def write_bucketed(df: DataFrame, path: str, schema: T.StructType, buckets: int
         .write.partitionBy(BUCKET_COLUMN)
         .parquet(written)
     )
+    recover_table(df.sparkSession, path)  # else an unfinished run's buckets could come back into the new version
     put_in_place(df.sparkSession, written, path)
 
 
@@ -157,23 +179,25 @@ def _assert_bucketed(spark: SparkSession, path: str) -> None:
 def _replace_buckets(
     spark: SparkSession, merged: DataFrame, path: str, schema: T.StructType, touched: set[int] | None
 ) -> DataFrame:
-    """Write ``merged`` (rows of the touched buckets, with ``user_bucket``) over those buckets only.
+    """Put ``merged`` (all rows of the touched buckets, with ``user_bucket``) in place of those buckets.
 
-    Dynamic partition overwrite leaves a bucket alone when no row is written
-    to it, so if a touched bucket ends up empty the table is rebuilt in full
-    from its other buckets and the staged ones.
+    Rows are written once, beside the table.  Then each old bucket folder moves
+    aside and the finished one takes its place; a touched bucket without rows
+    is left out.  A run that ends in between is undone by ``recover_table``.
     """
-    staging = f"{path}.__staging-{uuid.uuid4().hex[:12]}"
-    _rebalanced(merged).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
-    staged = _read_bucketed(spark, staging, schema)
-    emptied = (touched or set()) - _present_buckets(spark, staging)
-    if not emptied:
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(path)
-    else:
-        rebuilt = f"{path}.__rebuilt-{uuid.uuid4().hex[:12]}"
-        others = _read_bucketed(spark, path, schema).filter(~F.col(BUCKET_COLUMN).isin(*sorted(touched)))
-        others.unionByName(staged).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(rebuilt)
-        put_in_place(spark, rebuilt, path)
+    staging, run = f"{path}.__staging-{uuid.uuid4().hex[:12]}", uuid.uuid4().hex[:12]
+    _rebalanced(merged).write.partitionBy(BUCKET_COLUMN).parquet(staging)
+    fresh = _present_buckets(spark, staging)
+    old = _present_buckets(spark, path)
+    fs, aside = filesystem(spark, f"{path}.__moving-{run}")
+    fs.mkdirs(aside)
+    for bucket in sorted(fresh | (touched or set())):
+        name = f"{BUCKET_COLUMN}={bucket}"
+        if bucket in old:
+            _move(spark, f"{path}/{name}", f"{path}.__moving-{run}/{name}")
+        if bucket in fresh:
+            _move(spark, f"{staging}/{name}", f"{path}/{name}")
+    _move(spark, f"{path}.__moving-{run}", f"{path}.__buckets-{run}")
     remove_own_folder(spark, staging)
     return read_table(spark, path, schema)
 

@@ -94,6 +94,33 @@ def test_table_moved_aside_comes_back(spark):
     assert spark.read.parquet(f"{folder}/t").count() == 2
 
 
+def test_buckets_moved_aside_come_back(spark, monkeypatch):
+    path = f"{tempfile.mkdtemp()}/silver"
+    day = dt.datetime(2024, 4, 1)
+    rows = lambda category: spark.createDataFrame([(f"u{k}-1", f"u{k}", category, 1, None, day, day) for k in range(30)], SESSION_SCHEMA)
+    tables.write_bucketed(rows("old"), path, SESSION_SCHEMA)
+    move, moves = tables._move, []
+
+    def failing_move(*args):
+        if len(moves) == 7:  # an old bucket is aside, its successor not yet in place
+            raise OSError("made to fail")
+        moves.append(args)
+        move(*args)
+
+    monkeypatch.setattr(tables, "_move", failing_move)
+    with pytest.raises(OSError):
+        tables.upsert_sessions_by_bucket(spark, rows("new"), path, SESSION_SCHEMA)
+    monkeypatch.undo()
+    held = lambda: tables.read_table(spark, path, SESSION_SCHEMA)
+    assert held().count() < 30
+    tables.recover_table(spark, path)
+    assert held().count() == 30 and held().select("category").distinct().count() == 2
+    assert tables.upsert_sessions_by_bucket(spark, rows("new"), path, SESSION_SCHEMA).where("category = 'new'").count() == 30
+    tables.write_bucketed(rows("last").limit(1), path, SESSION_SCHEMA)
+    tables.recover_table(spark, path)
+    assert held().count() == 1
+
+
 def test_text_after_an_object_is_not_an_object(spark):
     texts = ['{"a":1}', ' {"a":[1,2]} ', '{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "[1]", "ping", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(is_json_object(F.col("t")).alias("x")).collect()
