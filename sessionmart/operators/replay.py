@@ -8,20 +8,22 @@ untouched.
 
 The load replays answer "what would silver hold after the daily loads ran
 in landing order?".  Rather than looping over days on the driver, every
-daily run is computed in one distributed job: each clean click is expanded
-to the runs that read it, sessions are numbered per (user, run), and each
-session id keeps its values from the latest run in which it was valid, which
-is exactly what an ordered sequence of never-deleting upserts leaves.
+daily run is computed in one distributed job: clean clicks are first reduced
+to gap-free pieces per user and landing date, each piece is expanded to the
+runs that read it, sessions are numbered per (user, run), and each session id
+keeps its values from the latest run in which it was valid, which is exactly
+what an ordered sequence of never-deleting upserts leaves.  Runs that read the
+same clicks of a user as the run before repeat its sessions, so they are left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionmart.functions.time import utc_date
 from sessionmart.operators.sessionize import DEFAULT_SPLIT_SECONDS
-from sessionmart.operators.sessions import session_contract, sessions_from_clicks
+from sessionmart.operators.sessions import load_pieces, session_contract, sessions_from_load_pieces
 from sessionmart.schemas import SESSION_COLUMNS
 
 
@@ -44,9 +46,21 @@ def on_days(df: DataFrame, days: DataFrame, how: str) -> DataFrame:
     return df.join(other, F.col("activity_date").eqNullSafe(F.col("_day")), how)
 
 
-def _sessions_per_run(enriched_runs: DataFrame, split_seconds: int) -> DataFrame:
-    sessions = sessions_from_clicks(enriched_runs, split_seconds=split_seconds, keys=("user_id", "_run"))
-    return sessions.filter(session_contract())
+def changing_runs(landed: DataFrame, run_dates: DataFrame, retention_days: int | None = None) -> DataFrame:
+    """(user_id, _run): the runs that read other clicks of a user than the run before.
+
+    ``landed`` has the columns ``user_id`` and ``_landed_date``.  A landing date
+    changes the next run; with ``retention_days`` so does its expiry.
+    """
+    days = landed.select("user_id", "_landed_date").distinct()
+    if retention_days is None:
+        return days.withColumnRenamed("_landed_date", "_run")
+    # One row per calendar day with the first run on or after it.
+    before = F.coalesce(F.lag("run_date").over(Window.orderBy("run_date")), F.date_sub("run_date", retention_days))
+    spans = run_dates.distinct().withColumn("_before", before)
+    next_runs = spans.select(F.col("run_date").alias("_run"), F.explode(F.sequence(F.date_add("_before", 1), F.col("run_date"))).alias("_day"))
+    changes = F.array(F.col("_landed_date"), F.date_add("_landed_date", retention_days))
+    return days.select("user_id", F.explode(changes).alias("_day")).join(next_runs, "_day").select("user_id", "_run").distinct()
 
 
 def _latest_valid(sessions_per_run: DataFrame) -> DataFrame:
@@ -68,32 +82,16 @@ def replay_daily_loads(
     sessions afresh.  ``enriched`` are clean, enriched clicks with
     ``landed_at``; ``run_dates`` has one column ``run_date``.
 
-    Without retention, a user's sessions only change on dates when one of
-    their clicks landed, so each click joins only its own user's later
-    landing dates.  With retention, a click belongs to the runs within
-    ``retention_days`` of its landing; those candidate dates are generated
-    per row and kept when they are real run dates (a list bounded by the
-    calendar, not by the data).
+    A user's sessions only change on dates when one of their clicks landed or,
+    with retention, expired, so each piece joins only its own user's changing runs.
     """
-    landed = enriched.select(
-        "user_id",
-        "event_type",
-        "product_id",
-        "event_time",
-        "category",
-        "price",
-        utc_date(F.col("landed_at")).alias("_landed_date"),
-    )
-    if retention_days is None:
-        user_runs = landed.select("user_id", F.col("_landed_date").alias("_run")).distinct()
-        expanded = landed.join(user_runs, "user_id").filter(F.col("_run") >= F.col("_landed_date"))
-    else:
-        candidates = landed.withColumn(
-            "_run",
-            F.explode(F.sequence(F.col("_landed_date"), F.date_add(F.col("_landed_date"), retention_days - 1))),
-        )
-        expanded = candidates.join(run_dates.select(F.col("run_date").alias("_run")), "_run", "left_semi")
-    return _latest_valid(_sessions_per_run(expanded.drop("_landed_date"), split_seconds))
+    landed = enriched.withColumn("_landed_date", utc_date(F.col("landed_at")))
+    runs = changing_runs(landed, run_dates, retention_days)
+    reads = F.col("_run") >= F.col("_landed_date")
+    if retention_days is not None:
+        reads &= F.col("_run") < F.date_add("_landed_date", retention_days)
+    expanded = load_pieces(landed, split_seconds).join(runs, "user_id").filter(reads)
+    return _latest_valid(sessions_from_load_pieces(expanded).filter(session_contract()))
 
 
 def landing_dates(raw: DataFrame) -> DataFrame:

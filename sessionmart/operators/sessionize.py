@@ -143,6 +143,20 @@ def stitch_pieces(pieces: DataFrame, keys: Sequence[str], gap_exceeded: Callable
     ).drop("_piece_start")
 
 
+def stitch_overlapping(pieces: DataFrame, keys: Sequence[str], gap_exceeded: Callable[[Column, Column], Column]) -> DataFrame:
+    """``stitch_pieces`` for pieces that may overlap in time, since each holds only some of a key's rows.
+
+    A piece starts a new run when ``gap_exceeded`` holds between its first
+    time and the latest time of all pieces that begin before it.
+    """
+    by_key = Window.partitionBy(*keys).orderBy("_first", "_last")
+    latest = F.max("_last").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(latest.isNull(), F.lit(1)).otherwise(gap_exceeded(F.col("_first"), latest).cast("int"))
+    return pieces.withColumn("_piece_start", starts).withColumn(
+        "_run_num", F.sum("_piece_start").over(by_key.rowsBetween(Window.unboundedPreceding, 0)).cast("long")
+    ).drop("_piece_start")
+
+
 def _whole_second_gap(gap_seconds: int | Column) -> Callable[[Column, Column], Column]:
     def exceeded(t: Column, prev: Column) -> Column:
         return (whole_seconds(t) - whole_seconds(prev)) > F.lit(gap_seconds)

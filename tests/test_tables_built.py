@@ -17,7 +17,7 @@ from sessionmart.plans import gold as gold_plans
 from sessionmart.plans import replay as replay_plans
 from sessionmart.plans import silver as silver_plans
 from sessionmart.operators import replay as replay_ops
-from sessionmart.operators.sessions import enrich_clicks, valid_sessions
+from sessionmart.operators.sessions import enrich_clicks, load_pieces, valid_sessions
 from sessionmart.operators import clicks as click_ops
 from sessionmart.schemas import GOLD_SCHEMA, SESSION_SCHEMA
 from sessionmart.sources import tables
@@ -200,6 +200,24 @@ def test_set_based_replay_equals_daily_upserts(spark, retention):
     assert loop.count() > 0
 
 
+def test_replay_reads_a_user_only_when_their_clicks_change(spark):
+    """One landing date in a month of daily runs: the run that first reads it and the run that first lacks it."""
+    days = [dt.date(2024, 1, 1) + dt.timedelta(k) for k in range(31) if k != 12]
+    runs = spark.createDataFrame([(d,) for d in days], "run_date date")
+    landed = spark.createDataFrame([("a", days[2])] * 3 + [("b", days[-1])], "user_id string, _landed_date date")
+    found = {tuple(r) for r in replay_ops.changing_runs(landed, runs, 10).collect()}
+    assert found == {("a", days[2]), ("a", dt.date(2024, 1, 14)), ("b", days[-1])}
+
+
+def test_replay_expands_pieces_not_clicks(spark):
+    """Made-up clicks a minute apart are one piece of their landing date, whatever their number."""
+    day = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+    raw = builders.raw_clicks(spark, [("a", "view", "p1", f"2024-01-01T10:{m:02d}:00Z", day) for m in range(50)])
+    enriched = enrich_clicks(click_ops.clean_clicks(raw), conform_catalog(builders.catalog(spark)))
+    pieces = load_pieces(enriched.withColumn("_landed_date", F.to_date("landed_at"))).collect()
+    assert [p["_n"] for p in pieces] == [50]
+
+
 def test_replay_and_incremental_gold_equal_rebuilds(spark, lake_small):
     replayed = replay_plans.replay_late_events(spark, lake_small)
     incremental = replay_plans.incremental_gold_refresh(spark, lake_small)
