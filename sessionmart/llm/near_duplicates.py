@@ -4,11 +4,11 @@ Two texts link when |A and B| / |A or B| of their distinct shingles reaches a
 threshold.  The join is exact: no cap on candidates, and no link is lost.
 
 1. Equal sets share a node, so copies of a text cost nothing further.
-2. Similar sets of one size level differ in k shingles at most.  Hashes deal the
-   shingles of a set to more than k parts, so two similar sets have at least one
-   part in common, which is a key.  Nodes that share a key and fit in size are
-   chained together; the connected groups of candidates hold every possible link.
-   A key covers several shingles, so a passage that many texts quote links nothing.
+2. The rarest shingles of a set are its keys: as many as a similar set can lack,
+   and one more, so two similar sets have one in common.  Nodes that share a key
+   and fit in size are chained together; the connected groups of candidates hold
+   every possible link.  Common passages would chain unrelated texts to groups that
+   grow with the corpus, and their comparisons with its square; rare shingles don't.
 3. The hashed bitmap signatures of a candidate group meet in tiles, cut by size
    band and blocks where a group is large.  Counts of differing bits bound each
    overlap from above; groups fall apart where no pair can still link.
@@ -34,8 +34,8 @@ from sessionmart.llm.words import hash_strings, mix, split_words, text_slices
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-LEVEL_STEP = 2
-SPARE_PARTS = 1.2
+COUNTER_BITS = 22
+COUNTER_BLOCKS = 1024
 SIGNATURE_BITS = 1024  # at least; more for larger sets
 TILE_SIGNATURES = 32768
 TILE_SIGNATURE_BYTES = 64 << 20
@@ -92,39 +92,56 @@ def _describe(size: int):
     return run
 
 
-def levels_of(n: int, percent: int) -> list[tuple[int, int]]:
-    """(level, largest size in it) where a set of n shingles can meet similar ones."""
-    step = (100 / percent) ** LEVEL_STEP
-    level = max(0, math.ceil(math.log(n) / math.log(step)) - 1)
-    while math.floor(step**level) < n:
-        level += 1
-    top = math.floor(step**level)
-    reaches_next = 100 * n >= percent * (top + 1)
-    return [(level, top)] + ([(level + 1, math.floor(step ** (level + 1)))] if reaches_next else [])
+def _count_shingles(size: int):
+    """How many texts hold shingles of each counter, as blocks of counters: (block, counts).
+
+    A shingle's leading bits name its counter.  Full counters stay at their highest value.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in text_slices(batches):
+            counts += np.bincount(counter_of(np.concatenate(shingle_sets(batch.column("text"), size))), minlength=len(counts))
+        blocks = np.minimum(counts, 65535).astype(np.uint16).reshape(COUNTER_BLOCKS, -1)
+        if counts.any():
+            yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_BLOCKS), pa.int32()), pa.array([b.tobytes() for b in blocks], pa.binary())], ["block", "counts"])
+
+    return run
+
+
+def _add_counts(blocks: pa.Table) -> pa.Table:
+    """The rarity levels of one block, from its counts in every task: eight levels to a doubling."""
+    total = sum(np.frombuffer(counts, np.uint16).astype(np.int64) for counts in blocks["counts"].to_pylist())
+    levels = np.minimum(np.round(8 * np.log2(1 + total)), 255).astype(np.uint8)
+    return pa.table({"block": blocks["block"][:1], "levels": pa.array([levels.tobytes()], pa.binary())})
 
 
-def set_keys(own: np.ndarray, mixed: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a sorted set (and its mixed hashes): any similar, unequal set has one of them too.
+def counter_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).view(np.int64)
 
-    Hash ranges are the parts.  With more than k parts in use, one of them is
-    free of differences.  A set with fewer gives its first shingles as keys as
-    well, as many as differ at most and one more: two such sets share one.
+
+def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
+    """How common the shingles of each counter are; a table of fixed size, whatever the number of documents."""
+    counted = docs.mapInArrow(_count_shingles(size), "block int, counts binary").groupBy("block").applyInArrow(_add_counts, "block int, levels binary")
+    levels = np.zeros((COUNTER_BLOCKS, (1 << COUNTER_BITS) // COUNTER_BLOCKS), np.uint8)
+    for block, own in counted.collect():
+        levels[block] = np.frombuffer(own, np.uint8)
+    return levels.reshape(-1)
+
+
+def set_keys(own: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a sorted set: any similar set has one of them too.
+
+    A similar set shares ``percent`` of this one's shingles at least.  In one
+    order for all sets, the first that both share is therefore among the first
+    of each, as many as can be missing and one more.  Rare shingles come first,
+    so a passage that many texts quote seldom makes a key.
     """
-    keys = []
-    for level, top in levels_of(len(own), percent):
-        differing = 2 * top * (100 - percent) // (100 + percent)
-        if not differing:
-            continue  # only equal sets are similar
-        parts = math.ceil(SPARE_PARTS * (differing + 1))
-        part = ((own >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        starts = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1])
-        keys.append(np.add.reduceat(mixed, starts) + part[starts] * MULTIPLIER + np.uint64(level))
-        if len(starts) <= differing:
-            keys.append(own[: differing + 1] * MULTIPLIER + np.uint64(level))
-    return mix(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
-
-
-def _keys(size: int, percent: int):
+    count = len(own) - -(-percent * len(own) // 100) + 1
+    return own[np.argsort(levels[counter_of(own)], kind="stable")[:count]]
+
+
+def _keys(size: int, percent: int, levels: np.ndarray):
     """(key, node, n) of each set; sets that repeat in a slice count once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +149,7 @@ def _keys(size: int, percent: int):
             distinct = {node_of(s): s for s in shingle_sets(batch.column("text"), size) if len(s)}
             if not distinct:
                 continue
-            keys = [set_keys(s, mix(s), percent) for s in distinct.values()]
+            keys = [set_keys(s, levels, percent) for s in distinct.values()]
             counts = list(map(len, keys))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(list(distinct), np.int64), counts)), pa.array(np.repeat([len(s) for s in distinct.values()], counts))],
@@ -162,6 +179,12 @@ def _chain(percent: int):
     return run
 
 
+def candidate_edges(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Edges (a, b) between nodes whose chains hold every two sets that can link."""
+    keys = docs.mapInArrow(_keys(size, percent, shingle_levels(docs, size)), "key long, node long, n long")
+    return keys.repartition("key").sortWithinPartitions("key", "n", "node").mapInArrow(_chain(percent), "a long, b long")
+
+
 def signature(own: np.ndarray) -> np.ndarray:
     """A bitmap of a set in which every shingle flips the bit that its hash names.
 
@@ -278,8 +301,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     docs.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, node long, signature binary").write.parquet(folder)
     described = spark.read.parquet(folder)
 
-    keys = docs.mapInArrow(_keys(shingle_words, percent), "key long, node long, n long")
-    edges = keys.repartition("key").sortWithinPartitions("key", "n", "node").mapInArrow(_chain(percent), "a long, b long")
+    edges = candidate_edges(docs, shingle_words, percent)
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), F.min("signature").alias("signature"))
 
     def separate(tile: pa.Table) -> pa.Table:

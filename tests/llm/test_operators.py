@@ -86,6 +86,15 @@ def test_near_duplicates(docs, size, percent, tile):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(s), first[k]) for k, s in enumerate(sets)}
 
 
+def test_common_passages_chain_no_texts(spark):
+    """Made-up texts that each quote some of the same twenty passages, and one near copy."""
+    draw = random.Random(7)
+    passages = [" ".join(f"p{k}_{i}" for i in range(5)) for k in range(20)]
+    texts = [" ".join(f"t{t}_{k} {draw.choice(passages)}" if k % 12 == 0 else f"t{t}_{k}" for k in range(100)) for t in range(200)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " end"])), "doc_id long, text string").repartition(4)
+    assert near_duplicates.candidate_edges(docs, 5, 80).distinct().count() == 1
+
+
 def test_signatures_bound_differences_across_widths():
     draw = np.random.default_rng(5)
     base = draw.integers(0, 1 << 63, 2300, np.uint64)
