@@ -4,11 +4,12 @@ Two texts link when |A and B| / |A or B| of their distinct shingles reaches a
 threshold.  The join is exact: no cap on candidates, and no link is lost.
 
 1. Equal sets share a node, so copies of a text cost nothing further.
-2. The rarest shingles of a set are its keys: as many as a similar set can lack,
-   and one more, so two similar sets have one in common.  Nodes that share a key
-   and fit in size are chained together; the connected groups of candidates hold
-   every possible link.  Common passages would chain unrelated texts to groups that
-   grow with the corpus, and their comparisons with its square; rare shingles don't.
+2. Sets are cut into parts of a few shingles each.  The parts with the most rare
+   shingles are keys: as many as differences to a similar set can spoil, and one more, so two
+   similar sets have one in common.  Nodes that share a key and fit in size are chained
+   together; the connected groups of candidates hold every possible link.  Single
+   shingles would chain unrelated texts to groups that grow with the corpus, and
+   their comparisons with its square: the larger it is, the fewer of them are unique.
 3. The hashed bitmap signatures of a candidate group meet in tiles, cut by size
    band and blocks where a group is large.  Counts of differing bits bound each
    overlap from above; groups fall apart where no pair can still link.
@@ -34,8 +35,10 @@ from sessionmart.llm.words import hash_strings, mix, split_words, text_slices
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+BAND_RATIO = 1.6
 COUNTER_BITS = 22
 COUNTER_BLOCKS = 1024
+RARITY = np.exp2(40 - np.arange(256) / 8).astype(np.int64)  # of each level: in proportion to one over the count
 SIGNATURE_BITS = 1024  # at least; more for larger sets
 TILE_SIGNATURES = 32768
 TILE_SIGNATURE_BYTES = 64 << 20
@@ -129,27 +132,55 @@ def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
     return levels.reshape(-1)
 
 
-def set_keys(own: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+def size_bands(percent: int) -> np.ndarray:
+    """The smallest size of each size band; similar sets are in the same band or in two next to each other."""
+    starts, ratio = [1], max(BAND_RATIO, 100 / percent)
+    while starts[-1] < 1 << 40:
+        starts.append(max(starts[-1] + 1, math.ceil(ratio * starts[-1])))
+    return np.array(starts)
+
+
+def rarest_shingles(own: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """As many of the rarest shingles of a set as a similar set can lack, and one more, so it has one of them too."""
+    count = len(own) - -(-percent * len(own) // 100) + 1
+    return own[np.argsort(levels, kind="stable")[:count]]
+
+
+def set_keys(own: np.ndarray, levels: np.ndarray, percent: int, bands: np.ndarray) -> np.ndarray:
     """Keys of a sorted set: any similar set has one of them too.
 
-    A similar set shares ``percent`` of this one's shingles at least.  In one
-    order for all sets, the first that both share is therefore among the first
-    of each, as many as can be missing and one more.  Rare shingles come first,
-    so a passage that many texts quote seldom makes a key.
+    Hash ranges cut all sets of a size band into the same parts, half as many again as
+    the shingles in which two similar sets can differ.  A difference spoils one part, so
+    in one order for all sets, the first part that both share is among the first of each:
+    as many as can be spoilt and one more.  Parts with the most rare shingles come first.
+    All shingles of a part must agree, so a passage that some texts quote seldom links
+    them, however large the corpus is.  Sets with too many empty parts have their rarest
+    shingles as keys besides.  A set also meets the next band if similar sets reach it.
     """
-    count = len(own) - -(-percent * len(own) // 100) + 1
-    return own[np.argsort(levels[counter_of(own)], kind="stable")[:count]]
+    levels, scrambled, largest, keys = levels[counter_of(own)], mix(own), 100 * len(own) // percent, []
+    first, last = np.searchsorted(bands, [len(own), largest], side="right")
+    for end in bands[first : last + 1].tolist():
+        parts = 3 * (end - 1) * (100 - percent) // (100 + percent) + 1
+        spoilt = (len(own) + min(largest, end - 1)) * (100 - percent) // (100 + percent)
+        part = (own >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        starts = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1])
+        contents = mix(np.add.reduceat(scrambled, starts) + np.uint64(end))
+        keys.append(contents[np.lexsort([contents, -np.add.reduceat(RARITY[levels], starts)])[: spoilt + 1]])
+        if len(starts) <= spoilt:
+            keys.append(mix(rarest_shingles(own, levels, percent) + np.uint64(end)))
+    return np.concatenate(keys)
 
 
 def _keys(size: int, percent: int, levels: np.ndarray):
     """(key, node, n) of each set; sets that repeat in a slice count once."""
+    bands = size_bands(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             distinct = {node_of(s): s for s in shingle_sets(batch.column("text"), size) if len(s)}
             if not distinct:
                 continue
-            keys = [set_keys(s, levels, percent) for s in distinct.values()]
+            keys = [set_keys(s, levels, percent, bands) for s in distinct.values()]
             counts = list(map(len, keys))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(list(distinct), np.int64), counts)), pa.array(np.repeat([len(s) for s in distinct.values()], counts))],

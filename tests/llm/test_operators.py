@@ -95,6 +95,30 @@ def test_common_passages_chain_no_texts(spark):
     assert near_duplicates.candidate_edges(docs, 5, 80).distinct().count() == 1
 
 
+def test_texts_of_quotes_stay_apart(spark):
+    """Made-up texts of ten quotes each, which one other text also has, so that hardly any shingle is unique."""
+    draw = random.Random(3)
+    quotes = [" ".join(f"q{k}_{i}" for i in range(40)) for k in range(1000)] * 2
+    draw.shuffle(quotes)
+    texts = [" ".join(quotes[k : k + 10]) for k in range(0, 2000, 10)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " end"])), "doc_id long, text string").repartition(4)
+    groups = components(near_duplicates.candidate_edges(docs, 4, 85)).groupBy("component").count()
+    assert groups.agg(F.max("count")).first()[0] < 20
+
+
+@pytest.mark.parametrize("percent", [85, 80, 50, 100])
+def test_similar_sets_share_a_key(percent):
+    draw = np.random.default_rng(percent)
+    levels, bands = draw.integers(0, 100, 1 << near_duplicates.COUNTER_BITS).astype(np.uint8), near_duplicates.size_bands(percent)
+    for size in np.exp(draw.uniform(0, 7, 300)).astype(int).tolist():
+        own = draw.integers(0, 1 << 64, size, np.uint64)
+        lacking = int(draw.integers(0, size * (100 - percent) // 100 + 1))
+        more = 100 * (size - lacking) // percent - size
+        other = np.concatenate([own[lacking:], draw.integers(0, 1 << 64, more, np.uint64)])
+        one, two = (near_duplicates.set_keys(np.sort(s), levels, percent, bands) for s in (own, other))
+        assert len(np.intersect1d(one, two))
+
+
 def test_signatures_bound_differences_across_widths():
     draw = np.random.default_rng(5)
     base = draw.integers(0, 1 << 63, 2300, np.uint64)
