@@ -21,11 +21,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionmart.config import scratch_folder
 from sessionmart.functions.time import utc_date
 from sessionmart.operators.sessionize import DEFAULT_SPLIT_SECONDS
 from sessionmart.operators.sessions import load_pieces, session_contract, sessions_from_load_pieces
 from sessionmart.schemas import SESSION_COLUMNS
 
+TASK_ROWS = 200_000
+
 
 def affected_users(clean: DataFrame, since: Column) -> DataFrame:
     """Distinct users with a clean click landed after ``since``."""
@@ -63,6 +66,29 @@ def changing_runs(landed: DataFrame, run_dates: DataFrame, retention_days: int |
     return days.select("user_id", F.explode(changes).alias("_day")).join(next_runs, "_day").select("user_id", "_run").distinct()
 
 
+def _tasks(df: DataFrame, rows: int, task_rows: int) -> int:
+    return max(df.sparkSession.sparkContext.defaultParallelism, rows // task_rows + 1)
+
+
+def pieces_by_run(pieces: DataFrame, runs: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Join each piece to its user's ``runs``, in tasks of about ``task_rows`` rows.
+
+    The join multiplies rows, so its tasks are sized by what comes out, not by what
+    they read.  The runs of a user with more rows than that are dealt to several
+    ``_share``s; there are few such users, so their list is broadcast.
+    """
+    users = pieces.groupBy("user_id").agg(F.count("*").alias("_pieces")).join(runs.groupBy("user_id").agg(F.count("*").alias("_runs")), "user_id")
+    users = users.select("user_id", (F.col("_pieces") * F.col("_runs")).alias("_rows"))
+    total = users.agg(F.sum("_rows")).first()[0] or 0
+    tasks = _tasks(pieces, total, task_rows)
+    busy = F.broadcast(users.where(F.col("_rows") > task_rows).select("user_id", F.ceil(F.col("_rows") / task_rows).alias("_shares")))
+    shares, by_share = F.coalesce("_shares", F.lit(1).cast("long")), ["user_id", "_share"]
+    every_share = F.explode(F.sequence(F.lit(0).cast("long"), shares - 1))
+    dealt = pieces.join(busy, "user_id", "left").withColumn("_share", every_share).drop("_shares").repartition(tasks, *by_share)
+    own_share = F.pmod(F.xxhash64("_run"), shares)
+    return dealt.join(runs.join(busy, "user_id", "left").withColumn("_share", own_share).drop("_shares").repartition(tasks, *by_share), by_share)
+
+
 def _latest_valid(sessions_per_run: DataFrame) -> DataFrame:
     value = F.struct(*[F.col(c) for c in SESSION_COLUMNS if c != "session_id"])
     latest = sessions_per_run.groupBy("session_id").agg(F.max_by(value, F.col("_run")).alias("_s"))
@@ -74,6 +100,7 @@ def replay_daily_loads(
     run_dates: DataFrame,
     retention_days: int | None = None,
     split_seconds: int = DEFAULT_SPLIT_SECONDS,
+    clicks: int | None = None,
 ) -> DataFrame:
     """Silver after one load per date in ``run_dates`` (ascending), each upserting its valid sessions.
 
@@ -84,13 +111,18 @@ def replay_daily_loads(
 
     A user's sessions only change on dates when one of their clicks landed or,
     with retention, expired, so each piece joins only its own user's changing runs.
+    The pieces are written to the shared folder first.  ``clicks`` is about how many
+    clicks there are, by which tasks are sized; they are counted if it is missing.
     """
-    landed = enriched.withColumn("_landed_date", utc_date(F.col("landed_at")))
-    runs = changing_runs(landed, run_dates, retention_days)
+    spark, folder = enriched.sparkSession, scratch_folder(enriched.sparkSession, "load-pieces")
+    tasks = _tasks(enriched, enriched.count() if clicks is None else clicks, TASK_ROWS)
+    load_pieces(enriched.withColumn("_landed_date", utc_date(F.col("landed_at"))), split_seconds, tasks).write.parquet(folder)
+    pieces = spark.read.parquet(folder)
+    runs = changing_runs(pieces, run_dates, retention_days)
     reads = F.col("_run") >= F.col("_landed_date")
     if retention_days is not None:
         reads &= F.col("_run") < F.date_add("_landed_date", retention_days)
-    expanded = load_pieces(landed, split_seconds).join(runs, "user_id").filter(reads)
+    expanded = pieces_by_run(pieces, runs).filter(reads)
     return _latest_valid(sessions_from_load_pieces(expanded).filter(session_contract()))
 
 

@@ -107,21 +107,25 @@ def local_runs(
     gap_exceeded: Callable[[Column, Column], Column],
     order_cols: Sequence[str],
     split_seconds: int = DEFAULT_SPLIT_SECONDS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``_slice`` and ``_local_run``: the run number within the row's (keys, time slice).
 
     ``_local_run`` starts at 0 for the slice's first time and grows at each
     gap found inside the slice.  Rows of one (keys, slice, _local_run) form a
-    *piece*: a run, or the part of a run that falls in one slice.
+    *piece*: a run, or the part of a run that falls in one slice.  ``tasks``
+    sets how many tasks the slices are dealt to.
     """
     t = F.col(time_col)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     by_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     prev = F.lag(t).over(by_slice)
     start = F.when(prev.isNull(), F.lit(0)).otherwise(gap_exceeded(t, prev).cast("int"))
+    sliced = df.withColumn("_slice", F.floor(whole_seconds(t) / F.lit(split_seconds)))
+    if tasks is not None:
+        sliced = sliced.repartition(tasks, *keys, "_slice")
     return (
-        df.withColumn("_slice", F.floor(whole_seconds(t) / F.lit(split_seconds)))
-        .withColumn("_local_start", start)
+        sliced.withColumn("_local_start", start)
         .withColumn("_local_run", F.sum("_local_start").over(by_slice.rowsBetween(Window.unboundedPreceding, 0)))
         .drop("_local_start")
     )

@@ -90,22 +90,20 @@ def incremental_gold_refresh(spark: SparkSession, lake_dir: str, since: str = DE
     return tables.read_table(spark, gold_path, GOLD_SCHEMA)
 
 
-def _enriched_clean(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, DataFrame]:
+def _replay(spark: SparkSession, lake_dir: str, retention_days: int | None = None) -> DataFrame:
     raw = silver_plans.raw_clicks(spark, lake_dir)
     enriched = enrich_clicks(click_ops.clean_clicks(raw), silver_plans.catalog(spark, lake_dir))
-    return enriched, replay_ops.landing_dates(raw)
+    return replay_ops.replay_daily_loads(enriched, replay_ops.landing_dates(raw), retention_days, clicks=raw.count())
 
 
 def sequential_silver_loads(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Silver after the daily loads in landing order, each re-reading all raw clicks landed so far."""
-    enriched, dates = _enriched_clean(spark, lake_dir)
-    return replay_ops.replay_daily_loads(enriched, dates)
+    return _replay(spark, lake_dir)
 
 
 def retained_sequential_loads(spark: SparkSession, lake_dir: str, days: int = 30) -> DataFrame:
     """The daily loads as run under ``days`` of raw retention."""
-    enriched, dates = _enriched_clean(spark, lake_dir)
-    return replay_ops.replay_daily_loads(enriched, dates, retention_days=days)
+    return _replay(spark, lake_dir, days)
 
 
 def stale_silver_sessions(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -218,6 +218,16 @@ def test_replay_expands_pieces_not_clicks(spark):
     assert [p["_n"] for p in pieces] == [50]
 
 
+def test_replay_tasks_are_sized_by_the_rows_that_runs_make(spark):
+    """A user with half of all rows among many others; every piece meets every run of its user once."""
+    pieces = spark.range(4000).select(F.when(F.col("id") < 400, 0).otherwise(F.col("id") % 300).cast("string").alias("user_id"), "id")
+    runs = pieces.select("user_id").distinct().withColumn("_run", F.explode(F.sequence(F.lit(1), F.when(F.col("user_id") == "0", 90).otherwise(10))))
+    joined = replay_ops.pieces_by_run(pieces, runs, 2000)
+    assert same_rows(joined.select("user_id", "id", "_run"), pieces.join(runs, "user_id").select("user_id", "id", "_run"))
+    sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 20 and max(sizes) < 10_000
+
+
 def test_replay_and_incremental_gold_equal_rebuilds(spark, lake_small):
     replayed = replay_plans.replay_late_events(spark, lake_small)
     incremental = replay_plans.incremental_gold_refresh(spark, lake_small)
