@@ -23,12 +23,10 @@ from pyspark.sql import functions as F
 
 from sessionmart.config import scratch_folder
 from sessionmart.functions.time import utc_date
-from sessionmart.operators.sessionize import DEFAULT_SPLIT_SECONDS
+from sessionmart.operators.sessionize import DEFAULT_SPLIT_SECONDS, TASK_ROWS, task_count
 from sessionmart.operators.sessions import load_pieces, session_contract, sessions_from_load_pieces
 from sessionmart.schemas import SESSION_COLUMNS
 
-TASK_ROWS = 200_000
-
 
 def affected_users(clean: DataFrame, since: Column) -> DataFrame:
     """Distinct users with a clean click landed after ``since``."""
@@ -66,10 +64,6 @@ def changing_runs(landed: DataFrame, run_dates: DataFrame, retention_days: int |
     return days.select("user_id", F.explode(changes).alias("_day")).join(next_runs, "_day").select("user_id", "_run").distinct()
 
 
-def _tasks(df: DataFrame, rows: int, task_rows: int) -> int:
-    return max(df.sparkSession.sparkContext.defaultParallelism, rows // task_rows + 1)
-
-
 def pieces_by_run(pieces: DataFrame, runs: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Join each piece to its user's ``runs``, in tasks of about ``task_rows`` rows.
 
@@ -80,7 +74,7 @@ def pieces_by_run(pieces: DataFrame, runs: DataFrame, task_rows: int = TASK_ROWS
     users = pieces.groupBy("user_id").agg(F.count("*").alias("_pieces")).join(runs.groupBy("user_id").agg(F.count("*").alias("_runs")), "user_id")
     users = users.select("user_id", (F.col("_pieces") * F.col("_runs")).alias("_rows"))
     total = users.agg(F.sum("_rows")).first()[0] or 0
-    tasks = _tasks(pieces, total, task_rows)
+    tasks = task_count(pieces, total, task_rows)
     busy = F.broadcast(users.where(F.col("_rows") > task_rows).select("user_id", F.ceil(F.col("_rows") / task_rows).alias("_shares")))
     shares, by_share = F.coalesce("_shares", F.lit(1).cast("long")), ["user_id", "_share"]
     every_share = F.explode(F.sequence(F.lit(0).cast("long"), shares - 1))
@@ -89,9 +83,11 @@ def pieces_by_run(pieces: DataFrame, runs: DataFrame, task_rows: int = TASK_ROWS
     return dealt.join(runs.join(busy, "user_id", "left").withColumn("_share", own_share).drop("_shares").repartition(tasks, *by_share), by_share)
 
 
-def _latest_valid(sessions_per_run: DataFrame) -> DataFrame:
+def _latest_valid(sessions_per_run: DataFrame, tasks: int) -> DataFrame:
+    """Each session id's values from its latest run: first within a share, where its rows lie together, then over all."""
     value = F.struct(*[F.col(c) for c in SESSION_COLUMNS if c != "session_id"])
-    latest = sessions_per_run.groupBy("session_id").agg(F.max_by(value, F.col("_run")).alias("_s"))
+    by_share = sessions_per_run.groupBy("user_id", "_share", "session_id").agg(F.max_by(value, "_run").alias("_s"), F.max("_run").alias("_run"))
+    latest = by_share.repartition(tasks, "session_id").groupBy("session_id").agg(F.max_by("_s", "_run").alias("_s"))
     return latest.select("session_id", *[F.col(f"_s.{c}").alias(c) for c in SESSION_COLUMNS if c != "session_id"])
 
 
@@ -115,15 +111,15 @@ def replay_daily_loads(
     clicks there are, by which tasks are sized; they are counted if it is missing.
     """
     spark, folder = enriched.sparkSession, scratch_folder(enriched.sparkSession, "load-pieces")
-    tasks = _tasks(enriched, enriched.count() if clicks is None else clicks, TASK_ROWS)
+    tasks = task_count(enriched, enriched.count() if clicks is None else clicks)
     load_pieces(enriched.withColumn("_landed_date", utc_date(F.col("landed_at"))), split_seconds, tasks).write.parquet(folder)
     pieces = spark.read.parquet(folder)
-    runs = changing_runs(pieces, run_dates, retention_days)
+    runs = changing_runs(pieces.select("user_id", "_landed_date").repartition(tasks, "user_id"), run_dates, retention_days)
     reads = F.col("_run") >= F.col("_landed_date")
     if retention_days is not None:
         reads &= F.col("_run") < F.date_add("_landed_date", retention_days)
     expanded = pieces_by_run(pieces, runs).filter(reads)
-    return _latest_valid(sessions_from_load_pieces(expanded).filter(session_contract()))
+    return _latest_valid(sessions_from_load_pieces(expanded).filter(session_contract()), tasks)
 
 
 def landing_dates(raw: DataFrame) -> DataFrame:
@@ -131,11 +127,9 @@ def landing_dates(raw: DataFrame) -> DataFrame:
     return raw.select(utc_date(F.col("landed_at")).alias("run_date")).distinct()
 
 
-def stale_rows(loaded: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Rows of ``loaded`` with no equal row (all columns, nulls equal) in ``rebuilt``."""
-    other = rebuilt.select(*[F.col(c).alias(f"_r_{c}") for c in SESSION_COLUMNS])
-    cond = None
-    for c in SESSION_COLUMNS:
-        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-        cond = term if cond is None else cond & term
-    return loaded.join(other, cond, "left_anti")
+def stale_rows(loaded: DataFrame, rebuilt: DataFrame, tasks: int) -> DataFrame:
+    """Rows of ``loaded`` with no equal row (all columns, nulls equal) in ``rebuilt``, found in ``tasks`` tasks."""
+    ours = loaded.select(*SESSION_COLUMNS, F.lit(1).alias("_loaded"))
+    both = ours.unionByName(rebuilt.select(*SESSION_COLUMNS, F.lit(0).alias("_loaded"))).repartition(tasks, "session_id")
+    equal = both.groupBy(*SESSION_COLUMNS).agg(F.sum("_loaded").alias("_copies"), F.min("_loaded").alias("_only_loaded"))
+    return equal.where("_only_loaded = 1").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*SESSION_COLUMNS)

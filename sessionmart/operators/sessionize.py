@@ -25,12 +25,18 @@ from sessionmart.functions.time import whole_seconds
 
 DEFAULT_GAP_SECONDS = 1800
 DEFAULT_SPLIT_SECONDS = 3600
+TASK_ROWS = 200_000
 
 # Order of a user's clean clicks: time first, then every other column, so
 # that only exact repeats are interchangeable.
 CLICK_ORDER = ["event_time", "product_id", "event_type", "url", "source_file", "landed_at", "referrer"]
 
 
+def task_count(df: DataFrame, rows: int, task_rows: int = TASK_ROWS) -> int:
+    """How many tasks to deal ``rows`` to, so that none grows with the table."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, rows // task_rows + 1)
+
+
 def number_runs(
     df: DataFrame,
     keys: Sequence[str],

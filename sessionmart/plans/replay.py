@@ -10,6 +10,7 @@ from sessionmart.functions.time import utc_date
 from sessionmart.operators import clicks as click_ops
 from sessionmart.operators import replay as replay_ops
 from sessionmart.operators.marts import daily_revenue
+from sessionmart.operators.sessionize import task_count
 from sessionmart.operators.sessions import enrich_clicks, valid_sessions
 from sessionmart.plans import history as history_plans
 from sessionmart.plans import silver as silver_plans
@@ -108,7 +109,9 @@ def retained_sequential_loads(spark: SparkSession, lake_dir: str, days: int = 30
 
 def stale_silver_sessions(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Rows the sequential loads left that a full rebuild does not have."""
-    return replay_ops.stale_rows(sequential_silver_loads(spark, lake_dir), silver_plans.silver_rows(spark, lake_dir))
+    raw = silver_plans.raw_clicks(spark, lake_dir)
+    loaded, rebuilt = sequential_silver_loads(spark, lake_dir), silver_plans.silver_rows(spark, lake_dir)
+    return replay_ops.stale_rows(loaded, rebuilt, task_count(raw, raw.count()))
 
 
 def load_days_in_order(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sessionmart.operators import clicks as click_ops
 from sessionmart.operators import quality
-from sessionmart.operators.sessionize import DEFAULT_GAP_SECONDS, DEFAULT_SPLIT_SECONDS, event_gaps, sessionize
+from sessionmart.operators.sessionize import DEFAULT_GAP_SECONDS, DEFAULT_SPLIT_SECONDS, event_gaps, sessionize, task_count
 from sessionmart.operators.sessions import (
     category_session_windows as category_windows_op,
     enrich_clicks,
@@ -50,6 +50,7 @@ def sessions_from_raw(
     split_seconds: int = DEFAULT_SPLIT_SECONDS,
     id_style: str = "ordinal",
     gap_seconds: int = DEFAULT_GAP_SECONDS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Raw clicks and catalog to one row per session, before the contract.
 
@@ -57,7 +58,7 @@ def sessions_from_raw(
     runs in the scan stage; the clicks are then shuffled once, by (user,
     time slice), and reduced to session pieces before anything else moves.
     """
-    return sessions_from_clean(click_ops.clean_clicks(raw), products, split_seconds, id_style, gap_seconds)
+    return sessions_from_clean(click_ops.clean_clicks(raw), products, split_seconds, id_style, gap_seconds, tasks)
 
 
 def sessions_from_clean(
@@ -66,14 +67,16 @@ def sessions_from_clean(
     split_seconds: int = DEFAULT_SPLIT_SECONDS,
     id_style: str = "ordinal",
     gap_seconds: int = DEFAULT_GAP_SECONDS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Clean clicks and catalog to one row per session, before the contract."""
-    return sessions_from_clicks(enrich_clicks(clean, products), gap_seconds, split_seconds, id_style=id_style)
+    return sessions_from_clicks(enrich_clicks(clean, products), gap_seconds, split_seconds, id_style=id_style, tasks=tasks)
 
 
 def silver_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The valid sessions a run into an empty silver table holds."""
-    return valid_sessions(sessions_from_raw(raw_clicks(spark, lake_dir), catalog(spark, lake_dir)))
+    raw = raw_clicks(spark, lake_dir)
+    return valid_sessions(sessions_from_raw(raw, catalog(spark, lake_dir), tasks=task_count(raw, raw.count())))
 
 
 def silver_table(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -121,10 +124,11 @@ def run_bronze_to_silver(
     A session ends after more than ``gap_seconds`` without a click; runs into
     one silver table must all use the same gap.
     """
+    tasks = task_count(raw, raw.count())
     if dedup:
         raw = click_ops.dedup_events(raw)
     staging = f"{silver_path}.__sessions-{uuid.uuid4().hex[:12]}"
-    sessions_from_raw(raw, products, id_style=id_style, gap_seconds=gap_seconds).write.mode("overwrite").parquet(staging)
+    sessions_from_raw(raw, products, id_style=id_style, gap_seconds=gap_seconds, tasks=tasks).write.mode("overwrite").parquet(staging)
     sessions = tables.read_table(spark, staging, SESSION_SCHEMA)
     try:
         counts = run_counts(sessions).collect()[0]

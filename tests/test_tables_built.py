@@ -228,6 +228,23 @@ def test_replay_tasks_are_sized_by_the_rows_that_runs_make(spark):
     assert len(sizes) > 20 and max(sizes) < 10_000
 
 
+def test_stale_search_deals_sessions_to_as_many_tasks_as_asked(spark):
+    """Copies and nulls count: a loaded row stays, as often as it came, unless the rebuild has its equal."""
+    row = "CAST(id AS string) session_id, 'u' user_id, CAST(NULL AS string) category, id event_count, CAST(1 AS decimal(12,2)) revenue"
+    loaded = spark.range(3000).selectExpr(*row.split(", ", 4), "TIMESTAMP_SECONDS(id) session_start", "CAST(NULL AS timestamp) session_end")
+    twice = loaded.where("event_count = 7")
+    stale = replay_ops.stale_rows(loaded.union(twice), loaded.where("event_count >= 10"), 30)
+    assert same_rows(stale, loaded.where("event_count < 10").union(twice))
+    assert stale.rdd.getNumPartitions() == 30
+
+
+def test_sessions_are_built_in_as_many_tasks_as_asked(spark):
+    raw, cat = builders.raw_clicks(spark, builders.EDGE_CLICKS), conform_catalog(builders.catalog(spark))
+    sessions = silver_plans.sessions_from_raw(raw, cat, tasks=30)
+    assert same_rows(sessions, silver_plans.sessions_from_raw(raw, cat))
+    assert sessions.rdd.getNumPartitions() == 30
+
+
 def test_replay_and_incremental_gold_equal_rebuilds(spark, lake_small):
     replayed = replay_plans.replay_late_events(spark, lake_small)
     incremental = replay_plans.incremental_gold_refresh(spark, lake_small)
