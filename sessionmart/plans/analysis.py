@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionmart.operators import clicks as click_ops
 from sessionmart.operators import journeys, ledger, marts
-from sessionmart.operators.sessionize import sessionize
+from sessionmart.operators.sessionize import sessionize, task_count
 from sessionmart.operators.sessions import enrich_clicks, sessions_by_gap, sessions_from_clicks, valid_sessions
 from sessionmart.plans.history import apply_order_changes
 from sessionmart.plans.lake import prepare, run_folder, table
@@ -23,8 +23,9 @@ def compare_session_gaps(spark: SparkSession, lake_dir: str, gaps: tuple[int, ..
 
 def daily_revenue_by_channel(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Daily revenue and conversion per product category and acquisition channel."""
-    enriched = enrich_clicks(click_ops.clean_clicks(raw_clicks(spark, lake_dir)), catalog(spark, lake_dir))
-    sessions = valid_sessions(sessions_from_clicks(enriched, with_first_click=True))
+    raw = raw_clicks(spark, lake_dir)
+    enriched = enrich_clicks(click_ops.clean_clicks(raw), catalog(spark, lake_dir))
+    sessions = valid_sessions(sessions_from_clicks(enriched, with_first_click=True, tasks=task_count(raw, raw.count())))
     channel = journeys.channel_of(F.col("first_click.url"), F.col("first_click.referrer"))
     return marts.daily_revenue(sessions.withColumn("channel", channel), ("category", "channel"))
 

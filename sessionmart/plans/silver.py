@@ -75,8 +75,7 @@ def sessions_from_clean(
 
 def silver_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The valid sessions a run into an empty silver table holds."""
-    raw = raw_clicks(spark, lake_dir)
-    return valid_sessions(sessions_from_raw(raw, catalog(spark, lake_dir), tasks=task_count(raw, raw.count())))
+    return valid_sessions(build_sessions_job(spark, lake_dir))
 
 
 def silver_table(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -170,9 +169,8 @@ def run_silver_increment(
     users_path = f"{staging}-users"
     users.write.mode("overwrite").parquet(users_path)
     changed_users = spark.read.schema("user_id string").parquet(users_path)
-    sessions_from_clean(clean.join(changed_users, "user_id", "left_semi"), products).write.mode("overwrite").parquet(
-        staging
-    )
+    theirs = clean.join(changed_users, "user_id", "left_semi")
+    sessions_from_clean(theirs, products, tasks=task_count(raw, raw.count())).write.mode("overwrite").parquet(staging)
     sessions = tables.read_table(spark, staging, SESSION_SCHEMA)
     try:
         counts = run_counts(sessions).collect()[0]
@@ -240,7 +238,8 @@ def enrich_clicks_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def build_sessions_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     """One row per session before the contract is applied."""
-    return sessions_from_raw(raw_clicks(spark, lake_dir), catalog(spark, lake_dir))
+    raw = raw_clicks(spark, lake_dir)
+    return sessions_from_raw(raw, catalog(spark, lake_dir), tasks=task_count(raw, raw.count()))
 
 
 def silver_load_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
