@@ -16,22 +16,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionmart.config import scratch_folder
+from sessionmart.config import limit_arrow_batches, scratch_folder
 from sessionmart.llm import exact_dedup, mixing, near_duplicates, pieces, quality
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, learned from the labelled ones, rejects."""
+    limit_arrow_batches(spark)
     return quality.keep_good(docs, quality.learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
+    limit_arrow_batches(spark)
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def keep_dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    limit_arrow_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -45,6 +48,7 @@ def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Their column is ``ids``, with underscores added while a column of that name exists.
     """
+    limit_arrow_batches(spark)
     name = "ids"
     while name in docs.columns:
         name += "_"

@@ -18,6 +18,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Bytes of an Arrow batch on its way to a Python worker.  By default Spark fills
+# batches up to 64 MB, and a task holds several times that much beside its heap.
+ARROW_BATCH_BYTES = 2 << 20
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "sessionmart") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
@@ -39,6 +43,11 @@ def apply_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Pass rows to Python in small batches from now on, so long texts need no more memory than short ones."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

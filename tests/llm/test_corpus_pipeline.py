@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 import tempfile
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 import corpus_pipeline
+from sessionmart.config import ARROW_BATCH_BYTES
 from sessionmart.llm import pieces
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -53,3 +55,15 @@ def test_stages_of_nothing(spark, stage):
     folder = _lake(spark, [], SCHEMA)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     assert dict(corpus_pipeline.STAGES)[stage](spark, docs, folder).count() == 0
+
+
+@pytest.mark.parametrize("stage", [name for name, _ in corpus_pipeline.STAGES if name != "mixing"])
+def test_long_texts_reach_python_in_small_batches(spark, stage):
+    folder = _lake(spark, [], SCHEMA)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    dict(corpus_pipeline.STAGES)[stage](spark, docs, folder)
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]}) for batch in batches)
+    long_texts = spark.range(0, 400, 1, 1).selectExpr("repeat('word ', 10000) AS text")
+    found = [r.bytes for r in long_texts.mapInArrow(sizes, "bytes long").collect()]
+    assert sum(found) >= 400 * 50_000 and max(found) <= ARROW_BATCH_BYTES + 100_000
